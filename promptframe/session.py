@@ -65,3 +65,11 @@ def materialize(df: DataFrame) -> DataFrame:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the workspace for one run of a job."""
     return posixpath.join(workspace(spark), "_runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that will read it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

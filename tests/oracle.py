@@ -27,6 +27,8 @@ def _norm(v):
         return round(v, 6)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         v = v.tolist()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
