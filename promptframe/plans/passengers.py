@@ -185,3 +185,70 @@ SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS day, count(*) AS rows,
        count(*) FILTER (WHERE quality <> 'OK') / count(*) AS fail_share
 FROM r GROUP BY 1
 """
+
+
+# --- staging files ----------------------------------------------------------
+
+def passenger_lines_table(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, "passenger_lines", ["file_name", "line_no", "line"])
+
+
+def parse_passenger_lines(lines: DataFrame):
+    from promptframe.sources.records import PASSENGER_SCHEMA
+    from promptframe.sources.staging import parse_lines
+
+    return parse_lines(lines, PASSENGER_SCHEMA)
+
+
+def load_passenger_lines(lines: DataFrame, destination: str, quarantine_location: str) -> DataFrame:
+    """Typed table from staging lines, overwriting ``destination``; bad lines quarantined.
+
+    The parsed lines are written once to the quarantine folder and the loaded
+    table, and the counts of loaded, quarantined and skipped lines are
+    returned by ``load_report``.
+    """
+    parsed = parse_passenger_lines(lines)
+    parsed.quarantine.write.mode("overwrite").parquet(quarantine_location)
+    return write_table(parsed.loaded, destination, mode="overwrite")
+
+
+def passenger_csv_load(spark: SparkSession, source: str) -> DataFrame:
+    return load_passenger_lines(passenger_lines_table(spark, source),
+                                table_location(spark, "passengers_loaded"),
+                                table_location(spark, "passengers_loaded_quarantine"))
+
+
+def passenger_load_report(spark: SparkSession, source: str) -> DataFrame:
+    from promptframe.sources.staging import load_report
+
+    return load_report(parse_passenger_lines(passenger_lines_table(spark, source)).lines)
+
+
+# --- versioned merge --------------------------------------------------------
+
+def passenger_upsert(spark: SparkSession, source: str) -> DataFrame:
+    """Merge all passenger versions into the current table (one row per passenger)."""
+    from promptframe.operators.merge import merge_versions
+
+    result = merge_versions(passengers_table(spark, source), "passenger_id", "loaded_at",
+                            table_location(spark, "passengers_current", scope=source),
+                            table_location(spark, "passengers_conflicts", scope=source))
+    return result.current
+
+
+PASSENGER_UPSERT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM passengers),
+m AS (SELECT passenger_id, max(loaded_at) AS loaded_at FROM d GROUP BY passenger_id),
+top AS (SELECT d.* FROM d JOIN m USING (passenger_id, loaded_at)),
+single AS (SELECT passenger_id FROM top GROUP BY passenger_id HAVING count(*) = 1)
+SELECT top.* FROM top JOIN single USING (passenger_id)
+"""
+
+
+def passenger_latest_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Rule verdicts for the current version of each passenger."""
+    return passenger_quality_rules_from(passenger_upsert(spark, source))
+
+
+PASSENGER_LATEST_QUALITY_SQL = PASSENGER_QUALITY_RULES_SQL.replace(
+    "FROM passengers)", f"FROM ({PASSENGER_UPSERT_SQL}) passengers)")

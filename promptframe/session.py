@@ -34,8 +34,17 @@ def workspace(spark: SparkSession) -> str:
     return _strip_scheme(root)
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Folder of the workspace table called ``name``."""
+def table_location(spark: SparkSession, name: str, scope: str | None = None) -> str:
+    """Folder of the workspace table called ``name``.
+
+    ``scope`` (for instance the source folder a job reads) keeps tables that
+    jobs read back on a later run, such as merge targets and request logs,
+    apart for different inputs.
+    """
+    if scope:
+        import hashlib
+
+        name = f"{name}-{hashlib.md5(scope.encode('utf-8')).hexdigest()[:10]}"
     return posixpath.join(workspace(spark), name)
 
 
