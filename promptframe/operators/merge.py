@@ -46,7 +46,7 @@ def latest_versions(rows: DataFrame, key: str, version: str) -> MergeResult:
                .select(F.col(key), *[F.col(f"_l._lo.{c}").alias(c) for c in others], F.col(f"_l.{version}").alias(version))
                .select(*cols))
     tied = latest.where(~single).select(F.col(key), F.col(f"_l.{version}").alias(version))
-    conflicts = rows.join(tied, [key, version], "left_semi").dropDuplicates()
+    conflicts = rows.join(tied, [key, version], "left_semi").select(*cols).dropDuplicates()
     return MergeResult(current, conflicts)
 
 
