@@ -49,6 +49,7 @@ class CallPolicy:
     retries: int = 2
     backoff_seconds: float = 0.5
     on_error: str = "raise"
+    require_text: bool = False
 
 
 @dataclass
@@ -65,7 +66,7 @@ def call_with_retry(client, prompt: str, config: GenerationConfig, policy: CallP
         attempt += 1
         try:
             reply = client.complete(prompt, config)
-            if reply is None:
+            if reply is None or (policy.require_text and not str(reply).strip()):
                 raise ModelError("empty reply", retryable=True)
             return Outcome(str(reply), None, attempt)
         except ModelError as exc:
@@ -119,12 +120,14 @@ def generate(
     backoff_seconds: float = 0.5,
     on_error: str = "raise",
     num_partitions: int | None = None,
+    require_text: bool = False,
 ) -> DataFrame:
     """Append the model's reply to ``prompt`` for every row of ``df``.
 
     Returns all input columns, then ``output`` (string), then ``error``
     (string, NULL on success or when no call was made) and optionally
-    ``attempts`` (int, requests made for the row).  ``num_partitions`` spreads
+    ``attempts`` (int, requests made for the row).  ``require_text`` treats a
+    blank reply as a failed request.  ``num_partitions`` spreads
     the rows over that many tasks, which bounds the load on the endpoint at
     running tasks times ``concurrency``.
     """
@@ -143,7 +146,7 @@ def generate(
     if attempts:
         out_fields.append(T.StructField(attempts, T.IntegerType(), True))
     out_schema = T.StructType(out_fields)
-    policy = CallPolicy(batch_size, concurrency, retries, backoff_seconds, on_error)
+    policy = CallPolicy(batch_size, concurrency, retries, backoff_seconds, on_error, require_text)
     keep = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -88,9 +88,18 @@ PASSENGER_RULES: list[Rule] = [
 ]
 
 
-def violation(rule: Rule, c: Column) -> Column:
-    """The field's violation struct, or NULL when it passes."""
-    text = value_text(rule, c)
+_NUMBER_TEXT = {"float": r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$", "integer": r"^[+-]?[0-9]+$"}
+
+
+def violation(rule: Rule, c: Column, as_text: bool = False) -> Column:
+    """The field's violation struct, or NULL when it passes.
+
+    ``as_text`` reads a numeric field held as text (as in prompts and hand
+    examples): text that is not a number of the field's kind is
+    ``bad_format`` before any range check.
+    """
+    numeric = rule.kind in _NUMBER_TEXT
+    text = strip(c.cast("string")) if as_text else value_text(rule, c)
     shown = F.coalesce(text, F.lit("NULL"))
     missing = c.isNull() | text.isin(MISSING_WORDS)
 
@@ -98,14 +107,20 @@ def violation(rule: Rule, c: Column) -> Column:
         return F.struct(F.lit(rule.field).alias("field"), shown.alias("value"), F.lit(reason).alias("reason"))
 
     out = F.when(missing, make("missing"))
+    typed = c
+    if as_text and numeric:
+        out = out.when(~text.rlike(_NUMBER_TEXT[rule.kind]), make("bad_format"))
+        typed = text.try_cast("double" if rule.kind == "float" else "bigint")
     if rule.bad is not None:
-        out = out.when(rule.bad(text, c), make(rule.reason))
+        out = out.when(rule.bad(text, typed), make(rule.reason))
     return out
 
 
-def violations(rules: Sequence[Rule], columns: dict[str, Column] | None = None) -> Column:
+def violations(rules: Sequence[Rule], columns: dict[str, Column] | None = None,
+               text_fields: frozenset[str] = frozenset()) -> Column:
     cols = columns or {}
-    return F.array_compact(F.array(*[violation(r, cols.get(r.field, F.col(r.field))) for r in rules]))
+    return F.array_compact(F.array(*[violation(r, cols.get(r.field, F.col(r.field)), r.field in text_fields)
+                                     for r in rules]))
 
 
 def verdict(v: Column) -> Column:
@@ -114,5 +129,12 @@ def verdict(v: Column) -> Column:
 
 
 def check_rules(df: DataFrame, rules: Sequence[Rule] = PASSENGER_RULES) -> DataFrame:
-    """Append ``violations`` and ``quality`` to every row."""
-    return df.withColumn("violations", violations(rules)).withColumn("quality", verdict(F.col("violations")))
+    """Append ``violations`` and ``quality`` to every row.
+
+    Numeric fields stored as strings are read as text and checked for form
+    first; typed numeric columns are checked for value only.
+    """
+    types = {f.name: f.dataType.typeName() for f in df.schema.fields}
+    as_text = frozenset(r.field for r in rules if r.kind in _NUMBER_TEXT and types.get(r.field) == "string")
+    v = violations(rules, text_fields=as_text)
+    return df.withColumn("violations", v).withColumn("quality", verdict(F.col("violations")))

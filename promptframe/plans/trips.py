@@ -437,3 +437,49 @@ SELECT CAST(row_number() OVER (ORDER BY num_trips DESC, start_station_name ASC N
          start_station_latitude ASC NULLS FIRST, start_station_longitude ASC NULLS FIRST) AS INTEGER) AS rank,
        start_station_name, start_station_latitude, start_station_longitude, num_trips
 FROM (""" + TOP_STATIONS_SQL + ")"
+
+
+# --- approximate reports ----------------------------------------------------
+
+def approx_top_stations_from(trips: DataFrame, k: int = 10, counters: int = 2000) -> DataFrame:
+    """Ten busiest start station ids from one pass with bounded count error.
+
+    Each task keeps a Misra-Gries summary of ``counters`` station ids, so a
+    count is low by at most T / (counters + 1): 0.05 % of the rows for the
+    default, inside a 0.1 % error budget with margin for ranking.
+    """
+    from promptframe.operators.sketches import heavy_hitters
+
+    counts = heavy_hitters(trips.select("start_station_id"), "start_station_id", counters)
+    top = top_k(counts.withColumnRenamed("approx_count", "approx_trips"), "approx_trips", ["start_station_id"], k)
+    return ranked(top, "approx_trips", ["start_station_id"]).select("start_station_id", "rank", "approx_trips")
+
+
+def approx_top_stations(spark: SparkSession, source: str) -> DataFrame:
+    return approx_top_stations_from(trips_table(spark, source, ["start_station_id"]))
+
+
+def approx_distinct_bikes_per_station_from(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Distinct bikes per start station by HyperLogLog++ (relative standard error ``rsd``)."""
+    return (trips.where(F.col("start_station_id").isNotNull())
+            .groupBy("start_station_id")
+            .agg(F.approx_count_distinct("bikeid", rsd).cast("bigint").alias("approx_bikes")))
+
+
+def approx_distinct_bikes_per_station(spark: SparkSession, source: str) -> DataFrame:
+    return approx_distinct_bikes_per_station_from(trips_table(spark, source, ["start_station_id", "bikeid"]))
+
+
+QUANTILES = (0.5, 0.9, 0.99)
+
+
+def approx_duration_quantiles_from(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Median, 90th and 99th percentile duration per usertype; rank error at most n / accuracy."""
+    q = F.percentile_approx("tripduration", list(QUANTILES), accuracy)
+    grouped = trips.groupBy("usertype").agg(F.count("tripduration").alias("n"), q.alias("_q"))
+    return grouped.select("usertype", "n", *[F.col("_q")[i].cast("bigint").alias(name)
+                                             for i, name in enumerate(["p50", "p90", "p99"])])
+
+
+def approx_duration_quantiles(spark: SparkSession, source: str) -> DataFrame:
+    return approx_duration_quantiles_from(trips_table(spark, source, ["usertype", "tripduration"]))
