@@ -16,3 +16,20 @@ code generation; only the model call itself runs in Python, through
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions and classes to Python workers by value.
+
+    Model calls and sketches run Python code on executors; pickling the
+    package by value means workers need not have it installed or on their
+    path.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

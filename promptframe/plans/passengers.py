@@ -252,3 +252,18 @@ def passenger_latest_quality(spark: SparkSession, source: str) -> DataFrame:
 
 PASSENGER_LATEST_QUALITY_SQL = PASSENGER_QUALITY_RULES_SQL.replace(
     "FROM passengers)", f"FROM ({PASSENGER_UPSERT_SQL}) passengers)")
+
+
+# --- loading published passenger records ------------------------------------
+
+def passenger_dataset_load(spark: SparkSession, source: str, limit: int | None = None) -> DataFrame:
+    """Flatten published passenger records into 14 typed fields, stage, load, report the count."""
+    from promptframe.sources.records import load_passenger_records
+
+    examples = read_table(spark, source, "passenger_examples", ["example_id", "features"])
+    result = load_passenger_records(examples, table_location(spark, "passengers_staging", scope=source),
+                                    table_location(spark, "passengers_dataset_loaded", scope=source), limit)
+    result.quarantine.write.mode("overwrite").parquet(
+        table_location(spark, "passengers_dataset_quarantine", scope=source))
+    print(f"loaded {result.row_count} passenger rows")
+    return result.loaded

@@ -211,12 +211,14 @@ def _short(exc: Exception) -> str:
     return str(exc).strip().splitlines()[0][:300] if str(exc).strip() else type(exc).__name__
 
 
-_KEY_SQL = F.md5(F.concat(F.col("table"), F.lit("\u0000"), F.col("query")))
+def _query_key_col() -> Column:
+    """``query_key`` computed by Spark, equal to ``query_key(table, query)``."""
+    return F.md5(F.concat(F.col("table"), F.lit("\u0000"), F.col("query")))
 
 
 def attach_answers(drafts: DataFrame, answers: DataFrame, failures: DataFrame) -> DataFrame:
     """One row per answer row of each draft; 'no_rows' or 'error' rows keep empty results visible."""
-    keyed = drafts.withColumn("query_key", _KEY_SQL)
+    keyed = drafts.withColumn("query_key", _query_key_col())
     got = keyed.join(answers, "query_key", "left").join(failures, "query_key", "left")
     status = (F.when(F.col("error").isNotNull(), F.lit("error"))
               .when(F.col("answer").isNull(), F.lit("no_rows"))

@@ -293,3 +293,24 @@ def review_export_csv(spark: SparkSession, source: str, limit: int | None = None
 
 
 REVIEW_EXPORT_CSV_SQL = "SELECT review_id, label, text FROM reviews"
+
+
+# --- loading published review records ---------------------------------------
+
+def review_dataset_load(spark: SparkSession, source: str, limit: int | None = None) -> DataFrame:
+    """Flatten published review records, stage as quoted CSV, load, report the count."""
+    from promptframe.sources.records import load_review_records
+
+    examples = read_table(spark, source, "review_examples", ["example_id", "label", "text"])
+    result = load_review_records(examples, table_location(spark, "reviews_staging", scope=source),
+                                 table_location(spark, "reviews_loaded", scope=source), limit)
+    result.quarantine.write.mode("overwrite").parquet(table_location(spark, "reviews_quarantine", scope=source))
+    print(f"loaded {result.row_count} review rows")
+    return result.loaded
+
+
+REVIEW_DATASET_LOAD_SQL = """
+SELECT example_id, CAST(label AS VARCHAR) AS label, replace(CAST(text AS VARCHAR), ',', ' ') AS text
+FROM review_examples
+WHERE text IS NULL OR utf8_valid(text)
+"""
