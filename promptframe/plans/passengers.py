@@ -203,13 +203,18 @@ def parse_passenger_lines(lines: DataFrame):
 def load_passenger_lines(lines: DataFrame, destination: str, quarantine_location: str) -> DataFrame:
     """Typed table from staging lines, overwriting ``destination``; bad lines quarantined.
 
-    The parsed lines are written once to the quarantine folder and the loaded
-    table, and the counts of loaded, quarantined and skipped lines are
-    returned by ``load_report``.
+    Lines are parsed once into a run folder; the loaded table and the
+    quarantine are both split from it.  ``load_report`` gives the counts of
+    loaded, quarantined and skipped lines per file.
     """
-    parsed = parse_passenger_lines(lines)
-    parsed.quarantine.write.mode("overwrite").parquet(quarantine_location)
-    return write_table(parsed.loaded, destination, mode="overwrite")
+    from promptframe.session import run_folder
+    from promptframe.sources.staging import split_outcomes
+
+    spark = lines.sparkSession
+    parsed_lines = write_table(parse_passenger_lines(lines).lines, run_folder(spark, "passenger_lines_parsed"))
+    loaded, quarantine = split_outcomes(parsed_lines)
+    quarantine.write.mode("overwrite").parquet(quarantine_location)
+    return write_table(loaded, destination, mode="overwrite")
 
 
 def passenger_csv_load(spark: SparkSession, source: str) -> DataFrame:
