@@ -69,12 +69,13 @@ def call_with_retry(client, prompt: str, config: GenerationConfig, policy: CallP
             if reply is None or (policy.require_text and not str(reply).strip()):
                 raise ModelError("empty reply", retryable=True)
             return Outcome(str(reply), None, attempt)
-        except ModelError as exc:
-            last_kind = exc.kind
-            retryable = exc.retryable
-            message = str(exc)
         except Exception as exc:
-            last_kind, retryable, message = "error", True, f"{type(exc).__name__}: {exc}"
+            # Read the outcome from the exception's attributes rather than its
+            # class: backends may raise ModelError from another copy of this
+            # package (for instance one shipped to the worker by value).
+            last_kind = str(getattr(exc, "kind", "error"))
+            retryable = bool(getattr(exc, "retryable", True))
+            message = f"{type(exc).__name__}: {exc}"
         if not retryable or attempt > policy.retries:
             if policy.on_error == "raise":
                 raise RuntimeError(f"model call failed after {attempt} attempt(s): {message}")

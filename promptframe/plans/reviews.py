@@ -270,7 +270,11 @@ def reply_from_csv(spark: SparkSession, location: str, backend, out_location: st
     from promptframe.sources.csv import read_csv_inferred
 
     raw = read_csv_inferred(spark, location)
-    named = raw.withColumn("label", F.col("label").cast("string"))
+    label = F.col("label")
+    if raw.schema["label"].dataType.typeName() in ("integer", "long", "short", "byte", "decimal", "double", "float"):
+        # A number's decimal text: integral values as plain integers (3.0 reads as 3).
+        label = F.when(label == F.floor(label), F.floor(label).cast("string")).otherwise(label.cast("string"))
+    named = raw.withColumn("label", label.cast("string"))
     if "review_id" in named.columns:
         named = named.withColumn("review_id", F.col("review_id").cast("bigint"))
     return selfhosted_reply(named, backend, out_location, on_error)
