@@ -344,3 +344,22 @@ def ask_table_repair(spark: SparkSession, source: str, rounds: int = 3) -> DataF
     last = history.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
     return last.select("question_id", "table", F.col("round").alias("rounds"), "draft_id", "query",
                        "accepted", "reason")
+
+
+def ask_table(spark: SparkSession, source: str, table: str, question: str, backend) -> tuple[str | None, str | None, DataFrame | None]:
+    """Draft one query for ``question`` about ``table``, check it, and run it on the whole table.
+
+    Returns (query, rejection reason, answer).  The answer is None when the
+    draft was rejected; nothing the model wrote runs unless the check accepts
+    it.
+    """
+    q = spark.createDataFrame([(0, table, question)], "question_id long, table_name string, question string")
+    drafted = draft_queries(spark, source, q, backend).first()
+    if drafted["status"] != "drafted":
+        return None, drafted["status"], None
+    drafts = spark.createDataFrame([(0, 0, drafted["reply"])], "draft_id long, question_id long, reply string")
+    checked = check_drafts(drafts.withColumn("drafted_at", F.current_timestamp()), q).first()
+    if not checked["accepted"]:
+        return checked["query"], checked["reason"], None
+    register_views(spark, source, [checked["table"]])
+    return checked["query"], None, spark.sql(checked["query"])
