@@ -32,9 +32,14 @@ def render_table(df: DataFrame, columns: Sequence[str], order: Sequence[str], by
     ``order``, every value present (NULL written as NULL).  At most
     ``max_rows`` rows per group are kept, chosen by ``order``.
     """
-    w = Window.partitionBy(*by).orderBy(*[F.col(c).asc_nulls_first() for c in order]) if by else \
-        Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    capped = df.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= F.lit(max_rows))
+    ordering = [F.col(c).asc_nulls_first() for c in order]
+    if by:
+        w = Window.partitionBy(*by).orderBy(*ordering)
+        capped = df.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= F.lit(max_rows))
+    else:
+        # A top-k first (no global sort), then positions over at most max_rows rows.
+        top = df.orderBy(*ordering).limit(max_rows)
+        capped = top.withColumn("_pos", F.row_number().over(Window.orderBy(*ordering)))
     lines = capped.select(*by, F.struct(F.col("_pos"), render_lines(columns).alias("line")).alias("_l"))
     gathered = lines.groupBy(*by).agg(F.array_sort(F.collect_list("_l")).alias("_ls"))
     body = F.array_join(F.transform("_ls", lambda x: x["line"]), "\n")

@@ -214,6 +214,9 @@ def load_passenger_lines(lines: DataFrame, destination: str, quarantine_location
     parsed_lines = write_table(parse_passenger_lines(lines).lines, run_folder(spark, "passenger_lines_parsed"))
     loaded, quarantine = split_outcomes(parsed_lines)
     quarantine.write.mode("overwrite").parquet(quarantine_location)
+    counts = {r["status"]: r["count"] for r in parsed_lines.groupBy("status").count().collect()}
+    print("loaded {0}, quarantined {1}, skipped {2} lines".format(
+        counts.get("loaded", 0), counts.get("field_count", 0) + counts.get("bad_number", 0), counts.get("skipped", 0)))
     return write_table(loaded, destination, mode="overwrite")
 
 

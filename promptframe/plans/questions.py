@@ -287,11 +287,24 @@ def question_to_query(spark: SparkSession, source: str, backend=None) -> DataFra
 
 # --- ask and repair with recorded drafts ------------------------------------
 
+def first_recorded_draft(drafts: DataFrame) -> DataFrame:
+    """Each question's earliest recorded reply (by drafted_at, then draft_id).
+
+    A ``min`` over a struct, which Spark combines map-side: a question with a
+    very large share of the drafts never lands whole in one task.
+    """
+    first = drafts.groupBy("question_id").agg(F.min(F.struct("drafted_at", "draft_id", "reply")).alias("_d"))
+    return first.select(F.col("_d.draft_id").alias("draft_id"), "question_id", F.col("_d.reply").alias("reply"),
+                        F.col("_d.drafted_at").alias("drafted_at"))
+
+
 def recorded_draft(drafts: DataFrame, round_no: int) -> DataFrame:
-    """The ``round_no``-th recorded reply per question (by drafted_at, then draft_id)."""
-    w = Window.partitionBy("question_id").orderBy("drafted_at", "draft_id")
-    return (drafts.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == F.lit(round_no))
-            .drop("_n"))
+    """The ``round_no``-th recorded reply per question: earlier rounds' drafts removed, then the first."""
+    remaining = drafts
+    for _ in range(round_no - 1):
+        used = first_recorded_draft(remaining).select("draft_id")
+        remaining = remaining.join(used, "draft_id", "left_anti")
+    return first_recorded_draft(remaining)
 
 
 def ask_table_job(spark: SparkSession, source: str) -> DataFrame:
@@ -334,10 +347,13 @@ def repair_rounds(questions: DataFrame, next_draft: Callable[[int, DataFrame], D
 
 def ask_table_repair(spark: SparkSession, source: str, rounds: int = 3) -> DataFrame:
     """Re-ask rejected questions using the recorded replies as the model's later answers."""
-    all_drafts = drafts_table(spark, source)
+    state = {"remaining": drafts_table(spark, source)}
 
     def next_draft(round_no: int, pending: DataFrame) -> DataFrame:
-        return recorded_draft(all_drafts, round_no).join(pending.select("question_id"), "question_id", "left_semi")
+        # Each ask takes the earliest recorded reply not used by an earlier ask.
+        drafts = first_recorded_draft(state["remaining"])
+        state["remaining"] = state["remaining"].join(drafts.select("draft_id"), "draft_id", "left_anti")
+        return drafts.join(pending.select("question_id"), "question_id", "left_semi")
 
     history = repair_rounds(questions_table(spark, source), next_draft, rounds)
     w = Window.partitionBy("question_id").orderBy(F.col("round").desc())

@@ -428,8 +428,23 @@ def read_report_input(spark: SparkSession, source: str, report: int) -> DataFram
     return trips_table(spark, source, REPORT_INPUT_COLUMNS[report])
 
 
-def trip_report(spark: SparkSession, source: str, report: int = 1) -> DataFrame:
-    return report_rows(read_report_input(spark, source, report), report)
+def report_text(rows: list, columns: list[str], sep: str = " | ") -> str:
+    """A small report as text: a header line naming the columns, then one line per row."""
+    lines = [sep.join(columns)]
+    lines += [sep.join("NULL" if v is None else str(v) for v in r) for r in rows]
+    return "\n".join(lines)
+
+
+def trip_report(spark: SparkSession, source: str, report: int = 1, show: bool = True) -> DataFrame:
+    """The chosen top-10 report (1 stations, 2 routes by usertype, 3 routes of female riders in 2016).
+
+    An unknown report number fails before any data is read.  With ``show``
+    the ten rows are printed as a text table.
+    """
+    rows = report_rows(read_report_input(spark, source, report), report)
+    if show:
+        print(report_text(rows.orderBy("rank").collect(), rows.columns))
+    return rows
 
 
 TRIP_REPORT_SQL = """
