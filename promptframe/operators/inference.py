@@ -107,6 +107,13 @@ def complete_all(client, prompts: list, config: GenerationConfig, policy: CallPo
     return results
 
 
+def arrow_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Re-cut a task's Arrow batches into slices of at most ``size`` rows (zero-copy)."""
+    for rb in batches:
+        for offset in range(0, rb.num_rows, size):
+            yield rb.slice(offset, size)
+
+
 def generate(
     df: DataFrame,
     prompt: Column | str,
@@ -154,7 +161,7 @@ def generate(
         client = backend()
         pool = ThreadPoolExecutor(max_workers=policy.concurrency) if policy.concurrency > 1 else None
         try:
-            for rb in batches:
+            for rb in arrow_slices(batches, max(policy.batch_size * policy.concurrency, policy.batch_size)):
                 prompts = rb.column(rb.schema.get_field_index(PROMPT_COL)).to_pylist()
                 outcomes = complete_all(client, prompts, config, policy, pool)
                 arrays = [rb.column(rb.schema.get_field_index(name)) for name in keep]

@@ -27,7 +27,7 @@ from promptframe.operators.backends import CODEGEN_SETTINGS, backend_from_conf
 from promptframe.operators.inference import generate
 from promptframe.operators.sqlcheck import SqlChecker
 from promptframe.session import run_folder, table_location
-from promptframe.sources.tables import read_table, write_table
+from promptframe.sources.tables import first_n, read_table, write_table
 
 KNOWN_TABLES = ["trips", "reviews", "passengers"]
 SAMPLE_ROWS = 50
@@ -251,7 +251,7 @@ def table_context(spark: SparkSession, source: str, table: str, rows: int = SAMP
     """
     df = read_table(spark, source, table)
     cols = df.columns
-    sample = df.orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in cols]).limit(rows)
+    sample = first_n(df, rows)
     lines = [r[0] for r in sample.select(render_lines(cols)).collect()]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
     return "\n".join([f"View name: {table}", f"Columns: {schema}", f"First {rows} rows:",

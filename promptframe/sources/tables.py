@@ -61,3 +61,15 @@ def stage_name(table: str, suffix: str) -> str:
 def loaded_row_count(df: DataFrame) -> int:
     """Rows in a freshly loaded destination table."""
     return df.count()
+
+
+def first_n(df: DataFrame, n: int, order: Sequence[str] | None = None) -> DataFrame:
+    """``n`` rows; with ``order`` (default: every column) the same rows on every run.
+
+    Ordered, Spark takes them with a per-partition top-n and never sorts the
+    whole table; ascending, NULL first.
+    """
+    from pyspark.sql import functions as F
+
+    cols = list(order) if order is not None else df.columns
+    return df.orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in cols]).limit(int(n))
