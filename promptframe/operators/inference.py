@@ -127,7 +127,7 @@ def generate(
     retries: int = 2,
     backoff_seconds: float = 0.5,
     on_error: str = "raise",
-    num_partitions: int | None = None,
+    num_partitions: int | str | None = "auto",
     require_text: bool = False,
 ) -> DataFrame:
     """Append the model's reply to ``prompt`` for every row of ``df``.
@@ -135,9 +135,12 @@ def generate(
     Returns all input columns, then ``output`` (string), then ``error``
     (string, NULL on success or when no call was made) and optionally
     ``attempts`` (int, requests made for the row).  ``require_text`` treats a
-    blank reply as a failed request.  ``num_partitions`` spreads
-    the rows over that many tasks, which bounds the load on the endpoint at
-    running tasks times ``concurrency``.
+    blank reply as a failed request.  ``num_partitions`` spreads the rows over
+    that many tasks, which bounds the load on the endpoint at running tasks
+    times ``concurrency``; ``"auto"`` (the default) spreads an input with
+    fewer partitions than the cluster's default parallelism over that many
+    tasks, since model calls are bound by latency rather than by data size;
+    ``None`` keeps the input's partitioning.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
@@ -145,8 +148,11 @@ def generate(
         raise ValueError("batch_size and concurrency must be positive, retries non-negative")
     prompt_col = F.col(prompt) if isinstance(prompt, str) else prompt
     staged = df.withColumn(PROMPT_COL, prompt_col.cast("string"))
+    if num_partitions == "auto":
+        target = df.sparkSession.sparkContext.defaultParallelism
+        num_partitions = target if df.rdd.getNumPartitions() < target else None
     if num_partitions:
-        staged = staged.repartition(num_partitions)
+        staged = staged.repartition(int(num_partitions))
     fields = [f for f in df.schema.fields]
     out_fields = fields + [T.StructField(output, T.StringType(), True)]
     if error:

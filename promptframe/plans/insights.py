@@ -55,7 +55,7 @@ def explain_tables(tables: DataFrame, backend, instruction: str = EXPLAIN_INSTRU
     """
     prompt = template(F.lit(instruction), F.col(text_col))
     out = generate(tables, prompt, backend, REPLY_SETTINGS, output="explanation", error=None,
-                   on_error="raise", require_text=True, concurrency=1)
+                   on_error="raise", require_text=True, concurrency=1, num_partitions=None)
     return materialize(out)
 
 

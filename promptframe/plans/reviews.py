@@ -184,7 +184,7 @@ def row_error(rating_col: Column, text: Column, model_error: Column) -> Column:
 
 def reply_to_named(named: DataFrame, backend, config: GenerationConfig = REPLY_SETTINGS,
                    capped: bool = False, on_error: str = "record", batch_size: int = 32,
-                   concurrency: int = 8, retries: int = 2, num_partitions: int | None = None) -> DataFrame:
+                   concurrency: int = 8, retries: int = 2, num_partitions: int | str | None = "auto") -> DataFrame:
     """Replies for reviews that carry a name: input columns, ``response`` and ``error``.
 
     ``capped`` sends the cleaned prompt cut to 1,000 code points (the
@@ -221,7 +221,7 @@ def review_reply_job(spark: SparkSession, source: str, table: str = "reviews", s
 
 def selfhosted_reply(completed: DataFrame, backend, location: str, on_error: str = "record",
                      batch_size: int = 32, concurrency: int = 8, retries: int = 2,
-                     num_partitions: int | None = None) -> DataFrame:
+                     num_partitions: int | str | None = "auto") -> DataFrame:
     """Self-hosted replies over a ``t_completed`` table, written to ``location``."""
     replied = reply_to_named(completed, backend, SELFHOSTED_SETTINGS, capped=True, on_error=on_error,
                              batch_size=batch_size, concurrency=concurrency, retries=retries,
