@@ -50,7 +50,7 @@ def training_examples(examples: DataFrame) -> DataFrame:
 PREDICATE_WORDS = r"\\bwas (\\p{L}+)"
 
 
-def rating_pipeline(features: int = 1 << 12, reg: float = 0.005, iterations: int = 50) -> Pipeline:
+def rating_pipeline(features: int = 1 << 12, reg: float = 0.005, iterations: int = 25) -> Pipeline:
     words = SQLTransformer(
         statement=f"SELECT *, regexp_extract_all(lower(text), '{PREDICATE_WORDS}', 1) AS terms FROM __THIS__")
     tf = HashingTF(inputCol="terms", outputCol="features", numFeatures=features)
