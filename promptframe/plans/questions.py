@@ -86,6 +86,7 @@ GROUP BY 1, 2
 
 # --- drafted_query_checks ---------------------------------------------------
 
+PAIRS_PER_FETCH = 20_000
 CHECK_SCHEMA = T.StructType([
     T.StructField("query", T.StringType()),
     T.StructField("table", T.StringType()),
@@ -96,12 +97,13 @@ CHECK_SCHEMA = T.StructType([
 def parse_checks(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     """Check each distinct (query, table) pair with Spark's SQL parser on the driver.
 
-    Pairs stream to the driver in partitions (``toLocalIterator``), so memory
-    stays bounded by a partition, and only verdicts come back as a table.
+    Pairs stream to the driver a partition at a time (``toLocalIterator``),
+    regrouped into partitions of about ``PAIRS_PER_FETCH`` pairs so memory
+    stays bounded without one fetch job per shuffle partition; only the
+    verdicts come back as a table.
     """
     checker = SqlChecker(spark)
-    verdicts = [(r["query"], r["table"], checker.reason(r["query"], r["table"]))
-                for r in pairs.toLocalIterator(prefetchPartitions=True)]
+    verdicts = [(r["query"], r["table"], checker.reason(r["query"], r["table"])) for r in local_rows(pairs)]
     return spark.createDataFrame(verdicts, CHECK_SCHEMA)
 
 
@@ -156,18 +158,31 @@ def _answer_frame(spark: SparkSession, table: str, query: str) -> DataFrame:
                          F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("answer"))
 
 
+def local_rows(df: DataFrame, per_fetch: int = PAIRS_PER_FETCH) -> list:
+    """Rows of a small result streamed to the driver in a few bounded fetches."""
+    import math
+
+    df = df.persist()
+    try:
+        n = df.count()
+        return list(df.coalesce(max(1, math.ceil(n / per_fetch))).toLocalIterator(prefetchPartitions=True))
+    finally:
+        df.unpersist()
+
+
 def run_queries(spark: SparkSession, source: str, accepted: DataFrame, folder: str,
-                chunk: int = 16) -> tuple[DataFrame, DataFrame]:
+                chunk: int = 64) -> tuple[DataFrame, DataFrame]:
     """Run each distinct accepted (table, query) once over the whole table.
 
     Returns (answers, failures): answers hold ``query_key`` and one JSON row per
     answer row; failures hold ``query_key`` and the error for queries Spark
     could not analyse or run.  Queries are grouped ``chunk`` at a time into one
-    write job; a chunk that fails at run time is retried query by query.
+    write job; a chunk that fails at run time is retried query by query.  The
+    distinct queries are listed on the driver: each becomes its own plan.
     """
     register_views(spark, source)
-    distinct = accepted.select("table", "query").distinct().orderBy("table", "query")
-    todo = [(r["table"], r["query"]) for r in distinct.toLocalIterator()]
+    distinct = accepted.select("table", "query").distinct()
+    todo = sorted((r["table"], r["query"]) for r in local_rows(distinct))
     answers_dir = posixpath.join(folder, "answers")
     failures: list[tuple[str, str]] = []
 
