@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promptframe.operators.backends import REPLY_SETTINGS, backend_from_conf
@@ -22,22 +21,22 @@ def reply_stream(reviews: DataFrame, backend, sink: str, checkpoint: str, seed:
                  on_error: str = "record") -> DataFrame:
     """Reply to each arriving review once; return the sink's rows.
 
-    Every micro-batch first drops reviews already answered in committed
-    batches (an anti-join with the sink), then calls the model and overwrites
-    its own ``batch_id`` folder.  A batch replayed after a failure may call
-    again for its rows, but its output replaces the earlier attempt, so the
-    sink holds one row per review.
+    A review delivered again is dropped by streaming deduplication on
+    ``review_id``, whose state is committed in the checkpoint together with
+    each micro-batch, so a review answered in a committed batch never reaches
+    the model again.  Each batch then calls the model and overwrites its own
+    ``batch_id`` folder: a batch replayed after a failure may call again for
+    its rows, but its output replaces the earlier attempt, so the sink holds
+    one row per review.  On large streams use the RocksDB state store
+    (``spark.sql.streaming.stateStore.providerClass``) so the key set lives
+    on disk.
     """
     spark = reviews.sparkSession
-    named = add_names(reviews.select(*REVIEW_COLUMNS), seed)
+    named = add_names(reviews.select(*REVIEW_COLUMNS), seed).dropDuplicates(["review_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        target = batch_folder(sink, batch_id)
-        done = read_batches(spark, sink, REPLY_SCHEMA)
-        done = done.where(F.input_file_name().contains(f"batch_id={int(batch_id)}/") == F.lit(False))
-        fresh = batch.dropDuplicates(["review_id"]).join(done.select("review_id"), "review_id", "left_anti")
-        replied = reply_to_named(fresh, backend, REPLY_SETTINGS, capped=False, on_error=on_error)
-        replied.select(*REPLY_COLUMNS).write.mode("overwrite").parquet(target)
+        replied = reply_to_named(batch, backend, REPLY_SETTINGS, capped=False, on_error=on_error)
+        replied.select(*REPLY_COLUMNS).write.mode("overwrite").parquet(batch_folder(sink, batch_id))
 
     drain(named.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
           .queryName("review_replies"))
