@@ -1,65 +1,30 @@
-"""One-pass approximate aggregates with stated error bounds.
+"""One-pass approximate aggregates with stated error bounds, all JVM-side.
 
-``heavy_hitters`` keeps a Misra-Gries summary of at most ``counters`` keys in
-each task, folding Arrow batches in as they stream by, and merges the task
-summaries with an ordinary Spark sum per key.  Every reported count is an
-underestimate by at most ``rows / (counters + 1)`` (mergeable summaries,
-Agarwal et al., 2012), and memory per task is bounded by ``counters`` plus one
-batch, however skewed or high-cardinality the keys are.
+``frequent_items`` wraps Spark's ``approx_top_k`` aggregate, a mergeable
+frequent-items sketch: each task keeps at most ``max_items`` counters, task
+sketches merge in the final aggregate, and a reported count differs from the
+true one by at most about 3.5 / ``max_items`` of the rows counted.  Memory per
+task stays bounded however skewed or high-cardinality the key is.
 
 Distinct counts and quantiles use Spark's built-in sketches
-(``approx_count_distinct``: HyperLogLog++; ``percentile_approx``: a
-Greenwald-Khanna style summary), which aggregate map-side the same way.
+(``approx_count_distinct``: HyperLogLog++; ``percentile_approx``), which
+aggregate map-side the same way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _reduce(counts: pd.Series, counters: int) -> pd.Series:
-    """Keep at most ``counters`` keys: subtract the next-largest count from all, drop non-positives."""
-    if len(counts) <= counters:
-        return counts
-    values = counts.to_numpy()
-    cut = np.partition(values, len(values) - counters - 1)[len(values) - counters - 1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def misra_gries(batches: Iterator[pa.RecordBatch], key: str, counters: int) -> pd.Series:
-    """A Misra-Gries summary of the non-NULL ``key`` values in ``batches``."""
-    summary = pd.Series(dtype="int64")
-    for rb in batches:
-        col = rb.column(rb.schema.get_field_index(key)).to_pandas()
-        local = col.dropna().value_counts()
-        if local.empty:
-            continue
-        summary = summary.add(local, fill_value=0).astype("int64")
-        summary = _reduce(summary, counters)
-    return summary
-
 
-def heavy_hitters(df: DataFrame, key: str, counters: int = 2000) -> DataFrame:
-    """(key, approx_count) for keys that survive the summaries; counts never exceed the truth."""
-    key_type = df.schema[key].dataType
-    out_schema = T.StructType([T.StructField(key, key_type), T.StructField("approx_count", T.LongType())])
-    arrow_key = pa.int64() if isinstance(key_type, T.LongType) else None
+# Counters kept per sketch (about 1.6 MB): counts are exact while a task sees
+# fewer distinct keys than this, and within about 3.5 / 32,768 = 0.011 % of the
+# rows beyond that.  Keys whose count falls under that error are not reported.
+DEFAULT_MAX_ITEMS = 32_768
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = misra_gries(batches, key, counters)
-        if summary.empty:
-            return
-        keys = pa.array(summary.index.to_numpy(), type=arrow_key) if arrow_key else pa.array(summary.index.tolist())
-        yield pa.RecordBatch.from_arrays([keys, pa.array(summary.to_numpy(), type=pa.int64())],
-                                         names=[key, "approx_count"])
 
-    partial = df.select(key).where(F.col(key).isNotNull()).mapInArrow(summarise, out_schema)
-    return partial.groupBy(key).agg(F.sum("approx_count").cast("bigint").alias("approx_count"))
+def frequent_items(df: DataFrame, key: str, k: int, max_items: int = DEFAULT_MAX_ITEMS) -> DataFrame:
+    """The ``k`` most frequent non-NULL values of ``key`` with estimated counts: (key, approx_count)."""
+    sketch = F.expr(f"approx_top_k(`{key}`, {int(k)}, {int(max_items)})").alias("_top")
+    top = df.select(key).where(F.col(key).isNotNull()).agg(sketch)
+    return (top.select(F.explode("_top").alias("_i"))
+            .select(F.col("_i.item").alias(key), F.col("_i.count").cast("bigint").alias("approx_count")))

@@ -456,16 +456,17 @@ FROM (""" + TOP_STATIONS_SQL + ")"
 
 # --- approximate reports ----------------------------------------------------
 
-def approx_top_stations_from(trips: DataFrame, k: int = 10, counters: int = 2000) -> DataFrame:
+def approx_top_stations_from(trips: DataFrame, k: int = 10, max_items: int = 32_768) -> DataFrame:
     """Ten busiest start station ids from one pass with bounded count error.
 
-    Each task keeps a Misra-Gries summary of ``counters`` station ids, so a
-    count is low by at most T / (counters + 1): 0.05 % of the rows for the
-    default, inside a 0.1 % error budget with margin for ranking.
+    A frequent-items sketch (Spark's ``approx_top_k``) of ``max_items``
+    counters per task: exact while a task sees fewer stations than that, and
+    off by at most about 3.5 / max_items of the rows (0.011 % by default)
+    beyond, inside a 0.1 % budget with margin for ranking.
     """
-    from promptframe.operators.sketches import heavy_hitters
+    from promptframe.operators.sketches import frequent_items
 
-    counts = heavy_hitters(trips.select("start_station_id"), "start_station_id", counters)
+    counts = frequent_items(trips, "start_station_id", k, max_items)
     top = top_k(counts.withColumnRenamed("approx_count", "approx_trips"), "approx_trips", ["start_station_id"], k)
     return ranked(top, "approx_trips", ["start_station_id"]).select("start_station_id", "rank", "approx_trips")
 

@@ -16,7 +16,8 @@ def plan_of(df) -> str:
 
 NATIVE = [T.top_stations, T.top_routes_by_usertype, T.top_routes_by_gender, T.top_stations_by_year,
           T.top_routes_per_usertype, T.top_routes_per_gender, T.trip_monthly_summary, T.trip_data_quality,
-          T.station_name_conflicts, T.approx_distinct_bikes_per_station, T.approx_duration_quantiles,
+          T.station_name_conflicts, T.approx_top_stations, T.approx_distinct_bikes_per_station,
+          T.approx_duration_quantiles,
           R.review_names, R.review_prompts, R.review_prompts_capped, R.review_prompt_cost,
           P.passenger_quality_rules, P.passenger_quality_summary, P.passenger_quality_daily,
           P.passenger_load_report, Q.question_dedup]
