@@ -30,12 +30,6 @@ def code_points(c: Column) -> Column:
     return F.char_length(c)
 
 
-def text_of(c: Column, null_text: str | None = None) -> Column:
-    """A value as text; integers in plain decimal, NULL as ``null_text``."""
-    s = c.cast("string")
-    return s if null_text is None else F.coalesce(s, F.lit(null_text))
-
-
 def utc_day(ts: Column) -> Column:
     """Calendar day of an instant in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

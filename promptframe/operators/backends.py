@@ -23,7 +23,7 @@ import socket
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True)
@@ -187,6 +187,3 @@ def backend_from_conf(spark, default: str = "digest"):
         return HttpBackend(base_url=spec)
     raise ValueError(f"unknown backend {spec!r}")
 
-
-def describe(config: GenerationConfig) -> dict:
-    return asdict(config)

@@ -26,9 +26,6 @@ from promptframe.functions.text import strip
 # Values that always count as missing, compared after trimming (case counts).
 MISSING_WORDS = ["Unknown", "NA", "Empty", "NULL"]
 
-VIOLATION_TYPE = "array<struct<field:string,value:string,reason:string>>"
-
-
 @dataclass(frozen=True)
 class Rule:
     """One field's rule.

@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 from promptframe.functions.names import made_up_name, made_up_name_sql
 from promptframe.functions.prompts import (
     APOLOGY_INSTRUCTION, NAME_LEAD_IN, PROMPT_CAP, THANKS_INSTRUCTION, cap, clean_prompt, rating,
-    rating_route, review_prompt, scrub_delimiter,
+    rating_route, review_prompt,
 )
-from promptframe.functions.text import code_points, strip
+from promptframe.functions.text import code_points
 from promptframe.operators.backends import (
     REPLY_SETTINGS, SELFHOSTED_SETTINGS, GenerationConfig, HttpBackend, backend_from_conf,
 )
@@ -314,7 +314,7 @@ def review_dataset_load(spark: SparkSession, source: str, limit: int | None = No
 
 
 REVIEW_DATASET_LOAD_SQL = """
-SELECT example_id, CAST(label AS VARCHAR) AS label, replace(CAST(text AS VARCHAR), ',', ' ') AS text
+SELECT example_id, CAST(label AS VARCHAR) AS label, replace(try(decode(text)), ',', ' ') AS text
 FROM review_examples
-WHERE text IS NULL OR utf8_valid(text)
+WHERE try(decode(text)) IS NOT NULL
 """

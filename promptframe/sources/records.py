@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from promptframe.functions.prompts import scrub_delimiter
 from promptframe.sources.csv import read_csv, write_csv
-from promptframe.sources.tables import write_table
+from promptframe.sources.tables import loaded_row_count, write_table
 
 
 @dataclass
@@ -73,7 +73,7 @@ def load_review_records(examples: DataFrame, staging: str, destination: str,
     quarantine = examples.where(~flat_ok(examples)).select("example_id", F.lit("bad_utf8").alias("reason"))
     good = first_valid(flat.where(F.col("_ok")).drop("_ok"), "example_id", limit)
     loaded = stage_and_load(good, REVIEW_LOAD_SCHEMA, staging, destination)
-    return LoadResult(loaded, loaded.count(), quarantine)
+    return LoadResult(loaded, loaded_row_count(loaded), quarantine)
 
 
 def flat_ok(examples: DataFrame) -> Column:
@@ -129,4 +129,4 @@ def load_passenger_records(examples: DataFrame, staging: str, destination: str,
     quarantine = flat.where(~F.col("_ok")).select("example_id", F.lit("bad_utf8").alias("reason"))
     good = first_valid(flat.where(F.col("_ok")).drop("_ok"), "example_id", limit)
     loaded = stage_and_load(good, PASSENGER_LOAD_SCHEMA, staging, destination)
-    return LoadResult(loaded, loaded.count(), quarantine)
+    return LoadResult(loaded, loaded_row_count(loaded), quarantine)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from promptframe.sources.records import (
-    PASSENGER_FIELDS, flatten_passenger_records, load_passenger_records, load_review_records,
+    PASSENGER_FIELDS, load_passenger_records, load_review_records,
 )
 from promptframe.sources.tables import read_table
 
@@ -53,6 +53,15 @@ def test_passenger_load(spark, odd, scratch):
     assert res.loaded.columns == ["example_id"] + PASSENGER_FIELDS
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_review_dataset_load_matches_sql(spark, request, folder):
+    from promptframe.plans.reviews import REVIEW_DATASET_LOAD_SQL, review_dataset_load
+    from tests.oracle import assert_same
+
+    path = request.getfixturevalue(folder)
+    assert_same(review_dataset_load(spark, path), REVIEW_DATASET_LOAD_SQL, path, ["review_examples"])
+
+
 def test_float_text_is_shortest(spark):
     df = spark.createDataFrame([(1, 70.4)], "id long, x float")
     assert df.select(F.col("x").cast("string").cast("double")).first()[0] == 70.4

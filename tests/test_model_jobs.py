@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from promptframe.operators.backends import DigestBackend, RecordedBackend, prompt_digest
+from promptframe.operators.backends import RecordedBackend
 from promptframe.operators.quality import check_rules
 from promptframe.plans import insights as I
 from promptframe.plans import judgements as J

@@ -1,7 +1,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from promptframe.operators.merge import latest_versions, merge_versions
 from promptframe.plans import passengers as P

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from promptframe.operators.quality import check_rules
 from promptframe.plans import passengers as P

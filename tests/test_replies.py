@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from promptframe.operators.backends import DigestBackend, ModelError, prompt_digest
 from promptframe.plans import replies as RL
