@@ -6,9 +6,9 @@ sketches merge in the final aggregate, and a reported count differs from the
 true one by at most about 3.5 / ``max_items`` of the rows counted.  Memory per
 task stays bounded however skewed or high-cardinality the key is.
 
-Distinct counts and quantiles use Spark's built-in sketches
-(``approx_count_distinct``: HyperLogLog++; ``percentile_approx``), which
-aggregate map-side the same way.
+Distinct counts and quantiles use Spark's other built-in sketches
+(``hll_sketch_agg``: HyperLogLog; ``percentile_approx``), which aggregate
+map-side the same way.
 """
 
 from __future__ import annotations

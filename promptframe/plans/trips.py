@@ -475,11 +475,19 @@ def approx_top_stations(spark: SparkSession, source: str) -> DataFrame:
     return approx_top_stations_from(trips_table(spark, source, ["start_station_id"]))
 
 
-def approx_distinct_bikes_per_station_from(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct bikes per start station by HyperLogLog++ (relative standard error ``rsd``)."""
+def approx_distinct_bikes_per_station_from(trips: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct bikes per start station from a HyperLogLog sketch per station.
+
+    Spark's DataSketches HLL (``hll_sketch_agg``) with 2^lg_k buckets: about
+    1.04 / sqrt(2^lg_k) relative standard error (0.8 % for the default), and
+    near-exact counts for small stations, whose sketches stay in their compact
+    list mode.  Sketches merge map-side, so the busiest station costs one
+    sketch per task.
+    """
+    sketch = F.expr(f"hll_sketch_estimate(hll_sketch_agg(bikeid, {int(lg_k)}))")
     return (trips.where(F.col("start_station_id").isNotNull())
             .groupBy("start_station_id")
-            .agg(F.approx_count_distinct("bikeid", rsd).cast("bigint").alias("approx_bikes")))
+            .agg(sketch.cast("bigint").alias("approx_bikes")))
 
 
 def approx_distinct_bikes_per_station(spark: SparkSession, source: str) -> DataFrame:
