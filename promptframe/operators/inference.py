@@ -14,8 +14,8 @@ step, so prompt building stays in generated JVM code.  The model call runs in
   counts as failed; then ``on_error='raise'`` fails the task (and Spark's own
   task retry applies) while ``on_error='record'`` keeps the row with a NULL
   reply and the error kind;
-* a NULL prompt gives a NULL reply with no call; identical prompts within a
-  task are sent once.
+* a NULL prompt gives a NULL reply with no call; identical prompts within
+  one slice of ``batch_size * concurrency`` rows are sent once.
 
 ``mapInArrow`` is used rather than a pandas UDF because Spark may evaluate a
 UDF more than once per row when the plan filters or sorts on its result, and
