@@ -202,16 +202,16 @@ def run_queries(spark: SparkSession, source: str, accepted: DataFrame, folder: s
         if not frames:
             continue
         try:
-            write([f for _, _, f in frames], f"chunk={start:08d}")
+            write([f for _, _, f in frames], f"chunk-{start:08d}")
         except Exception:
             for table, query, frame in frames:
                 key = query_key(table, query)
                 try:
-                    write([frame], f"single={key}")
+                    write([frame], f"single-{key}")
                 except Exception as exc:
                     failures.append((key, _short(exc)))
-    answers = (spark.read.schema(ANSWER_SCHEMA).parquet(answers_dir) if todo and _exists(spark, answers_dir)
-               else spark.createDataFrame([], ANSWER_SCHEMA))
+    answers = (spark.read.schema(ANSWER_SCHEMA).option("recursiveFileLookup", "true").parquet(answers_dir)
+               if todo and _exists(spark, answers_dir) else spark.createDataFrame([], ANSWER_SCHEMA))
     fails = spark.createDataFrame(failures, "query_key string, error string")
     return answers.select("query_key", "answer"), fails
 
