@@ -37,17 +37,20 @@ def hourly_station_stream(trips: DataFrame, sink: str, checkpoint: str, lateness
     """Run the stream to the end of its input and return the totals.
 
     Repeated deliveries (rows equal in every column) are dropped by streaming
-    deduplication; its state is kept until the arrival-time watermark passes,
-    ``dedup_delay`` behind the latest ``ingested_at`` seen, so state stays
+    deduplication on a SHA-256 fingerprint of the whole row, carrying only the
+    three columns the count needs, so the state holds a small key per row
+    rather than the row.  The state is kept until the arrival-time watermark
+    passes, ``dedup_delay`` behind the latest ``ingested_at`` seen, so it stays
     bounded on an endless feed.  Each micro-batch's partial counts go to their
     own ``batch_id`` folder (overwrite), so a replayed batch never counts twice;
     the totals are the sum over batches.
     """
+    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in trips.columns])), 256)
     # Watermarks need an instant; the cast of the wall-clock arrival time is
     # monotone in it, so it orders arrivals the same way.
-    arrival = trips.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-    distinct_rows = (arrival.withWatermark("_arrival", dedup_delay)
-                     .dropDuplicates(trips.columns + ["_arrival"]).drop("_arrival"))
+    slim = trips.select(fingerprint.alias("_row"), "starttime", "start_station_id", "ingested_at",
+                        F.col("ingested_at").cast("timestamp").alias("_arrival"))
+    distinct_rows = slim.withWatermark("_arrival", dedup_delay).dropDuplicates(["_row", "_arrival"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         hourly_counts(batch, lateness_hours).write.mode("overwrite").parquet(batch_folder(sink, batch_id))
