@@ -126,11 +126,12 @@ def model_verdicts(passengers: DataFrame, backend) -> DataFrame:
 
 
 def quality_check_model_job(spark: SparkSession, source: str, table: str = "passengers", backend=None) -> DataFrame:
+    """Every passenger row with the model's raw verdict, written to ``t_processed`` (overwrite)."""
     from promptframe.plans.passengers import passengers_table
 
     backend = backend or backend_from_conf(spark)
     return write_table(model_verdicts(passengers_table(spark, source), backend),
-                       table_location(spark, stage_name(table, "processed_model")))
+                       table_location(spark, stage_name(table, "processed")))
 
 
 def verdict_kind(reply: Column) -> Column:
