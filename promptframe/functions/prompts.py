@@ -77,6 +77,21 @@ def cap(p: Column, n: int = PROMPT_CAP) -> Column:
     return F.substring(p, 1, n)
 
 
+def capped_review_prompt(route: Column, text: Column, name: Column, n: int = PROMPT_CAP) -> Column:
+    """Cleaned prompt of at most ``n`` code points that keeps the name lead-in and name.
+
+    The plain cut (``cap(clean_prompt(review_prompt(...)))``) drops the name
+    when the review is long, since the name comes last; this variant shortens
+    the review text instead.  Equal to the plain cut when nothing is cut.
+    """
+    head = clean_prompt(template(route_instruction(route), text))
+    tail = clean_prompt(F.concat(F.lit(" "), template(F.lit(NAME_LEAD_IN), name)))
+    room = F.greatest(F.lit(n) - F.char_length(tail), F.lit(0))
+    whole = clean_prompt(review_prompt(route, text, name))
+    return F.when(F.char_length(whole) <= F.lit(n), whole).otherwise(
+        cap(F.concat(F.substring(head, F.lit(1), room), tail), n))
+
+
 def scrub_delimiter(c: Column, delimiter: str = ",") -> Column:
     """Replace each delimiter character with one space."""
     return F.replace(c, F.lit(delimiter), F.lit(" "))

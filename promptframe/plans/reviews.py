@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from promptframe.functions.names import made_up_name, made_up_name_sql
 from promptframe.functions.prompts import (
-    APOLOGY_INSTRUCTION, NAME_LEAD_IN, PROMPT_CAP, THANKS_INSTRUCTION, cap, clean_prompt, rating,
+    APOLOGY_INSTRUCTION, NAME_LEAD_IN, PROMPT_CAP, THANKS_INSTRUCTION, cap, capped_review_prompt, clean_prompt, rating,
     rating_route, review_prompt,
 )
 from promptframe.functions.text import code_points
@@ -184,15 +184,23 @@ def row_error(rating_col: Column, text: Column, model_error: Column) -> Column:
 
 def reply_to_named(named: DataFrame, backend, config: GenerationConfig = REPLY_SETTINGS,
                    capped: bool = False, on_error: str = "record", batch_size: int = 32,
-                   concurrency: int = 8, retries: int = 2, num_partitions: int | str | None = "auto") -> DataFrame:
+                   concurrency: int = 8, retries: int = 2, num_partitions: int | str | None = "auto",
+                   keep_name: bool = False) -> DataFrame:
     """Replies for reviews that carry a name: input columns, ``response`` and ``error``.
 
     ``capped`` sends the cleaned prompt cut to 1,000 code points (the
-    self-hosted model's limit) instead of the full prompt.
+    self-hosted model's limit) instead of the full prompt; with ``keep_name``
+    a long review is shortened so the customer's name survives the cut.
     """
     cols = named.columns
     prompted = with_prompt(named)
-    prompt = cap(clean_prompt(F.col("prompt"))) if capped else F.col("prompt")
+    if capped and keep_name:
+        prompt = F.when(F.col("prompt").isNotNull(),
+                        capped_review_prompt(F.col("route"), F.col("text"), F.col("name")))
+    elif capped:
+        prompt = cap(clean_prompt(F.col("prompt")))
+    else:
+        prompt = F.col("prompt")
     prompted = prompted.withColumn("_send", prompt)
     replied = generate(prompted, "_send", backend, config, output="_reply", error="_model_error",
                        batch_size=batch_size, concurrency=concurrency, retries=retries,
@@ -221,11 +229,11 @@ def review_reply_job(spark: SparkSession, source: str, table: str = "reviews", s
 
 def selfhosted_reply(completed: DataFrame, backend, location: str, on_error: str = "record",
                      batch_size: int = 32, concurrency: int = 8, retries: int = 2,
-                     num_partitions: int | str | None = "auto") -> DataFrame:
+                     num_partitions: int | str | None = "auto", keep_name: bool = False) -> DataFrame:
     """Self-hosted replies over a ``t_completed`` table, written to ``location``."""
     replied = reply_to_named(completed, backend, SELFHOSTED_SETTINGS, capped=True, on_error=on_error,
                              batch_size=batch_size, concurrency=concurrency, retries=retries,
-                             num_partitions=num_partitions)
+                             num_partitions=num_partitions, keep_name=keep_name)
     return write_table(replied, location)
 
 
@@ -237,7 +245,7 @@ def _completed_stage(spark: SparkSession, source: str, table: str, seed: int) ->
 
 def review_reply_selfhosted_job(spark: SparkSession, source: str, table: str = "reviews",
                                 host: str | None = None, port: int | str | None = None, seed: int = 0,
-                                on_error: str = "record", backend=None) -> DataFrame:
+                                on_error: str = "record", backend=None, keep_name: bool = False) -> DataFrame:
     """Replies from a self-hosted endpoint: cleaned prompts capped at 1,000 code points.
 
     Requests time out after 30 seconds and are retried before the row counts
@@ -247,7 +255,8 @@ def review_reply_selfhosted_job(spark: SparkSession, source: str, table: str = "
     backend = _backend(spark, backend, host, port)
     completed = _completed_stage(spark, source, table, seed)
     return selfhosted_reply(completed.select(*REVIEW_COLUMNS, "name"), backend,
-                            table_location(spark, stage_name(table, "processed")), on_error)
+                            table_location(spark, stage_name(table, "processed")), on_error,
+                            keep_name=keep_name)
 
 
 def review_reply_batched(spark: SparkSession, source: str, batch_size: int = 32, concurrency: int = 8,

@@ -104,3 +104,20 @@ def test_export_round_trip_keeps_odd_values(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
     limited = R.export_reviews(df, scratch + "/csv2", limit=3)
     assert sorted(r.review_id for r in limited.collect()) == [1, 2, 3]
+
+
+def test_capped_prompt_can_keep_the_name(spark):
+    from pyspark.sql import functions as F
+
+    from promptframe.functions.prompts import cap, capped_review_prompt, clean_prompt, review_prompt
+
+    # Made-up reviews: one short, one far over the cap.
+    df = spark.createDataFrame([("thanks", "short text", "Alba Foxley"), ("apology", "word, " * 400, "Noor Wexley")],
+                               "route string, text string, name string")
+    rows = df.select("name", capped_review_prompt(F.col("route"), F.col("text"), F.col("name")).alias("kept"),
+                     cap(clean_prompt(review_prompt(F.col("route"), F.col("text"), F.col("name")))).alias("plain")
+                     ).collect()
+    short, long_ = rows
+    assert short.kept == short.plain
+    assert len(long_.kept) <= 1000 and long_.kept.endswith("customer name: Noor Wexley")
+    assert not long_.plain.endswith("Noor Wexley")
