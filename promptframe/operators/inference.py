@@ -14,8 +14,9 @@ step, so prompt building stays in generated JVM code.  The model call runs in
   counts as failed; then ``on_error='raise'`` fails the task (and Spark's own
   task retry applies) while ``on_error='record'`` keeps the row with a NULL
   reply and the error kind;
-* a NULL prompt gives a NULL reply with no call; identical prompts within
-  one slice of ``batch_size * concurrency`` rows are sent once.
+* a NULL prompt gives a NULL reply with no call; identical prompts are sent
+  once per slice, and a bounded cache of a task's recent replies keeps
+  repeats in later slices from being sent again.
 
 ``mapInArrow`` is used rather than a pandas UDF because Spark may evaluate a
 UDF more than once per row when the plan filters or sorts on its result, and
@@ -27,6 +28,7 @@ from __future__ import annotations
 
 import random
 import time
+from collections import OrderedDict
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -84,14 +86,42 @@ def call_with_retry(client, prompt: str, config: GenerationConfig, policy: CallP
             time.sleep(policy.backoff_seconds * (2 ** (attempt - 1)) * (0.5 + random.random()))
 
 
+class ReplyCache:
+    """The most recent successful replies of a task, keyed by prompt (bounded LRU)."""
+
+    def __init__(self, size: int):
+        self.size = size
+        self.items: OrderedDict[str, Outcome] = OrderedDict()
+
+    def get(self, prompt: str) -> Outcome | None:
+        out = self.items.get(prompt)
+        if out is not None:
+            self.items.move_to_end(prompt)
+        return out
+
+    def put(self, prompt: str, out: Outcome) -> None:
+        if self.size <= 0 or out.reply is None:
+            return
+        self.items[prompt] = out
+        self.items.move_to_end(prompt)
+        while len(self.items) > self.size:
+            self.items.popitem(last=False)
+
+
 def complete_all(client, prompts: list, config: GenerationConfig, policy: CallPolicy,
-                 pool: ThreadPoolExecutor | None) -> list[Outcome]:
-    """Replies for ``prompts`` in input order, in slices of ``batch_size``."""
+                 pool: ThreadPoolExecutor | None, cache: ReplyCache | None = None) -> list[Outcome]:
+    """Replies for ``prompts`` in input order, in slices of ``batch_size``.
+
+    Identical prompts are sent once; a prompt answered earlier in the task
+    (still in ``cache``) is not sent again.
+    """
     results: list[Outcome | None] = [None] * len(prompts)
     seen: dict[str, list[int]] = {}
     for i, p in enumerate(prompts):
         if p is None:
             results[i] = Outcome(None, None, 0)
+        elif cache is not None and (hit := cache.get(p)) is not None:
+            results[i] = Outcome(hit.reply, None, 0)
         else:
             seen.setdefault(p, []).append(i)
     unique = list(seen)
@@ -102,6 +132,8 @@ def complete_all(client, prompts: list, config: GenerationConfig, policy: CallPo
         else:
             outs = list(pool.map(lambda p: call_with_retry(client, p, config, policy), chunk))
         for p, out in zip(chunk, outs):
+            if cache is not None:
+                cache.put(p, out)
             for i in seen[p]:
                 results[i] = out
     return results
@@ -129,6 +161,7 @@ def generate(
     on_error: str = "raise",
     num_partitions: int | str | None = "auto",
     require_text: bool = False,
+    cache_size: int = 4096,
 ) -> DataFrame:
     """Append the model's reply to ``prompt`` for every row of ``df``.
 
@@ -140,7 +173,9 @@ def generate(
     times ``concurrency``; ``"auto"`` (the default) spreads an input with
     fewer partitions than the cluster's default parallelism over that many
     tasks, since model calls are bound by latency rather than by data size;
-    ``None`` keeps the input's partitioning.
+    ``None`` keeps the input's partitioning.  The last ``cache_size``
+    successful replies of a task are reused for identical prompts; a reused
+    reply reports 0 attempts.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}")
@@ -165,11 +200,12 @@ def generate(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = backend()
+        cache = ReplyCache(cache_size)
         pool = ThreadPoolExecutor(max_workers=policy.concurrency) if policy.concurrency > 1 else None
         try:
             for rb in arrow_slices(batches, max(policy.batch_size * policy.concurrency, policy.batch_size)):
                 prompts = rb.column(rb.schema.get_field_index(PROMPT_COL)).to_pylist()
-                outcomes = complete_all(client, prompts, config, policy, pool)
+                outcomes = complete_all(client, prompts, config, policy, pool, cache)
                 arrays = [rb.column(rb.schema.get_field_index(name)) for name in keep]
                 names = list(keep)
                 arrays.append(pa.array([o.reply for o in outcomes], type=pa.string()))

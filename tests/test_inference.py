@@ -154,3 +154,11 @@ def test_http_backend_with_injected_transport():
     with pytest.raises(ModelError) as e:
         HttpBackend.at("h", 1, transport=failing)().complete("x", cfg)
     assert e.value.retryable
+
+
+def test_repeated_prompts_are_sent_once_per_task(spark, scratch):
+    # 300 rows with only 10 distinct prompts, in one task cut into many small slices.
+    df = spark.createDataFrame([(i, f"p{i % 10}") for i in range(300)], "id long, p string").coalesce(1)
+    out = generate(df, "p", CountingBackend(scratch), batch_size=4, concurrency=2, num_partitions=None).collect()
+    assert len(out) == 300 and {r.response for r in out} == {"reply"}
+    assert len(os.listdir(scratch)) == 10
