@@ -113,11 +113,40 @@ def violation(rule: Rule, c: Column, as_text: bool = False) -> Column:
     return out
 
 
+def violation_columns(rules: Sequence[Rule], columns: dict[str, Column] | None = None,
+                      text_fields: frozenset[str] = frozenset()) -> list[Column]:
+    """One violation-or-NULL column per rule, in rule order."""
+    cols = columns or {}
+    return [violation(r, cols.get(r.field, F.col(r.field)), r.field in text_fields) for r in rules]
+
+
 def violations(rules: Sequence[Rule], columns: dict[str, Column] | None = None,
                text_fields: frozenset[str] = frozenset()) -> Column:
-    cols = columns or {}
-    return F.array_compact(F.array(*[violation(r, cols.get(r.field, F.col(r.field)), r.field in text_fields)
-                                     for r in rules]))
+    return F.array_compact(F.array(*violation_columns(rules, columns, text_fields)))
+
+
+def _text_fields(df: DataFrame, rules: Sequence[Rule]) -> frozenset[str]:
+    types = {f.name: f.dataType.typeName() for f in df.schema.fields}
+    return frozenset(r.field for r in rules if r.kind in _NUMBER_TEXT and types.get(r.field) == "string")
+
+
+def violation_rows(df: DataFrame, rules: Sequence[Rule] = PASSENGER_RULES, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per violation: ``keep`` columns plus field, value and reason.
+
+    Explodes the per-rule columns directly and drops the NULLs afterwards, so
+    the work stays in generated code (no array compaction).
+    """
+    cols = violation_columns(rules, text_fields=_text_fields(df, rules))
+    return (df.select(*keep, F.explode(F.array(*cols)).alias("_v")).where(F.col("_v").isNotNull())
+            .select(*keep, "_v.field", "_v.value", "_v.reason"))
+
+
+def violation_counts(df: DataFrame, rules: Sequence[Rule] = PASSENGER_RULES) -> tuple[Column, Column]:
+    """(violations, missing violations) of a row as integer columns, without building arrays."""
+    cols = violation_columns(rules, text_fields=_text_fields(df, rules))
+    total = sum((F.when(c.isNotNull(), F.lit(1)).otherwise(F.lit(0)) for c in cols), F.lit(0))
+    missing = sum((F.when(c["reason"] == F.lit("missing"), F.lit(1)).otherwise(F.lit(0)) for c in cols), F.lit(0))
+    return total, missing
 
 
 def verdict(v: Column) -> Column:
@@ -131,7 +160,5 @@ def check_rules(df: DataFrame, rules: Sequence[Rule] = PASSENGER_RULES) -> DataF
     Numeric fields stored as strings are read as text and checked for form
     first; typed numeric columns are checked for value only.
     """
-    types = {f.name: f.dataType.typeName() for f in df.schema.fields}
-    as_text = frozenset(r.field for r in rules if r.kind in _NUMBER_TEXT and types.get(r.field) == "string")
-    v = violations(rules, text_fields=as_text)
+    v = violations(rules, text_fields=_text_fields(df, rules))
     return df.withColumn("violations", v).withColumn("quality", verdict(F.col("violations")))

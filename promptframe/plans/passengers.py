@@ -110,15 +110,17 @@ FROM v
 
 # --- passenger_quality_summary ----------------------------------------------
 
-def passenger_quality_summary_from(checked: DataFrame) -> DataFrame:
+def passenger_quality_summary_from(passengers: DataFrame) -> DataFrame:
     """Per field: failing and missing rows, distinct failing values, the most common one.
 
     Violations are exploded (at most 14 per row) and counted per (field,
     value) with a map-side combined aggregate; the per-field step then takes the
-    largest count, smallest value first, as a struct maximum.  A 14-row list of
+    largest count, smallest value first, as a struct minimum.  A 14-row list of
     fields on the left side of a join keeps fields that never fail.
     """
-    v = checked.select(F.explode("violations").alias("v")).select("v.field", "v.value", "v.reason")
+    from promptframe.operators.quality import violation_rows
+
+    v = violation_rows(passengers)
     per_value = v.groupBy("field", "value").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum((F.col("reason") == F.lit("missing")).cast("long")).alias("m"))
@@ -127,10 +129,9 @@ def passenger_quality_summary_from(checked: DataFrame) -> DataFrame:
         F.sum("m").alias("missing_rows"),
         F.count(F.lit(1)).alias("distinct_values"),
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("value"))).alias("_top"))
-    spark = checked.sparkSession
+    spark = passengers.sparkSession
     fields = spark.createDataFrame([(i, r.field) for i, r in enumerate(PASSENGER_RULES)], "ord int, field string")
     return (fields.join(F.broadcast(per_field), "field", "left")
-            .orderBy("ord")
             .select("field",
                     F.coalesce(F.col("failing_rows"), F.lit(0)).cast("bigint").alias("failing_rows"),
                     F.coalesce(F.col("missing_rows"), F.lit(0)).cast("bigint").alias("missing_rows"),
@@ -140,7 +141,7 @@ def passenger_quality_summary_from(checked: DataFrame) -> DataFrame:
 
 
 def passenger_quality_summary(spark: SparkSession, source: str) -> DataFrame:
-    return passenger_quality_summary_from(passenger_quality_rules(spark, source))
+    return passenger_quality_summary_from(passengers_table(spark, source))
 
 
 PASSENGER_QUALITY_SUMMARY_SQL = f"""
@@ -161,11 +162,18 @@ FROM f LEFT JOIN pf USING (field) LEFT JOIN top USING (field)
 
 # --- passenger_quality_daily ------------------------------------------------
 
-def passenger_quality_daily_from(checked: DataFrame) -> DataFrame:
-    """Rows, failed rows, missing-only failures and fail share per UTC day of load."""
-    failed = F.col("quality") != F.lit("OK")
-    missing_only = failed & F.forall("violations", lambda x: x["reason"] == F.lit("missing"))
-    daily = (checked.select(utc_day(F.col("loaded_at")).alias("day"), failed.alias("f"), missing_only.alias("mo"))
+def passenger_quality_daily_from(passengers: DataFrame) -> DataFrame:
+    """Rows, failed rows, missing-only failures and fail share per UTC day of load.
+
+    Counts a row's violations and missing violations with plain sums of the
+    per-rule expressions, so no array is built per row.
+    """
+    from promptframe.operators.quality import violation_counts
+
+    total, missing = violation_counts(passengers)
+    failed = total > F.lit(0)
+    missing_only = failed & (missing == total)
+    daily = (passengers.select(utc_day(F.col("loaded_at")).alias("day"), failed.alias("f"), missing_only.alias("mo"))
              .groupBy("day")
              .agg(F.count(F.lit(1)).alias("rows"),
                   F.sum(F.col("f").cast("long")).alias("failed"),
@@ -174,7 +182,7 @@ def passenger_quality_daily_from(checked: DataFrame) -> DataFrame:
 
 
 def passenger_quality_daily(spark: SparkSession, source: str) -> DataFrame:
-    return passenger_quality_daily_from(passenger_quality_rules(spark, source))
+    return passenger_quality_daily_from(passengers_table(spark, source))
 
 
 PASSENGER_QUALITY_DAILY_SQL = f"""
