@@ -120,9 +120,22 @@ def violation_columns(rules: Sequence[Rule], columns: dict[str, Column] | None =
     return [violation(r, cols.get(r.field, F.col(r.field)), r.field in text_fields) for r in rules]
 
 
+VIOLATIONS_TYPE = "array<struct<field:string,value:string,reason:string>>"
+
+
+def compact(cols: Sequence[Column]) -> Column:
+    """The non-NULL values of ``cols`` as an array, in order.
+
+    Built as a flatten of one- or zero-element arrays, which Spark compiles
+    into generated code, unlike a filter with a lambda.
+    """
+    empty = F.array().cast(VIOLATIONS_TYPE)
+    return F.flatten(F.array(*[F.when(c.isNotNull(), F.array(c)).otherwise(empty) for c in cols]))
+
+
 def violations(rules: Sequence[Rule], columns: dict[str, Column] | None = None,
                text_fields: frozenset[str] = frozenset()) -> Column:
-    return F.array_compact(F.array(*violation_columns(rules, columns, text_fields)))
+    return compact(violation_columns(rules, columns, text_fields))
 
 
 def _text_fields(df: DataFrame, rules: Sequence[Rule]) -> frozenset[str]:
@@ -149,9 +162,14 @@ def violation_counts(df: DataFrame, rules: Sequence[Rule] = PASSENGER_RULES) ->
     return total, missing
 
 
-def verdict(v: Column) -> Column:
-    pairs = F.transform(v, lambda x: F.concat(x["field"], F.lit("="), x["value"]))
-    return F.when(F.size(v) == F.lit(0), F.lit("OK")).otherwise(F.concat(F.lit("FAIL: "), F.array_join(pairs, " - ")))
+def verdict(cols: Sequence[Column]) -> Column:
+    """'OK', or 'FAIL: ' and the failing field=value pairs joined by ' - '.
+
+    ``concat_ws`` skips NULLs, so passing fields drop out without a lambda.
+    """
+    pairs = [F.concat(c["field"], F.lit("="), c["value"]) for c in cols]
+    joined = F.concat_ws(" - ", *pairs)
+    return F.when(joined == F.lit(""), F.lit("OK")).otherwise(F.concat(F.lit("FAIL: "), joined))
 
 
 def check_rules(df: DataFrame, rules: Sequence[Rule] = PASSENGER_RULES) -> DataFrame:
@@ -160,5 +178,5 @@ def check_rules(df: DataFrame, rules: Sequence[Rule] = PASSENGER_RULES) -> DataF
     Numeric fields stored as strings are read as text and checked for form
     first; typed numeric columns are checked for value only.
     """
-    v = violations(rules, text_fields=_text_fields(df, rules))
-    return df.withColumn("violations", v).withColumn("quality", verdict(F.col("violations")))
+    cols = violation_columns(rules, text_fields=_text_fields(df, rules))
+    return df.withColumn("violations", compact(cols)).withColumn("quality", verdict(cols))

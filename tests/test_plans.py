@@ -82,3 +82,10 @@ def test_question_prompt_holds_schema_sample_and_question(spark, sf001):
     sample = lines[4:-1]
     assert len(sample) == 50
     assert ctx == Q.table_context(spark, sf001, "passengers")
+
+
+@pytest.mark.parametrize("fn", [P.passenger_quality_rules, P.passenger_quality_summary, P.passenger_quality_daily],
+                         ids=["rules", "summary", "daily"])
+def test_rule_checks_use_no_lambdas(spark, sf001, fn):
+    # Higher-order functions with lambdas fall back to interpreted evaluation.
+    assert "lambda" not in plan_of(fn(spark, sf001))
