@@ -1,10 +1,10 @@
 """Command-line jobs, to run with ``spark-submit``.
 
-    spark-submit -m promptframe.jobs trip-report --source /data --report 2 --explain
-    spark-submit promptframe/jobs.py review-replies --source /data --table reviews
-    spark-submit promptframe/jobs.py review-replies --source /data --host 10.0.0.5 --port 8080
-    spark-submit promptframe/jobs.py quality-check --source /data [--model]
-    spark-submit promptframe/jobs.py ask --source /data --table trips --question "Busiest stations?"
+    spark-submit --py-files promptframe.zip promptframe/jobs.py trip-report --source /data --report 2 --explain
+    spark-submit --py-files promptframe.zip promptframe/jobs.py review-replies --source /data --table reviews
+    spark-submit --py-files promptframe.zip promptframe/jobs.py review-replies --source /data --host 10.0.0.5 --port 8080
+    spark-submit --py-files promptframe.zip promptframe/jobs.py quality-check --source /data [--model]
+    spark-submit --py-files promptframe.zip promptframe/jobs.py ask --source /data --table trips --question "Busiest stations?"
 
 ``--source`` is the folder holding the tables (``<name>.parquet``).  The model
 backend comes from ``--backend`` (``digest`` for an offline dry run, or an
