@@ -360,17 +360,49 @@ def repair_rounds(questions: DataFrame, next_draft: Callable[[int, DataFrame], D
     return history if history is not None else spark.createDataFrame([], "question_id long")
 
 
-def ask_table_repair(spark: SparkSession, source: str, rounds: int = 3) -> DataFrame:
-    """Re-ask rejected questions using the recorded replies as the model's later answers."""
-    state = {"remaining": drafts_table(spark, source)}
+REASK_NOTE = "Your previous query was rejected ({reason}). Write one new read-only query over the view only."
+
+
+def model_drafter(spark: SparkSession, source: str, questions: DataFrame, backend) -> Callable[[int, DataFrame], DataFrame]:
+    """A ``next_draft`` for ``repair_rounds`` that asks the model, telling it why the last draft failed."""
+    contexts = spark.createDataFrame([(t, table_context(spark, source, t)) for t in KNOWN_TABLES],
+                                     "table string, context string")
+    q = questions.select("question_id", table_key(F.col("table_name")).alias("table"), "question")
 
     def next_draft(round_no: int, pending: DataFrame) -> DataFrame:
-        # Each ask takes the earliest recorded reply not used by an earlier ask.
-        drafts = first_recorded_draft(state["remaining"])
-        state["remaining"] = state["remaining"].join(drafts.select("draft_id"), "draft_id", "left_anti")
-        return drafts.join(pending.select("question_id"), "question_id", "left_semi")
+        asked = pending.join(q, "question_id").join(F.broadcast(contexts), "table")
+        note = F.when(F.col("last_reason").isNotNull(),
+                      F.format_string(REASK_NOTE.replace("{reason}", "%s"), F.col("last_reason")))
+        prompt = F.concat_ws("\n", draft_prompt(F.col("context"), F.col("question")), note)
+        replied = generate(asked.withColumn("_prompt", F.when(~is_blank(F.col("question")), prompt)), "_prompt",
+                           backend, CODEGEN_SETTINGS, output="reply", error="_err", on_error="record")
+        draft_id = (F.col("question_id") * F.lit(100) + F.lit(round_no)).cast("bigint")
+        return replied.select(draft_id.alias("draft_id"), "question_id", "reply",
+                              F.current_timestamp().alias("drafted_at"))
 
-    history = repair_rounds(questions_table(spark, source), next_draft, rounds)
+    return next_draft
+
+
+def ask_table_repair(spark: SparkSession, source: str, rounds: int = 3, backend=None) -> DataFrame:
+    """Re-ask rejected questions until a draft passes or ``rounds`` end.
+
+    With a ``backend`` the model is asked again with the rejection reason in
+    the prompt; without one, the recorded replies stand in for the model's
+    later answers (the r-th recorded draft answers the r-th ask).
+    """
+    questions = questions_table(spark, source)
+    if backend is not None:
+        next_draft = model_drafter(spark, source, questions, backend)
+    else:
+        state = {"remaining": drafts_table(spark, source)}
+
+        def next_draft(round_no: int, pending: DataFrame) -> DataFrame:
+            # Each ask takes the earliest recorded reply not used by an earlier ask.
+            drafts = first_recorded_draft(state["remaining"])
+            state["remaining"] = state["remaining"].join(drafts.select("draft_id"), "draft_id", "left_anti")
+            return drafts.join(pending.select("question_id"), "question_id", "left_semi")
+
+    history = repair_rounds(questions, next_draft, rounds)
     w = Window.partitionBy("question_id").orderBy(F.col("round").desc())
     last = history.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
     return last.select("question_id", "table", F.col("round").alias("rounds"), "draft_id", "query",
