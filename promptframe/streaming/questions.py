@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promptframe.plans.questions import answer_drafts, check_drafts, drafts_table, recorded_draft
+from promptframe.plans.questions import answer_drafts, check_drafts, draft_queries, drafts_table, recorded_draft
 from promptframe.session import table_location
 from promptframe.streaming.common import batch_folder, drain, read_batches, stream_table
 
@@ -44,12 +44,26 @@ def answer_stream(spark: SparkSession, source: str, questions: DataFrame,
     return read_batches(spark, sink, ANSWER_SCHEMA)
 
 
-def question_answer_stream(spark: SparkSession, source: str) -> DataFrame:
-    """Answer arriving questions with their first recorded draft as the model's reply."""
-    recorded = recorded_draft(drafts_table(spark, source), 1)
+def model_drafts(spark: SparkSession, source: str, backend) -> Callable[[DataFrame], DataFrame]:
+    """A drafter that asks the model once per arriving question."""
 
     def drafter(batch: DataFrame) -> DataFrame:
-        return recorded.join(batch.select("question_id"), "question_id", "left_semi")
+        drafted = draft_queries(spark, source, batch, backend).where(F.col("status") == F.lit("drafted"))
+        return drafted.select(F.col("question_id").alias("draft_id"), "question_id", "reply",
+                              F.current_timestamp().alias("drafted_at"))
+
+    return drafter
+
+
+def question_answer_stream(spark: SparkSession, source: str, backend=None) -> DataFrame:
+    """Answer arriving questions: drafted by ``backend`` when given, else by their first recorded reply."""
+    if backend is not None:
+        drafter = model_drafts(spark, source, backend)
+    else:
+        recorded = recorded_draft(drafts_table(spark, source), 1)
+
+        def drafter(batch: DataFrame) -> DataFrame:
+            return recorded.join(batch.select("question_id"), "question_id", "left_semi")
 
     base = table_location(spark, "questions_answer_stream", scope=source)
     stream = stream_table(spark, source, "questions")

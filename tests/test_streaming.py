@@ -76,3 +76,26 @@ def test_reply_stream_one_row_per_review(spark, sf001, scratch):
     prompts = {r.review_id: r.prompt for r in R.review_prompts(spark, sf001).collect()}
     for r in rows:
         assert r.response == (prompt_digest(prompts[r.review_id]) if prompts[r.review_id] else None)
+
+
+class _SqlModel:
+    """Made-up model that always drafts the same valid count over the question's table."""
+
+    def complete(self, prompt, config):
+        table = prompt.split("View name: ", 1)[1].split("\n", 1)[0]
+        return f"SELECT count(*) AS n FROM {table}"
+
+
+class SqlModel:
+    def __call__(self):
+        return _SqlModel()
+
+
+def test_question_stream_with_a_model(spark, sf0001, scratch):
+    from promptframe.streaming.questions import answer_stream, model_drafts
+
+    out = answer_stream(spark, sf0001, stream_table(spark, sf0001, "questions"),
+                        model_drafts(spark, sf0001, SqlModel()), scratch + "/sink", scratch + "/ck").collect()
+    known = [r for r in read_table(spark, sf0001, "questions").collect()
+             if (r.table_name or "").strip().lower() in ("trips", "reviews", "passengers") and (r.question or "").strip()]
+    assert {r.question_id for r in out if r.status == "ok"} == {r.question_id for r in known}
