@@ -162,3 +162,38 @@ def test_repeated_prompts_are_sent_once_per_task(spark, scratch):
     out = generate(df, "p", CountingBackend(scratch), batch_size=4, concurrency=2, num_partitions=None).collect()
     assert len(out) == 300 and {r.response for r in out} == {"reply"}
     assert len(os.listdir(scratch)) == 10
+
+
+class FlakyTransport:
+    """Made-up endpoint: answers 503 to the first request for each prompt, then echoes it.
+
+    Its state is created on first use, in the task, so the object pickles.
+    """
+
+    def __init__(self):
+        self.state = None
+
+    def __call__(self, url, payload, timeout):
+        import json
+
+        if self.state is None:
+            self.state = ({}, threading.Lock())
+        seen, lock = self.state
+        prompt = json.loads(payload)["inputs"]
+        with lock:
+            n = seen.get(prompt, 0)
+            seen[prompt] = n + 1
+        if n == 0:
+            return 503, b""
+        return 200, json.dumps({"generated_text": "re: " + prompt}).encode()
+
+
+def test_http_backend_through_generate(spark):
+    df = _prompts(spark, 60)
+    backend = HttpBackend.at("model-host", 8080, transport=FlakyTransport())
+    out = generate(df, "p", backend, retries=2, backoff_seconds=0, attempts="n", on_error="record").collect()
+    for r in out:
+        if r.p is None:
+            assert r.response is None and r.n == 0
+        else:
+            assert r.response == "re: " + r.p and r.n == 2 and r.error is None
