@@ -53,6 +53,12 @@ def write_table(df: DataFrame, location: str, mode: str = "overwrite", fmt: str
     return df.sparkSession.read.format(fmt).load(location)
 
 
+def save_table(df: DataFrame, name: str, mode: str = "overwrite", fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` as the catalog table ``name`` (``saveAsTable``) and return the stored table."""
+    df.write.format(fmt).mode(mode).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def stage_name(table: str, suffix: str) -> str:
     """Name of a stage table derived from ``table``: ``t_completed``, ``t_processed``."""
     return f"{table}_{suffix}"

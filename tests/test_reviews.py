@@ -121,3 +121,14 @@ def test_capped_prompt_can_keep_the_name(spark):
     assert short.kept == short.plain
     assert len(long_.kept) <= 1000 and long_.kept.endswith("customer name: Noor Wexley")
     assert not long_.plain.endswith("Noor Wexley")
+
+
+def test_stage_tables_in_the_catalog(spark, sf0001):
+    from promptframe.sources.tables import read_table, save_table, stage_name
+
+    named = R.add_names(R.reviews_table(spark, sf0001, R.REVIEW_COLUMNS))
+    name = stage_name("reviews_catalog_test", "completed")
+    # Overwriting replaces the files, so each result is read before the next write.
+    assert save_table(named, name).count() == named.count()
+    assert save_table(named, name).count() == named.count()
+    assert read_table(spark, "", name, ["review_id", "name"], fmt="table").count() == named.count()
