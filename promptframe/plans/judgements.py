@@ -131,7 +131,7 @@ def quality_check_model_job(spark: SparkSession, source: str, table: str = "pass
 
     backend = backend or backend_from_conf(spark)
     return write_table(model_verdicts(passengers_table(spark, source), backend),
-                       table_location(spark, stage_name(table, "processed")))
+                       table_location(spark, stage_name(table, "processed"), scope=f"quality_check_model_job|{source}"))
 
 
 def verdict_kind(reply: Column) -> Column:

@@ -93,7 +93,8 @@ FROM v
 def quality_check_rules_job(spark: SparkSession, source: str, table: str = "passengers") -> DataFrame:
     """Every row with its violations and verdict, written to ``t_processed`` (overwrite)."""
     checked = check_rules(passengers_table(spark, source))
-    return write_table(checked, table_location(spark, stage_name(table, "processed")))
+    return write_table(checked, table_location(spark, stage_name(table, "processed"),
+                                               scope=f"quality_check_rules_job|{source}"))
 
 
 QUALITY_CHECK_RULES_JOB_SQL = f"""
@@ -230,8 +231,8 @@ def load_passenger_lines(lines: DataFrame, destination: str, quarantine_location
 
 def passenger_csv_load(spark: SparkSession, source: str) -> DataFrame:
     return load_passenger_lines(passenger_lines_table(spark, source),
-                                table_location(spark, "passengers_loaded"),
-                                table_location(spark, "passengers_loaded_quarantine"))
+                                table_location(spark, "passengers_loaded", scope=source),
+                                table_location(spark, "passengers_loaded_quarantine", scope=source))
 
 
 def passenger_load_report(spark: SparkSession, source: str) -> DataFrame:
@@ -242,13 +243,17 @@ def passenger_load_report(spark: SparkSession, source: str) -> DataFrame:
 
 # --- versioned merge --------------------------------------------------------
 
-def passenger_upsert(spark: SparkSession, source: str) -> DataFrame:
-    """Merge all passenger versions into the current table (one row per passenger)."""
+def passenger_upsert(spark: SparkSession, source: str, job: str = "passenger_upsert") -> DataFrame:
+    """Merge all passenger versions into the current table (one row per passenger).
+
+    ``job`` names the workspace namespace of the current and conflicts tables.
+    """
     from promptframe.operators.merge import merge_versions
 
+    scope = f"{job}|{source}"
     result = merge_versions(passengers_table(spark, source), "passenger_id", "loaded_at",
-                            table_location(spark, "passengers_current", scope=source),
-                            table_location(spark, "passengers_conflicts", scope=source))
+                            table_location(spark, "passengers_current", scope=scope),
+                            table_location(spark, "passengers_conflicts", scope=scope))
     return result.current
 
 
@@ -263,7 +268,7 @@ SELECT top.* FROM top JOIN single USING (passenger_id)
 
 def passenger_latest_quality(spark: SparkSession, source: str) -> DataFrame:
     """Rule verdicts for the current version of each passenger."""
-    return passenger_quality_rules_from(passenger_upsert(spark, source))
+    return passenger_quality_rules_from(passenger_upsert(spark, source, job="passenger_latest_quality"))
 
 
 PASSENGER_LATEST_QUALITY_SQL = PASSENGER_QUALITY_RULES_SQL.replace(

@@ -185,12 +185,12 @@ def review_reply_resume(spark: SparkSession, source: str, seed: int = 0, backend
     from promptframe.operators.backends import backend_from_conf
 
     backend = backend or backend_from_conf(spark)
-    new_log = table_location(spark, f"{table}_reply_log_resumed")
+    new_log = table_location(spark, f"{table}_reply_log_resumed", scope=source)
     log = reply_log_table(spark, source)
     if path_exists(spark, new_log):
         log = log.unionByName(spark.read.parquet(new_log).select(*LOG_COLUMNS))
     return resume_replies(reviews_table(spark, source, REVIEW_COLUMNS), log, backend, new_log,
-                          table_location(spark, f"{table}_processed_resumed"), seed)
+                          table_location(spark, f"{table}_processed_resumed", scope=source), seed)
 
 
 # --- retry rounds -----------------------------------------------------------
@@ -243,5 +243,5 @@ def review_reply_retry(spark: SparkSession, source: str, max_attempts: int = 3,
     backend = backend or backend_from_conf(spark)
     run = run_folder(spark, f"{table}_reply_retry")
     named = add_names(reviews_table(spark, source, REVIEW_COLUMNS), seed)
-    return retry_replies(named, backend, run + "/attempts", table_location(spark, f"{table}_processed_retry"),
+    return retry_replies(named, backend, run + "/attempts", table_location(spark, f"{table}_processed_retry", scope=source),
                          max_attempts)

@@ -56,7 +56,7 @@ def name_stage(reviews: DataFrame, location: str, seed: int = 0) -> DataFrame:
 
 
 def review_names(spark: SparkSession, source: str, seed: int = 0, table: str = "reviews") -> DataFrame:
-    location = table_location(spark, stage_name(table, "completed"))
+    location = table_location(spark, stage_name(table, "completed"), scope=f"review_names|{source}")
     return name_stage(reviews_table(spark, source, REVIEW_COLUMNS), location, seed)
 
 
@@ -221,10 +221,12 @@ def review_reply_job(spark: SparkSession, source: str, table: str = "reviews", s
                      on_error: str = "record", backend=None) -> DataFrame:
     """Names into ``t_completed``, then replies into ``t_processed``; both overwritten."""
     backend = _backend(spark, backend)
+    scope = f"review_reply_job|{source}"
     completed = name_stage(reviews_table(spark, source, REVIEW_COLUMNS).select(*REVIEW_COLUMNS),
-                           table_location(spark, stage_name(table, "completed")), seed)
+                           table_location(spark, stage_name(table, "completed"), scope=scope), seed)
     replied = reply_to_named(completed, backend, REPLY_SETTINGS, capped=False, on_error=on_error)
-    return write_table(replied.select(*REPLY_COLUMNS), table_location(spark, stage_name(table, "processed")))
+    return write_table(replied.select(*REPLY_COLUMNS),
+                       table_location(spark, stage_name(table, "processed"), scope=scope))
 
 
 def selfhosted_reply(completed: DataFrame, backend, location: str, on_error: str = "record",
@@ -237,10 +239,10 @@ def selfhosted_reply(completed: DataFrame, backend, location: str, on_error: str
     return write_table(replied, location)
 
 
-def _completed_stage(spark: SparkSession, source: str, table: str, seed: int) -> DataFrame:
+def _completed_stage(spark: SparkSession, source: str, table: str, seed: int, scope: str) -> DataFrame:
     """The ``t_completed`` stage table, written from ``t`` by the naming step."""
     return name_stage(reviews_table(spark, source, REVIEW_COLUMNS),
-                      table_location(spark, stage_name(table, "completed")), seed)
+                      table_location(spark, stage_name(table, "completed"), scope=scope), seed)
 
 
 def review_reply_selfhosted_job(spark: SparkSession, source: str, table: str = "reviews",
@@ -253,9 +255,10 @@ def review_reply_selfhosted_job(spark: SparkSession, source: str, table: str = "
     retry budget as well.
     """
     backend = _backend(spark, backend, host, port)
-    completed = _completed_stage(spark, source, table, seed)
+    scope = f"review_reply_selfhosted_job|{source}"
+    completed = _completed_stage(spark, source, table, seed, scope)
     return selfhosted_reply(completed.select(*REVIEW_COLUMNS, "name"), backend,
-                            table_location(spark, stage_name(table, "processed")), on_error,
+                            table_location(spark, stage_name(table, "processed"), scope=scope), on_error,
                             keep_name=keep_name)
 
 
@@ -265,7 +268,8 @@ def review_reply_batched(spark: SparkSession, source: str, batch_size: int = 32,
     """As the self-hosted job, sending batches with bounded concurrency per task."""
     backend = _backend(spark, backend, host, port)
     named = add_names(reviews_table(spark, source, REVIEW_COLUMNS), seed)
-    return selfhosted_reply(named, backend, table_location(spark, stage_name(table, "processed")),
+    return selfhosted_reply(named, backend,
+                            table_location(spark, stage_name(table, "processed"), scope=f"review_reply_batched|{source}"),
                             on_error, batch_size=batch_size, concurrency=concurrency)
 
 
@@ -302,7 +306,7 @@ def export_reviews(reviews: DataFrame, location: str, limit: int | None = None)
 def review_export_csv(spark: SparkSession, source: str, limit: int | None = None,
                       location: str | None = None) -> DataFrame:
     return export_reviews(reviews_table(spark, source, REVIEW_COLUMNS),
-                          location or table_location(spark, "reviews_export_csv"), limit)
+                          location or table_location(spark, "reviews_export_csv", scope=source), limit)
 
 
 REVIEW_EXPORT_CSV_SQL = "SELECT review_id, label, text FROM reviews"

@@ -376,7 +376,7 @@ def trip_dedup_to(trips: DataFrame, location: str) -> DataFrame:
 
 def trip_dedup(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     from promptframe.session import table_location
-    return trip_dedup_to(trips_table(spark, source, TRIP_COLUMNS), location or table_location(spark, "trips_dedup"))
+    return trip_dedup_to(trips_table(spark, source, TRIP_COLUMNS), location or table_location(spark, "trips_dedup", scope=source))
 
 
 # --- trip_report ------------------------------------------------------------

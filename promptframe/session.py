@@ -37,9 +37,11 @@ def workspace(spark: SparkSession) -> str:
 def table_location(spark: SparkSession, name: str, scope: str | None = None) -> str:
     """Folder of the workspace table called ``name``.
 
-    ``scope`` (for instance the source folder a job reads) keeps tables that
-    jobs read back on a later run, such as merge targets and request logs,
-    apart for different inputs.
+    ``scope`` (for instance the job and the source folder it reads) gives the
+    table its own namespace: tables that jobs read back on a later run, such as
+    merge targets and request logs, stay apart for different inputs, and two
+    jobs writing a stage table of the same name never overwrite each other's
+    results.
     """
     if scope:
         import hashlib
