@@ -108,3 +108,12 @@ def test_reply_from_headered_csv_keeps_columns(spark, sf001, scratch):
             p = capped[r.review_id]
             assert r.response == (prompt_digest(p) if p is not None else None)
         assert (r.response is None) == (r.error is not None)
+
+
+def test_reply_job_raises_when_asked_to(spark, sf0001):
+    # With on_error='raise' a request that still fails after its retries fails the job.
+    with pytest.raises(Exception):
+        R.review_reply_job(spark, sf0001, on_error="raise", backend=FailingBackend()).count()
+    recorded = R.review_reply_job(spark, sf0001, on_error="record", backend=FailingBackend()).collect()
+    assert {r.error for r in recorded} <= {"invalid_label", "no_text", "model_error"}
+    assert any(r.error == "model_error" for r in recorded)
