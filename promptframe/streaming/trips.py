@@ -64,10 +64,12 @@ def hourly_station_stream(trips: DataFrame, sink: str, checkpoint: str, lateness
                  F.sum("late_trips").cast("bigint").alias("late_trips")))
 
 
-def trip_hourly_station_stream(spark: SparkSession, source: str, lateness_hours: int = 48) -> DataFrame:
-    stream = stream_table(spark, source, "trips")
+def trip_hourly_station_stream(spark: SparkSession, source: str, lateness_hours: int = 48,
+                               dedup_delay: str = "1 hour", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the trip feed in ``source`` into hourly station counts; restarts resume from the checkpoint."""
+    stream = stream_table(spark, source, "trips", max_files_per_trigger)
     base = table_location(spark, "trips_hourly_station_stream", scope=source)
-    return hourly_station_stream(stream, base + "/sink", base + "/checkpoint", lateness_hours)
+    return hourly_station_stream(stream, base + "/sink", base + "/checkpoint", lateness_hours, dedup_delay)
 
 
 TRIP_HOURLY_STATION_STREAM_SQL = """
