@@ -168,6 +168,26 @@ def count_words(training: DataFrame) -> DataFrame:
     return parts.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def most_frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """The frequent words with their counts, most frequent first: at most ``most`` of them.
+
+    Counts are put in classes that each span a twelfth of their size, and as many whole classes are
+    taken as fit.  So no task has to sort or hand over more words than are returned.
+    """
+    size_class = F.floor(F.log2("count") * 8)
+    classes = counts.groupBy(size_class.alias("class")).count().orderBy(F.desc("class")).collect()
+    lowest, words = None, 0
+    for row in classes:
+        words += row["count"]
+        if words > most:
+            break
+        lowest = row["class"]
+    if lowest is None:
+        return []
+    found = [(bytes(r["word"]), r["count"]) for r in counts.where(size_class >= lowest).toLocalIterator()]
+    return sorted(found, key=lambda pair: (-pair[1], pair[0]))
+
+
 class Lexicon:
     """The frequent words with their counts, most frequent first, and the numbers the model has for them."""
 
@@ -241,9 +261,9 @@ def score_documents(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     training = docs.where(~is_held_out()).select("text")
     counts = materialize(count_words(training))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = counts.orderBy(F.desc("count"), "word").limit(settings.sent_words).collect()
-    sizes = np.array([r["count"] for r in frequent], dtype=np.float64)
-    lexicon = Lexicon([bytes(r["word"]) for r in frequent], sizes, settings.vocabulary)
+    frequent = most_frequent(counts, settings.sent_words)
+    sizes = np.array([count for _, count in frequent], dtype=np.float64)
+    lexicon = Lexicon([word for word, _ in frequent], sizes, settings.vocabulary)
     known = sizes[:settings.vocabulary - 1]
     rest = total - known.sum() + 0.5 * (distinct - len(known) + 1)
     shares = np.concatenate([[rest], known + 0.5]) / (rest + known.sum() + 0.5 * len(known))
