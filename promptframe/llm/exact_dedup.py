@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptframe.llm.batches import map_batches, pack, text_of
+from promptframe.session import materialize
 
 CHUNK_BYTES = 8192
 PIECE_CHUNKS = 128
@@ -137,7 +138,7 @@ def find_duplicates(docs: DataFrame) -> DataFrame:
     the same text are all marked as kept when that id stays; ``drop_duplicates`` leaves
     one of them.  An empty table gives an empty result.
     """
-    known = groups(docs)
+    known = materialize(groups(docs))  # a small table, read three times below
     prints = fingerprints(docs)
     # The length is a further join key: it makes Spark deal out both sides for this join, so that
     # it may split a fingerprint with very many rows over several tasks.
