@@ -28,7 +28,7 @@ from promptframe.llm.batches import map_batches, text_of
 
 #: How the byte-level tokenizer splits text into words before merging.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_REMEMBERED = 400_000
+MOST_REMEMBERED = 250_000
 ID_BITS = 32
 ID_MASK = (1 << ID_BITS) - 1
 NO_MERGE = 1 << 62
@@ -74,6 +74,8 @@ class Vocabulary:
         self.tokens |= {number: text.encode() for text, number in self.special.items()}
         self.lookahead = max(map(len, self.ids))
         self.bytes = [self.ids[bytes([b])] for b in range(256)]
+        #: One object for each id, so that remembered words share them.
+        self.shared = {number: number for number in self.tokens}
 
 
 class Encoder:
@@ -119,7 +121,7 @@ class Encoder:
             return tuple(self.stream([data]))
         if len(self.known) >= MOST_REMEMBERED:
             self.known.clear()
-        found = self.known[word] = tuple(self.merge(data))
+        found = self.known[word] = tuple(map(self.vocabulary.shared.__getitem__, self.merge(data)))
         return found
 
     def merge(self, data: bytes) -> list[int]:
@@ -217,26 +219,30 @@ def _rows(lists: pa.ListArray) -> Iterator[list[int]]:
     return (flat[low:high].tolist() for low, high in zip(ends, ends[1:]))
 
 
-def encode_documents(docs: DataFrame, definition: str, rows: int = 256) -> DataFrame:
+def encode_documents(docs: DataFrame, definition: str, decoded: bool = False, rows: int = 256) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of each whole text; a missing text has none.
 
-    ``definition`` is the tokenizer's JSON text.  ``rows`` texts are encoded before their ids
-    are passed on, which bounds the memory a task needs.
+    With ``decoded``, a column ``text`` holds what the ids stand for.  ``definition`` is the
+    tokenizer's JSON text.  ``rows`` texts are encoded before their ids are passed on, which
+    bounds the memory a task needs.
     """
 
     def start():
         encoder = Encoder(Vocabulary(definition))
+        decoder = Decoder(encoder.vocabulary)
 
         def step(batch: pa.RecordBatch) -> Iterator[dict]:
             for at in range(0, batch.num_rows, rows):
                 part = batch.slice(at, rows)
-                yield {"doc_id": part.column("doc_id"),
-                       "ids": _lists([encoder.encode(t) for t in part.column("text").to_pylist()])}
+                found = [encoder.encode(t) for t in part.column("text").to_pylist()]
+                out = {"doc_id": part.column("doc_id"), "ids": _lists(found)}
+                yield out | {"text": list(map(decoder.decode, found))} if decoded else out
 
         return step
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return map_batches(docs.select("doc_id", text_of().alias("text")), start, f"doc_id {kind}, ids array<int>")
+    return map_batches(docs.select("doc_id", text_of().alias("text")), start,
+                       f"doc_id {kind}, ids array<int>" + ", text string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, definition: str, rows: int = 256) -> DataFrame:
@@ -259,7 +265,7 @@ def decode_documents(encoded: DataFrame, definition: str, rows: int = 256) -> Da
 
 def round_trip_digests(docs: DataFrame, definition: str) -> DataFrame:
     """Number of tokens and digests of the ids and of the decoded text, for comparing tokenizer versions."""
-    return decode_documents(encode_documents(docs, definition), definition).select(
+    return encode_documents(docs, definition, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
