@@ -43,8 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """``doc_id``, token ``ids`` and the ``text`` that they decode to."""
-    definition = bpe.read_definition(bpe.tokenizer_file())
-    return bpe.decode_documents(bpe.encode_documents(docs, definition), definition)
+    return bpe.encode_documents(docs, bpe.read_definition(bpe.tokenizer_file()), decoded=True)
 
 
 STAGES = [
