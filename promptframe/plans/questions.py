@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from promptframe.functions.text import is_blank, squeeze_spaces, strip
 from promptframe.operators.backends import CODEGEN_SETTINGS, backend_from_conf
 from promptframe.operators.inference import generate
 from promptframe.operators.sqlcheck import SqlChecker
-from promptframe.session import run_folder, table_location
+from promptframe.session import materialize, run_folder, table_location
 from promptframe.sources.tables import first_n, read_table, write_table
 
 KNOWN_TABLES = ["trips", "reviews", "passengers"]
@@ -91,20 +92,25 @@ CHECK_SCHEMA = T.StructType([
     T.StructField("query", T.StringType()),
     T.StructField("table", T.StringType()),
     T.StructField("reason", T.StringType()),
+    T.StructField("checked", T.BooleanType()),
 ])
 
 
 def parse_checks(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     """Check each distinct (query, table) pair with Spark's SQL parser on the driver.
 
-    Pairs stream to the driver a partition at a time (``toLocalIterator``),
-    regrouped into partitions of about ``PAIRS_PER_FETCH`` pairs so memory
-    stays bounded without one fetch job per shuffle partition; only the
-    verdicts come back as a table.
+    Each piece of at most ``PAIRS_PER_FETCH`` pairs has its verdicts written before the next is
+    fetched, so the driver holds one piece at a time.
     """
     checker = SqlChecker(spark)
-    verdicts = [(r["query"], r["table"], checker.reason(r["query"], r["table"])) for r in local_rows(pairs)]
-    return spark.createDataFrame(verdicts, CHECK_SCHEMA)
+    folder = run_folder(spark, "query_checks")
+    number = -1
+    for number, rows in enumerate(row_pieces(pairs, PAIRS_PER_FETCH)):
+        verdicts = [(r["query"], r["table"], checker.reason(r["query"], r["table"]), True) for r in rows]
+        spark.createDataFrame(verdicts, CHECK_SCHEMA).write.parquet(posixpath.join(folder, f"piece-{number:06d}"))
+    if number < 0:
+        return spark.createDataFrame([], CHECK_SCHEMA)
+    return spark.read.schema(CHECK_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
 
 
 def check_drafts(drafts: DataFrame, questions: DataFrame) -> DataFrame:
@@ -115,11 +121,13 @@ def check_drafts(drafts: DataFrame, questions: DataFrame) -> DataFrame:
         "draft_id", "question_id", "table", "drafted_at", sql_of_reply(F.col("reply")).alias("query"))
     early = (F.when(F.col("table").isNull() | ~F.col("table").isin(KNOWN_TABLES), F.lit("unknown_question"))
              .when(is_blank(F.col("query")), F.lit("empty")))
-    staged = joined.withColumn("_early", early)
+    # Stored before it is checked: a model asked again might write other text than was checked.
+    staged = materialize(joined.withColumn("_early", early))
     pairs = staged.where(F.col("_early").isNull()).select("query", "table").distinct()
     verdicts = parse_checks(spark, pairs)
     checked = staged.join(verdicts, ["query", "table"], "left")
-    reason = F.coalesce(F.col("_early"), F.col("reason"))
+    unchecked = F.when(F.col("checked").isNull(), F.lit("unchecked"))
+    reason = F.coalesce(F.col("_early"), F.col("reason"), unchecked)
     return checked.select("draft_id", "question_id", "table", "drafted_at", "query",
                           reason.isNull().alias("accepted"), reason.alias("reason"))
 
@@ -152,22 +160,34 @@ def query_key(table: str, query: str) -> str:
     return hashlib.md5(f"{table}\u0000{query}".encode("utf-8")).hexdigest()
 
 
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def distinct_names(names: list[str]) -> list[str]:
+    """Column names in which a repeated one, whatever its case, gets its position added."""
+    taken: set[str] = set()
+    out = []
+    for position, name in enumerate(names, 1):
+        while name.lower() in taken:
+            name = f"{name}_{position}"
+        taken.add(name.lower())
+        out.append(name)
+    return out
+
+
 def _answer_frame(spark: SparkSession, table: str, query: str) -> DataFrame:
     result = spark.sql(query)
-    return result.select(F.lit(query_key(table, query)).alias("query_key"),
-                         F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("answer"))
-
+    result = result.toDF(*distinct_names(result.columns))
+    row = F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in result.columns])
+    return result.select(F.lit(query_key(table, query)).alias("query_key"), F.to_json(row, JSON_OPTIONS).alias("answer"))
 
-def local_rows(df: DataFrame, per_fetch: int = PAIRS_PER_FETCH) -> list:
-    """Rows of a small result streamed to the driver in a few bounded fetches."""
-    import math
 
-    df = df.persist()
-    try:
-        n = df.count()
-        return list(df.coalesce(max(1, math.ceil(n / per_fetch))).toLocalIterator(prefetchPartitions=True))
-    finally:
-        df.unpersist()
+def row_pieces(df: DataFrame, size: int) -> Iterator[list]:
+    """All rows of a table in lists of at most ``size``, one partition after the other."""
+    rows = materialize(df).toLocalIterator()
+    while piece := list(islice(rows, size)):
+        yield piece
 
 
 def run_queries(spark: SparkSession, source: str, accepted: DataFrame, folder: str,
@@ -176,13 +196,11 @@ def run_queries(spark: SparkSession, source: str, accepted: DataFrame, folder: s
 
     Returns (answers, failures): answers hold ``query_key`` and one JSON row per
     answer row; failures hold ``query_key`` and the error for queries Spark
-    could not analyse or run.  Queries are grouped ``chunk`` at a time into one
-    write job; a chunk that fails at run time is retried query by query.  The
-    distinct queries are listed on the driver: each becomes its own plan.
+    could not analyse or run.  Queries are fetched ``chunk`` at a time and run in one
+    write job; a chunk that fails at run time is retried query by query.
     """
     register_views(spark, source)
     distinct = accepted.select("table", "query").distinct()
-    todo = sorted((r["table"], r["query"]) for r in local_rows(distinct))
     answers_dir = posixpath.join(folder, "answers")
     failures: list[tuple[str, str]] = []
 
@@ -192,26 +210,26 @@ def run_queries(spark: SparkSession, source: str, accepted: DataFrame, folder: s
             df = df.unionByName(f)
         df.write.mode("overwrite").parquet(posixpath.join(answers_dir, name))
 
-    for start in range(0, len(todo), chunk):
+    for number, rows in enumerate(row_pieces(distinct, chunk)):
         frames: list[tuple[str, str, DataFrame]] = []
-        for table, query in todo[start:start + chunk]:
+        for table, query in sorted((r["table"], r["query"]) for r in rows):
             try:
                 frames.append((table, query, _answer_frame(spark, table, query)))
             except Exception as exc:
-                failures.append((query_key(table, query), _short(exc)))
+                failures.append((query_key(table, query), _message(exc)))
         if not frames:
             continue
         try:
-            write([f for _, _, f in frames], f"chunk-{start:08d}")
+            write([f for _, _, f in frames], f"chunk-{number:08d}")
         except Exception:
             for table, query, frame in frames:
                 key = query_key(table, query)
                 try:
                     write([frame], f"single-{key}")
                 except Exception as exc:
-                    failures.append((key, _short(exc)))
+                    failures.append((key, _message(exc)))
     answers = (spark.read.schema(ANSWER_SCHEMA).option("recursiveFileLookup", "true").parquet(answers_dir)
-               if todo and _exists(spark, answers_dir) else spark.createDataFrame([], ANSWER_SCHEMA))
+               if _exists(spark, answers_dir) else spark.createDataFrame([], ANSWER_SCHEMA))
     fails = spark.createDataFrame(failures, "query_key string, error string")
     return answers.select("query_key", "answer"), fails
 
@@ -222,8 +240,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path)
 
 
-def _short(exc: Exception) -> str:
-    return str(exc).strip().splitlines()[0][:300] if str(exc).strip() else type(exc).__name__
+def _message(exc: Exception) -> str:
+    """The whole message of an error, without the JVM's stack trace."""
+    return str(exc).split("\nJVM stacktrace:")[0].strip() or type(exc).__name__
 
 
 def _query_key_col() -> Column:

@@ -191,6 +191,33 @@ def top_routes_per_usertype(spark: SparkSession, source: str) -> DataFrame:
     return top_routes_per_usertype_from(trips_table(spark, source, ROUTE_KEYS + ["usertype", "tripduration"]))
 
 
+# --- top_routes_by_month ----------------------------------------------------
+
+TOP_ROUTES_BY_MONTH_SQL = """
+SELECT month, rank, usertype, start_station_name || end_station_name AS route, num_trips, duration FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY num_trips DESC, start_station_name ASC NULLS FIRST,
+           end_station_name ASC NULLS FIRST, usertype ASC NULLS FIRST) AS INTEGER) AS rank
+  FROM (SELECT CAST(date_trunc('month', starttime) AS DATE) AS month, start_station_name, end_station_name, usertype,
+               count(*) AS num_trips, avg(tripduration / 60.0) AS duration
+        FROM trips GROUP BY ALL))
+WHERE rank <= 10
+"""
+
+
+def top_routes_by_month_from(trips: DataFrame, k: int = 10) -> DataFrame:
+    """In each calendar month, the ten busiest (start, end, usertype) groups with mean minutes."""
+    month = F.trunc(F.to_date(F.col("starttime")), "month").alias("month")
+    grouped = _route_groups(trips.select(month, *ROUTE_KEYS, "usertype", "tripduration"), ["month", "usertype"])
+    top = top_k_per_group(grouped, ["month"], "num_trips", ROUTE_KEYS + ["usertype"], k)
+    return top.select("month", "rank", "usertype",
+                      route_label(F.col("start_station_name"), F.col("end_station_name")).alias("route"),
+                      "num_trips", "duration")
+
+
+def top_routes_by_month(spark: SparkSession, source: str) -> DataFrame:
+    return top_routes_by_month_from(trips_table(spark, source, ROUTE_KEYS + ["usertype", "tripduration", "starttime"]))
+
+
 # --- top_routes_per_gender --------------------------------------------------
 
 TOP_ROUTES_PER_GENDER_SQL = """
@@ -456,18 +483,15 @@ FROM (""" + TOP_STATIONS_SQL + ")"
 
 # --- approximate reports ----------------------------------------------------
 
-def approx_top_stations_from(trips: DataFrame, k: int = 10, max_items: int = 32_768) -> DataFrame:
-    """Ten busiest start station ids from one pass with bounded count error.
+def approx_top_stations_from(trips: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` busiest start station ids, from one pass over the ids.
 
-    A frequent-items sketch (Spark's ``approx_top_k``) of ``max_items``
-    counters per task: exact while a task sees fewer stations than that, and
-    off by at most about 3.5 / max_items of the rows (0.011 % by default)
-    beyond, inside a 0.1 % budget with margin for ranking.
+    Each task adds up its own trips per station before the shuffle, so the counts are exact and
+    no number of similar stations can push one out.
     """
-    from promptframe.operators.sketches import frequent_items
-
-    counts = frequent_items(trips, "start_station_id", k, max_items)
-    top = top_k(counts.withColumnRenamed("approx_count", "approx_trips"), "approx_trips", ["start_station_id"], k)
+    counts = trips.where(F.col("start_station_id").isNotNull()).groupBy("start_station_id").agg(
+        F.count(F.lit(1)).alias("approx_trips"))
+    top = top_k(counts, "approx_trips", ["start_station_id"], k)
     return ranked(top, "approx_trips", ["start_station_id"]).select("start_station_id", "rank", "approx_trips")
 
 

@@ -30,7 +30,8 @@ from promptframe.functions.text import strip
 
 # A field starts at the line start or after a comma: either a quoted field
 # followed by a comma or the end, or any run of non-commas.
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+# The possessive quantifiers keep long quoted fields from exhausting the stack.
+_FIELD = r'(?<=^|,)("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 _INTEGER = r"^[+-]?[0-9]+$"
 

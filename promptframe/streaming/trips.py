@@ -2,74 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promptframe.session import table_location
 from promptframe.streaming.common import batch_folder, drain, read_batches, stream_table
 
-HOURLY_SCHEMA = T.StructType([
+SEEN_SCHEMA = T.StructType([
+    T.StructField("row_digest", T.StringType()),
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("start_station_id", T.LongType()),
-    T.StructField("num_trips", T.LongType()),
-    T.StructField("late_trips", T.LongType()),
+    T.StructField("late", T.BooleanType()),
 ])
+# Every digit of a time counts when rows are compared.
+FULL_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def hourly_counts(rows: DataFrame, lateness_hours: int = 48) -> DataFrame:
-    """Per (hour of start, station): rows on time and rows that arrived late.
+def hour_of(time: Column) -> Column:
+    """The start of a wall-clock time's hour, whatever the session's time zone."""
+    return F.make_timestamp_ntz(F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), F.lit(0), F.lit(0))
 
-    A row is on time when it arrived at most ``lateness_hours`` after the end
-    of its hour.  Works on a batch or a micro-batch.
+
+def counted_rows(trips: DataFrame, lateness_hours: int = 48) -> DataFrame:
+    """What the count needs of each trip: a digest of the whole row, its hour, station and whether it came late.
+
+    A row is late when it arrived more than ``lateness_hours`` after the end of its hour.
     """
-    window_start = F.date_trunc("hour", F.col("starttime")).cast("timestamp_ntz")
-    deadline = window_start + F.expr(f"INTERVAL {1 + int(lateness_hours)} HOURS")
-    late = F.col("ingested_at") > deadline
-    return (rows.select(window_start.alias("window_start"), "start_station_id", late.alias("_late"))
-            .groupBy("window_start", "start_station_id")
-            .agg(F.sum((~F.col("_late")).cast("long")).alias("num_trips"),
-                 F.sum(F.col("_late").cast("long")).alias("late_trips")))
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in trips.columns]), FULL_TIMES), 256)
+    hour = hour_of(F.col("starttime"))
+    late = F.col("ingested_at") > hour + F.expr(f"INTERVAL {1 + int(lateness_hours)} HOURS")
+    return trips.select(digest.alias("row_digest"), hour.alias("window_start"), "start_station_id", late.alias("late"))
+
+
+def hourly_counts(rows: DataFrame) -> DataFrame:
+    """Per hour and station, distinct trips on time and late."""
+    return (rows.distinct().groupBy("window_start", "start_station_id")
+            .agg(F.count_if(~F.col("late")).alias("num_trips"), F.count_if("late").alias("late_trips")))
 
 
-def hourly_station_stream(trips: DataFrame, sink: str, checkpoint: str, lateness_hours: int = 48,
-                          dedup_delay: str = "1 hour") -> DataFrame:
+def hourly_station_stream(trips: DataFrame, sink: str, checkpoint: str, lateness_hours: int = 48) -> DataFrame:
     """Run the stream to the end of its input and return the totals.
 
-    Repeated deliveries (rows equal in every column) are dropped by streaming
-    deduplication on a SHA-256 fingerprint of the whole row, carrying only the
-    three columns the count needs, so the state holds a small key per row
-    rather than the row.  The state is kept until the arrival-time watermark
-    passes, ``dedup_delay`` behind the latest ``ingested_at`` seen, so it stays
-    bounded on an endless feed.  Each micro-batch's partial counts go to their
-    own ``batch_id`` folder (overwrite), so a replayed batch never counts twice;
-    the totals are the sum over batches.
+    Each micro-batch stores its distinct rows in slim form in a folder of its own, which a replay
+    overwrites.  Repeated deliveries (rows equal in every column) are dropped when the totals are
+    counted, so files may arrive in any order and the stream keeps no state.
     """
-    fingerprint = F.sha2(F.to_json(F.struct(*[F.col(c) for c in trips.columns])), 256)
-    # Watermarks need an instant; the cast of the wall-clock arrival time is
-    # monotone in it, so it orders arrivals the same way.
-    slim = trips.select(fingerprint.alias("_row"), "starttime", "start_station_id", "ingested_at",
-                        F.col("ingested_at").cast("timestamp").alias("_arrival"))
-    distinct_rows = slim.withWatermark("_arrival", dedup_delay).dropDuplicates(["_row", "_arrival"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        hourly_counts(batch, lateness_hours).write.mode("overwrite").parquet(batch_folder(sink, batch_id))
+        batch.distinct().write.mode("overwrite").parquet(batch_folder(sink, batch_id))
 
-    drain(distinct_rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-          .queryName("trip_hourly_station"))
-    spark = trips.sparkSession
-    partial = read_batches(spark, sink, HOURLY_SCHEMA)
-    return (partial.groupBy("window_start", "start_station_id")
-            .agg(F.sum("num_trips").cast("bigint").alias("num_trips"),
-                 F.sum("late_trips").cast("bigint").alias("late_trips")))
+    drain(counted_rows(trips, lateness_hours).writeStream.foreachBatch(write_batch)
+          .option("checkpointLocation", checkpoint).queryName("trip_hourly_station"))
+    return hourly_counts(read_batches(trips.sparkSession, sink, SEEN_SCHEMA))
 
 
 def trip_hourly_station_stream(spark: SparkSession, source: str, lateness_hours: int = 48,
-                               dedup_delay: str = "1 hour", max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the trip feed in ``source`` into hourly station counts; restarts resume from the checkpoint."""
     stream = stream_table(spark, source, "trips", max_files_per_trigger)
-    base = table_location(spark, "trips_hourly_station_stream", scope=source)
-    return hourly_station_stream(stream, base + "/sink", base + "/checkpoint", lateness_hours, dedup_delay)
+    base = table_location(spark, "trips_hourly_rows", scope=source)
+    return hourly_station_stream(stream, base + "/sink", base + "/checkpoint", lateness_hours)
 
 
 TRIP_HOURLY_STATION_STREAM_SQL = """

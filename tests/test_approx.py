@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from promptframe.plans import trips as T
 from tests.oracle import duckdb_result
@@ -23,9 +24,13 @@ def test_approx_top_stations_within_bounds(spark, request, folder):
     assert [r.rank for r in sorted(got, key=lambda r: r.rank)] == list(range(1, len(got) + 1))
 
 
-def test_frequent_items_with_skewed_keys(spark):
-    from pyspark.sql import functions as F
+def test_top_stations_among_very_many_alike(spark):
+    trips = spark.range(300_000).select((F.col("id") % 100_000).alias("start_station_id"))
+    assert [(r.start_station_id, r.approx_trips) for r in T.approx_top_stations_from(trips).orderBy("rank").collect()] == [
+        (i, 3) for i in range(10)]
+
 
+def test_frequent_items_with_skewed_keys(spark):
     from promptframe.operators.sketches import frequent_items
 
     # Made-up keys: one key holds a third of the rows, 5,000 others share the rest.

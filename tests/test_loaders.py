@@ -5,9 +5,11 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
+from promptframe.sources.csv import export_csv
 from promptframe.sources.records import (
     PASSENGER_FIELDS, load_passenger_records, load_review_records,
 )
+from promptframe.sources.staging import split_fields
 from promptframe.sources.tables import read_table
 
 
@@ -65,3 +67,17 @@ def test_review_dataset_load_matches_sql(spark, request, folder):
 def test_float_text_is_shortest(spark):
     df = spark.createDataFrame([(1, 70.4)], "id long, x float")
     assert df.select(F.col("x").cast("string").cast("double")).first()[0] == 70.4
+
+
+def test_csv_keeps_carriage_returns_in_any_row(spark, scratch):
+    texts = ["bare\rreturn", "both\r\nends", "line\nfeed", "plain", "\r"]
+    for first in range(len(texts)):
+        rows = [(i, t) for i, t in enumerate(texts[first:] + texts[:first])]
+        df = spark.createDataFrame(rows, "id long, text string").coalesce(1)
+        assert sorted(tuple(r) for r in export_csv(df, f"{scratch}/{first}").collect()) == rows
+
+
+def test_long_quoted_field_is_split(spark):
+    value = "a,b" * 300_000
+    row = spark.createDataFrame([(f'1,"{value}",2',)], "line string").select(split_fields(F.col("line")).alias("f")).first()
+    assert row.f == ["1", f'"{value}"', "2"]

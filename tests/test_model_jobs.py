@@ -67,7 +67,7 @@ def test_quality_prompts_equal_for_equal_rows(spark, sf001):
     dup = df.limit(5).unionByName(df.limit(5))
     prompts = [r[0] for r in dup.select(J.quality_prompt()).collect()]
     assert len(set(prompts)) <= 5
-    assert '"age": NULL' in prompts[0] or '"age": "' in prompts[0]
+    assert all(p.count("\nage: ") == len(J.QUALITY_EXAMPLES) + 1 for p in prompts)
 
 
 def test_sentiment_normalisation(spark):

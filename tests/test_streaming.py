@@ -34,6 +34,7 @@ def test_hourly_stream_restart(spark, sf001, scratch):
     batches = _arrive(spark, sf001, "trips", landing, 4, "ingested_at")
     # A repeated delivery inside the feed.
     batches[1] = batches[1].unionByName(batches[1].limit(5))
+    batches.reverse()  # the newest rows are delivered first
     sink, ck = scratch + "/sink", scratch + "/ck"
     for i in range(2):
         _land(batches[i], landing, i)

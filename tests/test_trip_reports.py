@@ -10,6 +10,7 @@ CASES = [
     (T.top_stations_by_year, T.TOP_STATIONS_BY_YEAR_SQL),
     (T.top_routes_per_usertype, T.TOP_ROUTES_PER_USERTYPE_SQL),
     (T.top_routes_per_gender, T.TOP_ROUTES_PER_GENDER_SQL),
+    (T.top_routes_by_month, T.TOP_ROUTES_BY_MONTH_SQL),
     (T.trip_monthly_summary, T.TRIP_MONTHLY_SUMMARY_SQL),
     (T.trip_data_quality, T.TRIP_DATA_QUALITY_SQL),
     (T.station_name_conflicts, T.STATION_NAME_CONFLICTS_SQL),
