@@ -93,8 +93,10 @@ def train_on_layouts(pages: DataFrame, sampled: int = 200, layouts: int = 600, s
 
     ``sampled`` pages, picked by a hash of their id, lend their text; ``layouts`` pages are made of it.
     """
-    rows = pages.select("page_id", text_of("html").alias("html")).orderBy(
+    # Ids are picked first, so that only the html of picked pages is handed over.
+    picked = pages.select("page_id").where("page_id is not null").distinct().orderBy(
         F.xxhash64("page_id"), "page_id").limit(sampled).collect()
+    rows = pages.where(F.col("page_id").isin([row["page_id"] for row in picked])).select(text_of("html").alias("html")).collect()
     texts = sorted({block.text[:600] for row in rows for block in read_blocks(row["html"])})
     return fit([read_blocks(page) for page in labelled_pages(texts, layouts, seed)])
 
