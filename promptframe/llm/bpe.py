@@ -111,9 +111,10 @@ class Encoder:
 
     def count(self, word: str) -> int:
         """The number of tokens of one piece."""
-        if word in self.vocabulary.special:
-            return 1
-        return len(self.known.get(word) or self._learn(word))
+        found = self.known.get(word)
+        if found is None:
+            found = (self.vocabulary.special[word],) if word in self.vocabulary.special else self._learn(word)
+        return len(found)
 
     def _learn(self, word: str) -> tuple[int, ...]:
         data = word.encode("utf-8")
