@@ -6,10 +6,11 @@
     spark-submit --py-files promptframe.zip promptframe/jobs.py quality-check --source /data [--model]
     spark-submit --py-files promptframe.zip promptframe/jobs.py ask --source /data --table trips --question "Busiest stations?"
 
-``--source`` is the folder holding the tables (``<name>.parquet``).  The model
+``--source`` is the folder holding the tables (``<name>.parquet``); ``review-replies`` and
+``quality-check`` use the session catalog without it, and write to ``--output`` if given.  The model
 backend comes from ``--backend`` (``digest`` for an offline dry run, or an
 ``http://host:port`` text-generation endpoint) or from the session setting
-``spark.promptframe.backend``.  For the self-hosted endpoint, submit with
+``spark.promptframe.backend``; a job that needs a model stops without either.  For the self-hosted endpoint, submit with
 ``--conf spark.task.maxFailures=10`` to keep a task-level retry budget on top
 of the per-request retries.
 """
@@ -47,7 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--explain", action="store_true", help="have the model explain the table")
 
     p = sub.add_parser("review-replies", help="names into t_completed, replies into t_processed")
-    p.add_argument("--source", required=True)
+    p.add_argument("--source", help="folder of the table; the session catalog if left out")
+    p.add_argument("--output", help="folder for the stage tables")
     p.add_argument("--table", default="reviews")
     p.add_argument("--seed", type=int, default=0)
     p.add_argument("--host")
@@ -55,7 +57,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--on-error", choices=["raise", "record"], default="record")
 
     p = sub.add_parser("quality-check", help="passenger verdicts into t_processed")
-    p.add_argument("--source", required=True)
+    p.add_argument("--source", help="folder of the table; the session catalog if left out")
+    p.add_argument("--output", help="folder for the stage tables")
     p.add_argument("--table", default="passengers")
     p.add_argument("--model", action="store_true", help="ask a model instead of applying the rules")
 
@@ -80,16 +83,16 @@ def main(argv: list[str] | None = None) -> int:
 
         if args.host:
             out = reviews.review_reply_selfhosted_job(spark, args.source, args.table, args.host, args.port,
-                                                      args.seed, args.on_error)
+                                                      args.seed, args.on_error, output=args.output)
         else:
-            out = reviews.review_reply_job(spark, args.source, args.table, args.seed, args.on_error)
+            out = reviews.review_reply_job(spark, args.source, args.table, args.seed, args.on_error, output=args.output)
         print(f"wrote {out.count()} rows to {args.table}_processed")
     elif args.command == "quality-check":
         from promptframe.plans import judgements, passengers
 
         job = judgements.quality_check_model_job if args.model else passengers.quality_check_rules_job
-        out = job(spark, args.source, args.table)
-        print(f"wrote {out.count()} rows")
+        out = job(spark, args.source, args.table, output=args.output)
+        print(f"wrote {out.count()} rows to {args.table}_processed")
     elif args.command == "ask":
         from promptframe.operators.backends import backend_from_conf
         from promptframe.plans.questions import ask_table

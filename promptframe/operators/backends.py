@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import socket
 import urllib.error
 import urllib.request
@@ -94,8 +95,8 @@ def tgi_reply(body: object) -> str:
     return str(body["generated_text"])
 
 
-def urllib_transport(url: str, payload: bytes, timeout: float) -> tuple[int, bytes]:
-    req = urllib.request.Request(url, data=payload, headers={"Content-Type": "application/json"}, method="POST")
+def urllib_transport(url: str, payload: bytes, timeout: float, headers: Mapping[str, str]) -> tuple[int, bytes]:
+    req = urllib.request.Request(url, data=payload, headers=dict(headers), method="POST")
     try:
         with urllib.request.urlopen(req, timeout=timeout) as resp:
             return resp.status, resp.read()
@@ -116,7 +117,8 @@ class _HttpClient:
 
     def complete(self, prompt: str, config: GenerationConfig) -> str:
         payload = json.dumps(self.spec.build_request(prompt, config)).encode("utf-8")
-        status, body = self.spec.transport(self.url, payload, self.spec.timeout)
+        status, body = self.spec.transport(self.url, payload, self.spec.timeout,
+                                            {"Content-Type": "application/json", **self.spec.headers})
         if status >= 500 or status == 429:
             raise ModelError(f"HTTP {status}", retryable=True)
         if status >= 400:
@@ -130,14 +132,19 @@ class _HttpClient:
 
 @dataclass(frozen=True)
 class HttpBackend:
-    """A text-generation HTTP endpoint, e.g. ``HttpBackend.at('10.0.0.5', 8080)``."""
+    """A text-generation HTTP endpoint, e.g. ``HttpBackend.at('10.0.0.5', 8080)``.
+
+    ``headers`` go with every request; a hosted model's authorization belongs there.
+    They stay out of the backend's printed form.
+    """
 
     base_url: str
     route: str = "/generate"
     timeout: float = 30.0
     build_request: Callable[[str, GenerationConfig], dict] = tgi_request
     parse_reply: Callable[[object], str] = tgi_reply
-    transport: Callable[[str, bytes, float], tuple[int, bytes]] = urllib_transport
+    transport: Callable[[str, bytes, float, Mapping[str, str]], tuple[int, bytes]] = urllib_transport
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
     def at(cls, host: str, port: int | str, **kwargs) -> "HttpBackend":
@@ -172,15 +179,19 @@ class RecordedBackend:
 
 
 BACKEND_CONF = "spark.promptframe.backend"
+BACKEND_VARIABLE = "PROMPTFRAME_BACKEND"
 
 
-def backend_from_conf(spark, default: str = "digest"):
-    """Backend named by the session setting ``spark.promptframe.backend``.
+def backend_from_conf(spark):
+    """Backend named by the session setting ``spark.promptframe.backend`` or else by ``PROMPTFRAME_BACKEND``.
 
     ``digest`` gives the offline ``DigestBackend``; ``http://host:port`` gives an
-    ``HttpBackend`` for that endpoint.
+    ``HttpBackend`` for that endpoint.  Without a setting there is no backend to
+    fall back on: digests must never reach customers as replies by mistake.
     """
-    spec = spark.conf.get(BACKEND_CONF, None) or default
+    spec = spark.conf.get(BACKEND_CONF, None) or os.environ.get(BACKEND_VARIABLE)
+    if not spec:
+        raise ValueError(f"no model backend: pass one, or set {BACKEND_CONF} or {BACKEND_VARIABLE}")
     if spec == "digest":
         return DigestBackend()
     if spec.startswith("http://") or spec.startswith("https://"):

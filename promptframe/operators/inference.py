@@ -31,7 +31,7 @@ import time
 from collections import OrderedDict
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -59,18 +59,20 @@ class Outcome:
     reply: str | None
     error: str | None
     attempts: int
+    failures: list[str] = field(default_factory=list)
 
 
 def call_with_retry(client, prompt: str, config: GenerationConfig, policy: CallPolicy) -> Outcome:
     """One prompt, retried on retryable failures; returns reply or error kind."""
     attempt = 0
+    failures: list[str] = []
     while True:
         attempt += 1
         try:
             reply = client.complete(prompt, config)
             if reply is None or (policy.require_text and not str(reply).strip()):
                 raise ModelError("empty reply", retryable=True)
-            return Outcome(str(reply), None, attempt)
+            return Outcome(str(reply), None, attempt, failures)
         except Exception as exc:
             # Read the outcome from the exception's attributes rather than its
             # class: backends may raise ModelError from another copy of this
@@ -78,10 +80,11 @@ def call_with_retry(client, prompt: str, config: GenerationConfig, policy: CallP
             last_kind = str(getattr(exc, "kind", "error"))
             retryable = bool(getattr(exc, "retryable", True))
             message = f"{type(exc).__name__}: {exc}"
+            failures.append(last_kind)
         if not retryable or attempt > policy.retries:
             if policy.on_error == "raise":
                 raise RuntimeError(f"model call failed after {attempt} attempt(s): {message}")
-            return Outcome(None, last_kind, attempt)
+            return Outcome(None, last_kind, attempt, failures)
         if policy.backoff_seconds > 0:
             time.sleep(policy.backoff_seconds * (2 ** (attempt - 1)) * (0.5 + random.random()))
 
@@ -154,12 +157,13 @@ def generate(
     output: str = "response",
     error: str | None = "error",
     attempts: str | None = None,
+    failures: str | None = None,
     batch_size: int = 32,
     concurrency: int = 8,
     retries: int = 2,
     backoff_seconds: float = 0.5,
     on_error: str = "raise",
-    num_partitions: int | str | None = "auto",
+    num_partitions: int | None = None,
     require_text: bool = False,
     cache_size: int = 4096,
 ) -> DataFrame:
@@ -167,13 +171,12 @@ def generate(
 
     Returns all input columns, then ``output`` (string), then ``error``
     (string, NULL on success or when no call was made) and optionally
-    ``attempts`` (int, requests made for the row).  ``require_text`` treats a
+    ``attempts`` (int, requests made for the row) and ``failures`` (array of
+    strings, the error kind of each failed request in order).  ``require_text`` treats a
     blank reply as a failed request.  ``num_partitions`` spreads the rows over
     that many tasks, which bounds the load on the endpoint at running tasks
-    times ``concurrency``; ``"auto"`` (the default) spreads an input with
-    fewer partitions than the cluster's default parallelism over that many
-    tasks, since model calls are bound by latency rather than by data size;
-    ``None`` keeps the input's partitioning.  The last ``cache_size``
+    times ``concurrency``; ``None`` keeps the input's partitioning.  Calls are
+    bound by latency, so a small table in one file needs a number here.  The last ``cache_size``
     successful replies of a task are reused for identical prompts; a reused
     reply reports 0 attempts.
     """
@@ -183,17 +186,16 @@ def generate(
         raise ValueError("batch_size and concurrency must be positive, retries non-negative")
     prompt_col = F.col(prompt) if isinstance(prompt, str) else prompt
     staged = df.withColumn(PROMPT_COL, prompt_col.cast("string"))
-    if num_partitions == "auto":
-        target = df.sparkSession.sparkContext.defaultParallelism
-        num_partitions = target if df.rdd.getNumPartitions() < target else None
     if num_partitions:
-        staged = staged.repartition(int(num_partitions))
+        staged = staged.repartition(num_partitions)
     fields = [f for f in df.schema.fields]
     out_fields = fields + [T.StructField(output, T.StringType(), True)]
     if error:
         out_fields.append(T.StructField(error, T.StringType(), True))
     if attempts:
         out_fields.append(T.StructField(attempts, T.IntegerType(), True))
+    if failures:
+        out_fields.append(T.StructField(failures, T.ArrayType(T.StringType()), True))
     out_schema = T.StructType(out_fields)
     policy = CallPolicy(batch_size, concurrency, retries, backoff_seconds, on_error, require_text)
     keep = [f.name for f in fields]
@@ -216,6 +218,9 @@ def generate(
                 if attempts:
                     arrays.append(pa.array([o.attempts for o in outcomes], type=pa.int32()))
                     names.append(attempts)
+                if failures:
+                    arrays.append(pa.array([o.failures for o in outcomes], type=pa.list_(pa.string())))
+                    names.append(failures)
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
         finally:
             if pool is not None:

@@ -15,8 +15,8 @@ from promptframe.functions.text import strip
 from promptframe.operators.backends import REPLY_SETTINGS, backend_from_conf
 from promptframe.operators.inference import generate
 from promptframe.operators.quality import MISSING_WORDS, PASSENGER_RULES, check_rules, value_text
-from promptframe.session import table_location
-from promptframe.sources.tables import stage_name, write_table
+from promptframe.session import stage_folder, table_location
+from promptframe.sources.tables import write_stage, write_table
 
 # --- sentiment --------------------------------------------------------------
 
@@ -74,8 +74,9 @@ QUALITY_EXAMPLES = [
 
 
 def _row_lines(values: dict[str, str | None]) -> str:
-    """One line for each field: its name, a colon and its value."""
-    return "\n".join(f"{r.field}: {'NULL' if values[r.field] is None else values[r.field]}" for r in PASSENGER_RULES)
+    """One line for each field: its name, a colon and its quoted value, or NULL without quotes."""
+    return "\n".join(f"{r.field}: " + ("NULL" if values[r.field] is None else f"'{values[r.field]}'")
+                     for r in PASSENGER_RULES)
 
 
 def quality_prompt_head() -> str:
@@ -93,10 +94,12 @@ def quality_prompt_head() -> str:
 
 
 def record_lines(columns: dict[str, Column] | None = None) -> Column:
-    """The row as one 'field: value' line per field, with trimmed values."""
+    """The row as one line per field, with trimmed and quoted values; a missing one is NULL without quotes."""
     cols = columns or {}
-    lines = [F.concat(F.lit(f"{r.field}: "), F.coalesce(value_text(r, cols.get(r.field, F.col(r.field))), F.lit("NULL")))
-             for r in PASSENGER_RULES]
+    values = [F.when(cols.get(r.field, F.col(r.field)).isNotNull(),
+                     F.concat(F.lit("'"), value_text(r, cols.get(r.field, F.col(r.field))), F.lit("'")))
+              for r in PASSENGER_RULES]
+    lines = [F.concat(F.lit(f"{r.field}: "), F.coalesce(v, F.lit("NULL"))) for r, v in zip(PASSENGER_RULES, values)]
     return F.concat(F.concat_ws("\n", *lines), F.lit("\nAnswer:"))
 
 
@@ -111,13 +114,14 @@ def model_verdicts(passengers: DataFrame, backend) -> DataFrame:
     return out.drop("_err")
 
 
-def quality_check_model_job(spark: SparkSession, source: str, table: str = "passengers", backend=None) -> DataFrame:
-    """Every passenger row with the model's raw verdict, written to ``t_processed`` (overwrite)."""
+def quality_check_model_job(spark: SparkSession, source: str | None, table: str = "passengers", backend=None,
+                            output: str | None = None) -> DataFrame:
+    """Every row of table ``t`` with the model's raw verdict, written to ``t_processed`` (overwrite)."""
     from promptframe.plans.passengers import passengers_table
 
     backend = backend or backend_from_conf(spark)
-    return write_table(model_verdicts(passengers_table(spark, source), backend),
-                       table_location(spark, stage_name(table, "processed"), scope=f"quality_check_model_job|{source}"))
+    judged = model_verdicts(passengers_table(spark, source, table=table), backend)
+    return write_stage(judged, stage_folder(spark, "quality_check_model_job", source, output), table, "processed")
 
 
 def verdict_kind(reply: Column) -> Column:

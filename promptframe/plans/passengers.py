@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from promptframe.functions.text import utc_day
 from promptframe.operators.quality import PASSENGER_RULES, check_rules
-from promptframe.session import table_location
+from promptframe.session import stage_folder, table_location
 from promptframe.sources.records import PASSENGER_FIELDS
-from promptframe.sources.tables import read_table, stage_name, write_table
+from promptframe.sources.tables import read_table, write_stage, write_table
 
 PASSENGER_COLUMNS = ["passenger_id"] + PASSENGER_FIELDS + ["loaded_at"]
 
 
-def passengers_table(spark: SparkSession, source: str, columns=None) -> DataFrame:
-    return read_table(spark, source, "passengers", columns or PASSENGER_COLUMNS)
+def passengers_table(spark: SparkSession, source: str | None, columns=None, table: str = "passengers") -> DataFrame:
+    return read_table(spark, source, table, columns or PASSENGER_COLUMNS)
 
 
 # --- passenger_quality_rules ------------------------------------------------
@@ -90,11 +90,11 @@ FROM v
 
 # --- quality_check_rules_job ------------------------------------------------
 
-def quality_check_rules_job(spark: SparkSession, source: str, table: str = "passengers") -> DataFrame:
-    """Every row with its violations and verdict, written to ``t_processed`` (overwrite)."""
-    checked = check_rules(passengers_table(spark, source))
-    return write_table(checked, table_location(spark, stage_name(table, "processed"),
-                                               scope=f"quality_check_rules_job|{source}"))
+def quality_check_rules_job(spark: SparkSession, source: str | None, table: str = "passengers",
+                            output: str | None = None) -> DataFrame:
+    """Every row of table ``t`` with its violations and verdict, written to ``t_processed`` (overwrite)."""
+    checked = check_rules(passengers_table(spark, source, table=table))
+    return write_stage(checked, stage_folder(spark, "quality_check_rules_job", source, output), table, "processed")
 
 
 QUALITY_CHECK_RULES_JOB_SQL = f"""

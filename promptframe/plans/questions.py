@@ -341,16 +341,35 @@ def recorded_draft(drafts: DataFrame, round_no: int) -> DataFrame:
     return first_recorded_draft(remaining)
 
 
-def ask_table_job(spark: SparkSession, source: str) -> DataFrame:
-    """Each question's first recorded draft, checked and, when accepted, run on its table."""
-    drafts = recorded_draft(drafts_table(spark, source), 1)
-    checked = check_drafts(drafts, questions_table(spark, source))
+def ask_table_job(spark: SparkSession, source: str, backend=None) -> DataFrame:
+    """Each question's draft, checked and, when accepted, run on its table.
+
+    The model behind ``backend`` writes the drafts; without one, each question's first
+    recorded draft is used.  A question that has no draft gets a row with status 'no_draft'.
+    """
+    questions = questions_table(spark, source)
+    if backend is None:
+        drafts = recorded_draft(drafts_table(spark, source), 1)
+    else:
+        asked = questions.select("question_id", F.lit(None).cast("string").alias("last_reason"))
+        drafts = model_drafter(spark, source, questions, backend)(1, asked)
+    checked = check_drafts(drafts, questions)
     folder = run_folder(spark, "ask_table")
     answered = answer_drafts(spark, source, checked, folder)
     rejected = checked.where(~F.col("accepted")).select(
         "draft_id", "question_id", "table", "query", F.lit("rejected").alias("status"),
         F.lit(None).cast("string").alias("answer"), F.col("reason").alias("error"))
-    return write_table(answered.unionByName(rejected), posixpath.join(folder, "result"))
+    undrafted = undrafted_questions(questions, checked).select(
+        F.lit(None).cast("bigint").alias("draft_id"), "question_id", "table", F.lit(None).cast("string").alias("query"),
+        F.lit("no_draft").alias("status"), F.lit(None).cast("string").alias("answer"),
+        F.lit(None).cast("string").alias("error"))
+    return write_table(answered.unionByName(rejected).unionByName(undrafted), posixpath.join(folder, "result"))
+
+
+def undrafted_questions(questions: DataFrame, checked: DataFrame) -> DataFrame:
+    """``question_id`` and ``table`` of the questions without any checked draft."""
+    return (questions.select("question_id", table_key(F.col("table_name")).alias("table")).distinct()
+            .join(checked.select("question_id"), "question_id", "left_anti"))
 
 
 def repair_rounds(questions: DataFrame, next_draft: Callable[[int, DataFrame], DataFrame],
@@ -407,7 +426,8 @@ def ask_table_repair(spark: SparkSession, source: str, rounds: int = 3, backend=
 
     With a ``backend`` the model is asked again with the rejection reason in
     the prompt; without one, the recorded replies stand in for the model's
-    later answers (the r-th recorded draft answers the r-th ask).
+    later answers (the r-th recorded draft answers the r-th ask).  A question
+    that never gets a draft has 0 rounds and the reason 'no_draft'.
     """
     questions = questions_table(spark, source)
     if backend is not None:
@@ -424,8 +444,11 @@ def ask_table_repair(spark: SparkSession, source: str, rounds: int = 3, backend=
     history = repair_rounds(questions, next_draft, rounds)
     w = Window.partitionBy("question_id").orderBy(F.col("round").desc())
     last = history.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
+    undrafted = undrafted_questions(questions, history).select(
+        "question_id", "table", F.lit(0).alias("rounds"), F.lit(None).cast("bigint").alias("draft_id"),
+        F.lit(None).cast("string").alias("query"), F.lit(False).alias("accepted"), F.lit("no_draft").alias("reason"))
     return last.select("question_id", "table", F.col("round").alias("rounds"), "draft_id", "query",
-                       "accepted", "reason")
+                       "accepted", "reason").unionByName(undrafted)
 
 
 def ask_table(spark: SparkSession, source: str, table: str, question: str, backend) -> tuple[str | None, str | None, DataFrame | None]:

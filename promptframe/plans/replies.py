@@ -150,7 +150,7 @@ def resume_replies(reviews: DataFrame, log: DataFrame, backend, new_log_location
     """Reply only to reviews not yet answered in the log, then write the full table.
 
     ``log`` is every request logged so far (the stopped run's log plus earlier
-    resumptions).  New requests are appended to ``new_log_location``; the
+    resumptions).  Every new request, retries included, is appended to ``new_log_location``; the
     processed table (review_id, name, response, source) is overwritten.
     """
     named = add_names(reviews.select(*REVIEW_COLUMNS), seed)
@@ -160,15 +160,19 @@ def resume_replies(reviews: DataFrame, log: DataFrame, backend, new_log_location
             .join(last_attempt, "review_id", "left"))
     prompted = with_prompt(todo)
     replied = generate(prompted, "prompt", backend, REPLY_SETTINGS, output="_reply", error="_err",
-                       on_error=on_error)
-    replied = write_table(replied.select("review_id", "name", "prompt", "_reply", "_err", "_last_attempt"),
+                       failures="_failures", on_error=on_error, require_text=True)
+    replied = write_table(replied.select("review_id", "name", "prompt", "_reply", "_failures", "_last_attempt"),
                           processed_location + "_pending")
-    attempts = (replied.where(F.col("prompt").isNotNull())
-                .select("review_id", (F.coalesce(F.col("_last_attempt"), F.lit(0)) + F.lit(1)).cast("int").alias("attempt"),
-                        F.when(F.col("_err").isNull(), F.lit("ok")).otherwise(F.col("_err")).alias("status"),
-                        F.col("_reply").alias("response"),
-                        F.when(F.col("_err").isNotNull(), F.lit("model_error")).alias("error"),
-                        F.current_timestamp().alias("finished_at")))
+    # One log row for each request: the failed ones, then the one that brought the reply.
+    answered = F.when(F.col("_reply").isNotNull(), F.array(F.lit("ok"))).otherwise(F.array().cast("array<string>"))
+    requests = (replied.where(F.col("prompt").isNotNull())
+                .select("review_id", "_reply", F.coalesce(F.col("_last_attempt"), F.lit(0)).alias("_before"),
+                        F.posexplode(F.concat("_failures", answered)).alias("_at", "status")))
+    ok = F.col("status") == F.lit("ok")
+    attempts = requests.select(
+        "review_id", (F.col("_before") + F.col("_at") + F.lit(1)).cast("int").alias("attempt"), "status",
+        F.when(ok, F.col("_reply")).alias("response"), F.when(~ok, F.lit("model_error")).alias("error"),
+        F.current_timestamp().alias("finished_at"))
     attempts.write.mode("append").parquet(new_log_location)
     from_log = (named.select("review_id", "name").join(done, "review_id", "inner")
                 .select("review_id", "name", "response", F.lit("log").alias("source")))
@@ -189,7 +193,7 @@ def review_reply_resume(spark: SparkSession, source: str, seed: int = 0, backend
     log = reply_log_table(spark, source)
     if path_exists(spark, new_log):
         log = log.unionByName(spark.read.parquet(new_log).select(*LOG_COLUMNS))
-    return resume_replies(reviews_table(spark, source, REVIEW_COLUMNS), log, backend, new_log,
+    return resume_replies(reviews_table(spark, source, REVIEW_COLUMNS, table), log, backend, new_log,
                           table_location(spark, f"{table}_processed_resumed", scope=source), seed)
 
 
@@ -242,6 +246,6 @@ def review_reply_retry(spark: SparkSession, source: str, max_attempts: int = 3,
 
     backend = backend or backend_from_conf(spark)
     run = run_folder(spark, f"{table}_reply_retry")
-    named = add_names(reviews_table(spark, source, REVIEW_COLUMNS), seed)
+    named = add_names(reviews_table(spark, source, REVIEW_COLUMNS, table), seed)
     return retry_replies(named, backend, run + "/attempts", table_location(spark, f"{table}_processed_retry", scope=source),
                          max_attempts)

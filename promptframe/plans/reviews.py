@@ -3,7 +3,8 @@
 The job chain follows the warehouse stage-table convention: the input table
 ``t`` gains a made-up customer name in ``t_completed``, and a generated reply
 per review in ``t_processed``.  Both writes overwrite, so a rerun replaces
-rather than appends.
+rather than appends.  ``t`` is read from a folder, or from the session catalog
+when the job gets no folder; ``session.stage_folder`` tells where the results are.
 
 Every prompt is a column expression (``functions.prompts``); only the model
 call runs in Python (``operators.inference.generate``).  Rows without a valid
@@ -26,9 +27,9 @@ from promptframe.operators.backends import (
     REPLY_SETTINGS, SELFHOSTED_SETTINGS, GenerationConfig, HttpBackend, backend_from_conf,
 )
 from promptframe.operators.inference import generate
-from promptframe.session import table_location
+from promptframe.session import stage_folder, table_location
 from promptframe.sources.csv import export_csv
-from promptframe.sources.tables import read_table, stage_name, write_table
+from promptframe.sources.tables import read_table, write_stage, write_table
 
 REVIEW_SCHEMA = T.StructType([
     T.StructField("review_id", T.LongType()),
@@ -39,8 +40,8 @@ REVIEW_COLUMNS = ["review_id", "label", "text"]
 REPLY_COLUMNS = REVIEW_COLUMNS + ["name", "response", "error"]
 
 
-def reviews_table(spark: SparkSession, source: str, columns=None) -> DataFrame:
-    return read_table(spark, source, "reviews", columns)
+def reviews_table(spark: SparkSession, source: str | None, columns=None, table: str = "reviews") -> DataFrame:
+    return read_table(spark, source, table, columns)
 
 
 # --- names ------------------------------------------------------------------
@@ -50,14 +51,15 @@ def add_names(df: DataFrame, seed: int = 0, key: str = "review_id", output: str
     return df.withColumn(output, made_up_name(seed, F.col(key)))
 
 
-def name_stage(reviews: DataFrame, location: str, seed: int = 0) -> DataFrame:
-    """Write ``t_completed`` (input plus name) to ``location``, overwriting; return it."""
-    return write_table(add_names(reviews, seed), location, mode="overwrite")
+def name_stage(spark: SparkSession, source: str | None, table: str, folder: str | None, seed: int = 0) -> DataFrame:
+    """Write ``t_completed`` (the reviews in table ``t`` plus a name), overwriting; return it."""
+    named = add_names(reviews_table(spark, source, REVIEW_COLUMNS, table), seed)
+    return write_stage(named, folder, table, "completed")
 
 
-def review_names(spark: SparkSession, source: str, seed: int = 0, table: str = "reviews") -> DataFrame:
-    location = table_location(spark, stage_name(table, "completed"), scope=f"review_names|{source}")
-    return name_stage(reviews_table(spark, source, REVIEW_COLUMNS), location, seed)
+def review_names(spark: SparkSession, source: str | None, seed: int = 0, table: str = "reviews",
+                 output: str | None = None) -> DataFrame:
+    return name_stage(spark, source, table, stage_folder(spark, "review_names", source, output), seed)
 
 
 REVIEW_NAMES_SQL = f"SELECT review_id, label, text, {made_up_name_sql(0, 'review_id')} AS name FROM reviews"
@@ -184,7 +186,7 @@ def row_error(rating_col: Column, text: Column, model_error: Column) -> Column:
 
 def reply_to_named(named: DataFrame, backend, config: GenerationConfig = REPLY_SETTINGS,
                    capped: bool = False, on_error: str = "record", batch_size: int = 32,
-                   concurrency: int = 8, retries: int = 2, num_partitions: int | str | None = "auto",
+                   concurrency: int = 8, retries: int = 2, num_partitions: int | None = None,
                    keep_name: bool = False) -> DataFrame:
     """Replies for reviews that carry a name: input columns, ``response`` and ``error``.
 
@@ -217,37 +219,29 @@ def _backend(spark: SparkSession, backend, host: str | None = None, port: int |
     return backend_from_conf(spark)
 
 
-def review_reply_job(spark: SparkSession, source: str, table: str = "reviews", seed: int = 0,
-                     on_error: str = "record", backend=None) -> DataFrame:
+def review_reply_job(spark: SparkSession, source: str | None, table: str = "reviews", seed: int = 0,
+                     on_error: str = "record", backend=None, output: str | None = None) -> DataFrame:
     """Names into ``t_completed``, then replies into ``t_processed``; both overwritten."""
     backend = _backend(spark, backend)
-    scope = f"review_reply_job|{source}"
-    completed = name_stage(reviews_table(spark, source, REVIEW_COLUMNS).select(*REVIEW_COLUMNS),
-                           table_location(spark, stage_name(table, "completed"), scope=scope), seed)
+    folder = stage_folder(spark, "review_reply_job", source, output)
+    completed = name_stage(spark, source, table, folder, seed)
     replied = reply_to_named(completed, backend, REPLY_SETTINGS, capped=False, on_error=on_error)
-    return write_table(replied.select(*REPLY_COLUMNS),
-                       table_location(spark, stage_name(table, "processed"), scope=scope))
+    return write_stage(replied.select(*REPLY_COLUMNS), folder, table, "processed")
 
 
-def selfhosted_reply(completed: DataFrame, backend, location: str, on_error: str = "record",
-                     batch_size: int = 32, concurrency: int = 8, retries: int = 2,
-                     num_partitions: int | str | None = "auto", keep_name: bool = False) -> DataFrame:
-    """Self-hosted replies over a ``t_completed`` table, written to ``location``."""
-    replied = reply_to_named(completed, backend, SELFHOSTED_SETTINGS, capped=True, on_error=on_error,
-                             batch_size=batch_size, concurrency=concurrency, retries=retries,
-                             num_partitions=num_partitions, keep_name=keep_name)
-    return write_table(replied, location)
+def selfhosted_replies(completed: DataFrame, backend, on_error: str = "record", batch_size: int = 32,
+                       concurrency: int = 8, retries: int = 2, num_partitions: int | None = None,
+                       keep_name: bool = False) -> DataFrame:
+    """Self-hosted replies over a ``t_completed`` table."""
+    return reply_to_named(completed, backend, SELFHOSTED_SETTINGS, capped=True, on_error=on_error,
+                          batch_size=batch_size, concurrency=concurrency, retries=retries,
+                          num_partitions=num_partitions, keep_name=keep_name)
 
 
-def _completed_stage(spark: SparkSession, source: str, table: str, seed: int, scope: str) -> DataFrame:
-    """The ``t_completed`` stage table, written from ``t`` by the naming step."""
-    return name_stage(reviews_table(spark, source, REVIEW_COLUMNS),
-                      table_location(spark, stage_name(table, "completed"), scope=scope), seed)
-
-
-def review_reply_selfhosted_job(spark: SparkSession, source: str, table: str = "reviews",
+def review_reply_selfhosted_job(spark: SparkSession, source: str | None, table: str = "reviews",
                                 host: str | None = None, port: int | str | None = None, seed: int = 0,
-                                on_error: str = "record", backend=None, keep_name: bool = False) -> DataFrame:
+                                on_error: str = "record", backend=None, keep_name: bool = False,
+                                output: str | None = None) -> DataFrame:
     """Replies from a self-hosted endpoint: cleaned prompts capped at 1,000 code points.
 
     Requests time out after 30 seconds and are retried before the row counts
@@ -255,22 +249,20 @@ def review_reply_selfhosted_job(spark: SparkSession, source: str, table: str = "
     retry budget as well.
     """
     backend = _backend(spark, backend, host, port)
-    scope = f"review_reply_selfhosted_job|{source}"
-    completed = _completed_stage(spark, source, table, seed, scope)
-    return selfhosted_reply(completed.select(*REVIEW_COLUMNS, "name"), backend,
-                            table_location(spark, stage_name(table, "processed"), scope=scope), on_error,
-                            keep_name=keep_name)
+    folder = stage_folder(spark, "review_reply_selfhosted_job", source, output)
+    completed = name_stage(spark, source, table, folder, seed)
+    return write_stage(selfhosted_replies(completed, backend, on_error, keep_name=keep_name), folder, table, "processed")
 
 
-def review_reply_batched(spark: SparkSession, source: str, batch_size: int = 32, concurrency: int = 8,
+def review_reply_batched(spark: SparkSession, source: str | None, batch_size: int = 32, concurrency: int = 8,
                          host: str | None = None, port: int | str | None = None, seed: int = 0,
-                         on_error: str = "record", backend=None, table: str = "reviews") -> DataFrame:
+                         on_error: str = "record", backend=None, table: str = "reviews",
+                         output: str | None = None) -> DataFrame:
     """As the self-hosted job, sending batches with bounded concurrency per task."""
     backend = _backend(spark, backend, host, port)
-    named = add_names(reviews_table(spark, source, REVIEW_COLUMNS), seed)
-    return selfhosted_reply(named, backend,
-                            table_location(spark, stage_name(table, "processed"), scope=f"review_reply_batched|{source}"),
-                            on_error, batch_size=batch_size, concurrency=concurrency)
+    named = add_names(reviews_table(spark, source, REVIEW_COLUMNS, table), seed)
+    replied = selfhosted_replies(named, backend, on_error, batch_size=batch_size, concurrency=concurrency)
+    return write_stage(replied, stage_folder(spark, "review_reply_batched", source, output), table, "processed")
 
 
 def reply_from_csv(spark: SparkSession, location: str, backend, out_location: str,
@@ -290,7 +282,7 @@ def reply_from_csv(spark: SparkSession, location: str, backend, out_location: st
     named = raw.withColumn("label", label.cast("string"))
     if "review_id" in named.columns:
         named = named.withColumn("review_id", F.col("review_id").cast("bigint"))
-    return selfhosted_reply(named, backend, out_location, on_error)
+    return write_table(selfhosted_replies(named, backend, on_error), out_location)
 
 
 # --- export -----------------------------------------------------------------

@@ -50,6 +50,17 @@ def table_location(spark: SparkSession, name: str, scope: str | None = None) ->
     return posixpath.join(workspace(spark), name)
 
 
+def stage_folder(spark: SparkSession, job: str, source: str | None, output: str | None = None) -> str | None:
+    """Folder of the stage tables that ``job`` writes for the tables in ``source``.
+
+    That is ``output`` if given, else a workspace folder for this job and source.  A
+    job that reads the session catalog (no ``source``) writes there too: None.
+    """
+    if output is not None or source is None:
+        return output
+    return table_location(spark, job, scope=source)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, choosing one only if it has none."""
     sc = spark.sparkContext

@@ -1,8 +1,8 @@
 """Table reads and stage-table writes.
 
 A table is addressed either by a folder that holds ``<name>.parquet`` (how the
-examples and tests keep their tables), or by any format Spark has a connector
-for.  Reads select only the columns a job needs, so the scan prunes columns and
+examples and tests keep their tables), by its name in the session catalog when
+there is no folder, or by any format Spark has a connector for.  Reads select only the columns a job needs, so the scan prunes columns and
 a missing column fails before any data is read.
 """
 
@@ -21,7 +21,7 @@ def table_path(source: str, name: str) -> str:
 
 def read_table(
     spark: SparkSession,
-    source: str,
+    source: str | None,
     name: str,
     columns: Sequence[str] | None = None,
     fmt: str = "parquet",
@@ -29,10 +29,10 @@ def read_table(
 ) -> DataFrame:
     """Read table ``name`` from the folder ``source``; keep ``columns`` if given.
 
-    ``fmt`` and ``options`` select another connector; with ``fmt='table'`` the
-    name is looked up in the session catalog instead.
+    ``fmt`` and ``options`` select another connector; with ``fmt='table'`` or
+    without a ``source`` the name is looked up in the session catalog instead.
     """
-    if fmt == "table":
+    if fmt == "table" or source is None:
         df = spark.table(name)
     elif fmt == "parquet":
         df = spark.read.options(**(options or {})).parquet(table_path(source, name))
@@ -64,6 +64,16 @@ def stage_name(table: str, suffix: str) -> str:
     return f"{table}_{suffix}"
 
 
+def write_stage(df: DataFrame, folder: str | None, table: str, suffix: str) -> DataFrame:
+    """Write the stage table ``<table>_<suffix>``, overwriting, and return it as stored.
+
+    It goes to ``folder``, where ``read_table`` finds it by name, or without one to
+    the session catalog.
+    """
+    name = stage_name(table, suffix)
+    return save_table(df, name) if folder is None else write_table(df, table_path(folder, name))
+
+
 def loaded_row_count(df: DataFrame) -> int:
     """Rows in a freshly loaded destination table."""
     return df.count()

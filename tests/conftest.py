@@ -31,6 +31,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+        .config("spark.promptframe.backend", "digest")
         .config("spark.driver.memory", "4g")
         .config("spark.executorEnv.PYTHONPATH", ROOT)
         .getOrCreate()

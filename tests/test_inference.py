@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from promptframe.operators.backends import (
-    DigestBackend, GenerationConfig, HttpBackend, ModelError, ModelTimeout, prompt_digest, tgi_request,
+    BACKEND_CONF, BACKEND_VARIABLE, DigestBackend, GenerationConfig, HttpBackend, ModelError, ModelTimeout,
+    backend_from_conf, prompt_digest, tgi_request,
 )
 from promptframe.operators.inference import generate
 
@@ -137,18 +138,22 @@ def test_keeps_columns_and_big_integers(spark):
 def test_http_backend_with_injected_transport():
     sent = []
 
-    def transport(url, payload, timeout):
-        sent.append((url, payload, timeout))
+    def transport(url, payload, timeout, headers):
+        sent.append((url, payload, timeout, headers))
         return 200, b'{"generated_text": "hello"}'
 
-    client = HttpBackend.at("model-host", 8080, transport=transport)()
+    # A made-up credential.
+    backend = HttpBackend.at("model-host", 8080, transport=transport, headers={"Authorization": "Bearer made-up"})
+    client = backend()
     cfg = GenerationConfig(0.4, 128, 40, 0.8)
     assert client.complete("hi", cfg) == "hello"
-    url, payload, timeout = sent[0]
+    url, payload, timeout, headers = sent[0]
+    assert headers == {"Content-Type": "application/json", "Authorization": "Bearer made-up"}
+    assert "made-up" not in repr(backend)
     assert url == "http://model-host:8080/generate" and timeout == 30.0
     assert b'"max_new_tokens": 128' in payload and tgi_request("hi", cfg)["inputs"] == "hi"
 
-    def failing(url, payload, timeout):
+    def failing(url, payload, timeout, headers):
         return 503, b""
 
     with pytest.raises(ModelError) as e:
@@ -173,7 +178,7 @@ class FlakyTransport:
     def __init__(self):
         self.state = None
 
-    def __call__(self, url, payload, timeout):
+    def __call__(self, url, payload, timeout, headers):
         import json
 
         if self.state is None:
@@ -197,3 +202,16 @@ def test_http_backend_through_generate(spark):
             assert r.response is None and r.n == 0
         else:
             assert r.response == "re: " + r.p and r.n == 2 and r.error is None
+
+
+def test_no_backend_without_a_setting(spark, monkeypatch):
+    setting = spark.conf.get(BACKEND_CONF)
+    monkeypatch.delenv(BACKEND_VARIABLE, raising=False)
+    spark.conf.unset(BACKEND_CONF)
+    try:
+        with pytest.raises(ValueError, match="no model backend"):
+            backend_from_conf(spark)
+        monkeypatch.setenv(BACKEND_VARIABLE, "http://model-host:8080")
+        assert backend_from_conf(spark) == HttpBackend("http://model-host:8080")
+    finally:
+        spark.conf.set(BACKEND_CONF, setting)

@@ -70,6 +70,13 @@ def test_quality_prompts_equal_for_equal_rows(spark, sf001):
     assert all(p.count("\nage: ") == len(J.QUALITY_EXAMPLES) + 1 for p in prompts)
 
 
+def test_quality_prompt_tells_null_from_the_word(spark):
+    row = {name: None for name in J.VALID_RECORD} | {"boat": " NULL "}
+    df = spark.createDataFrame([row], ", ".join(f"{name} string" for name in row))
+    record = df.select(J.record_lines()).first()[0].splitlines()
+    assert "boat: 'NULL'" in record and "cabin: NULL" in record
+
+
 def test_sentiment_normalisation(spark):
     df = spark.createDataFrame([("Negative.",), ("positive",), ("It is POSITIVE, not negative",), ("meh",), (None,)],
                                "r string")

@@ -117,3 +117,31 @@ def test_reply_job_raises_when_asked_to(spark, sf0001):
     recorded = R.review_reply_job(spark, sf0001, on_error="record", backend=FailingBackend()).collect()
     assert {r.error for r in recorded} <= {"invalid_label", "no_text", "model_error"}
     assert any(r.error == "model_error" for r in recorded)
+
+
+class _FailsTwice:
+    """Made-up model: times out, then sends a blank reply, then answers."""
+
+    def __init__(self):
+        self.asked = {}
+
+    def complete(self, prompt, config):
+        self.asked[prompt] = self.asked.get(prompt, 0) + 1
+        if self.asked[prompt] == 1:
+            raise ModelError("too slow", kind="timeout")
+        return " " if self.asked[prompt] == 2 else "Thank you."
+
+
+class FailsTwice:
+    def __call__(self):
+        return _FailsTwice()
+
+
+def test_resume_logs_every_request(spark, scratch):
+    reviews = spark.createDataFrame([(1, "4", "Good."), (2, "bad label", "Odd.")], R.REVIEW_SCHEMA)
+    log = spark.createDataFrame([(1, 1, "error", None, "model_error", None)],
+                                "review_id long, attempt int, status string, response string, error string, finished_at timestamp")
+    out = RL.resume_replies(reviews, log, FailsTwice(), scratch + "/log", scratch + "/out")
+    assert {(r.review_id, r.response, r.source) for r in out.collect()} == {(1, "Thank you.", "model"), (2, None, "skipped")}
+    logged = sorted((r.attempt, r.status, r.response, r.error) for r in spark.read.parquet(scratch + "/log").collect())
+    assert logged == [(2, "timeout", None, "model_error"), (3, "error", None, "model_error"), (4, "ok", "Thank you.", None)]
