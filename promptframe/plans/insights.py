@@ -21,11 +21,11 @@ from promptframe.session import materialize
 
 # Instruction put before a rendered table.
 EXPLAIN_INSTRUCTION = "Describe what the following table shows and point out its most important findings:"
-MAX_TABLE_ROWS = 10
+REPORT_ROWS = 10
 
 
-def render_table(df: DataFrame, columns: Sequence[str], order: Sequence[str], by: Sequence[str] = (),
-                 max_rows: int = MAX_TABLE_ROWS, output: str = "table_text") -> DataFrame:
+def render_table(df: DataFrame, columns: Sequence[str], order: Sequence[str], max_rows: int, by: Sequence[str] = (),
+                 output: str = "table_text") -> DataFrame:
     """One row per ``by`` group (one row overall without groups) holding the group's table as text.
 
     The text is a header line naming ``columns`` then one line per row in
@@ -73,7 +73,7 @@ def trip_report_explained(spark: SparkSession, source: str, report: int = 1, bac
     backend = backend or backend_from_conf(spark)
     rows = report_rows(read_report_input(spark, source, report), report)
     columns = ["rank"] + REPORTS[report][1]
-    table = render_table(rows, columns, ["rank"])
+    table = render_table(rows, columns, ["rank"], REPORT_ROWS)
     explained = explain_tables(table.select(F.lit(report).alias("report"), "table_text"), backend)
     _print_explanations(explained)
     return explained
@@ -85,7 +85,8 @@ def trip_report_per_usertype_explained(spark: SparkSession, source: str, backend
 
     backend = backend or backend_from_conf(spark)
     top = top_routes_per_usertype(spark, source)
-    tables = render_table(top, ["usertype", "rank", "route", "num_trips", "duration"], ["rank"], by=["usertype"])
+    tables = render_table(top, ["usertype", "rank", "route", "num_trips", "duration"], ["rank"], REPORT_ROWS,
+                          by=["usertype"])
     return explain_tables(tables, backend)
 
 

@@ -15,7 +15,7 @@ from promptframe.functions.text import strip
 from promptframe.operators.backends import REPLY_SETTINGS, backend_from_conf
 from promptframe.operators.inference import generate
 from promptframe.operators.quality import MISSING_WORDS, PASSENGER_RULES, check_rules, value_text
-from promptframe.session import stage_folder, table_location
+from promptframe.session import materialize, stage_folder, table_location
 from promptframe.sources.tables import write_stage, write_table
 
 # --- sentiment --------------------------------------------------------------
@@ -57,6 +57,48 @@ def review_sentiment_routing(spark: SparkSession, source: str, backend=None) ->
                             table_location(spark, "reviews_sentiment", scope=source))
 
 
+# --- whether replies may be sent --------------------------------------------
+
+RELEASE_INSTRUCTION = ("Below are a customer's review and a reply to it. The reply's task was: {task}. Does the reply do its "
+                       "task and fit the review? Answer with one word, FITS or FAILS.")
+RELEASE_TASKS = {"apology": "apologise and offer a discount", "thanks": "thank the customer"}
+
+
+def release_prompt(route: Column, text: Column, response: Column) -> Column:
+    """The task, the review and the reply to judge; NULL if any of them is missing."""
+    asked = F.coalesce(*[F.when(route == name, F.lit(RELEASE_INSTRUCTION.replace("{task}", task)))
+                         for name, task in RELEASE_TASKS.items()])
+    return template(asked, F.lit("Review:"), text, F.lit("Reply:"), response, sep="\n")
+
+
+def release_verdicts(reviews: DataFrame, replies: DataFrame, backend) -> DataFrame:
+    """Each reply (``review_id``, ``response``) to a known review, with the model's verdict on it.
+
+    Only a clear 'fits' releases a reply; an odd answer or a failed call holds it back.
+    """
+    routed = reviews.select("review_id", "text", rating_route(rating(F.col("label"))).alias("route")).join(replies, "review_id")
+    judged = generate(routed.withColumn("_prompt", release_prompt(F.col("route"), F.col("text"), F.col("response"))), "_prompt",
+                      backend, REPLY_SETTINGS, output="_reply", error="_err", on_error="record")
+    answer = F.lower(strip(F.col("_reply"), unicode=True))
+    verdict = F.when(F.col("_prompt").isNull(), F.lit("not_checked")).when(
+        answer.isin("fits", "fails"), answer).otherwise(F.lit("unclear"))
+    return judged.select("review_id", "route", "response", verdict.alias("verdict")).withColumn(
+        "released", F.col("verdict") == "fits")
+
+
+def reply_release_check(spark: SparkSession, source: str, backend=None, output: str | None = None) -> DataFrame:
+    """Judge every logged reply once, and write ``replies_released`` and ``replies_held``, overwriting."""
+    from promptframe.plans.replies import logged_replies, reply_log_table
+    from promptframe.plans.reviews import REVIEW_COLUMNS, reviews_table
+
+    replies = logged_replies(reply_log_table(spark, source)).select("review_id", "response")
+    judged = materialize(release_verdicts(reviews_table(spark, source, REVIEW_COLUMNS), replies,
+                                          backend or backend_from_conf(spark)))
+    folder = stage_folder(spark, "reply_release_check", source, output)
+    released = write_stage(judged.where("released"), folder, "replies", "released")
+    return released.unionByName(write_stage(judged.where("not released"), folder, "replies", "held"))
+
+
 # --- passenger verdicts by a model ------------------------------------------
 
 # A made-up record that follows every rule; each example below changes what it shows.

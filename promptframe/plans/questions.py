@@ -152,6 +152,7 @@ def draft_check_summary(spark: SparkSession, source: str) -> DataFrame:
 
 ANSWER_SCHEMA = T.StructType([
     T.StructField("query_key", T.StringType()),
+    T.StructField("position", T.LongType()),
     T.StructField("answer", T.StringType()),
 ])
 
@@ -180,7 +181,8 @@ def _answer_frame(spark: SparkSession, table: str, query: str) -> DataFrame:
     result = spark.sql(query)
     result = result.toDF(*distinct_names(result.columns))
     row = F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in result.columns])
-    return result.select(F.lit(query_key(table, query)).alias("query_key"), F.to_json(row, JSON_OPTIONS).alias("answer"))
+    return result.select(F.lit(query_key(table, query)).alias("query_key"),
+                         F.monotonically_increasing_id().alias("position"), F.to_json(row, JSON_OPTIONS).alias("answer"))
 
 
 def row_pieces(df: DataFrame, size: int) -> Iterator[list]:
@@ -194,8 +196,8 @@ def run_queries(spark: SparkSession, source: str, accepted: DataFrame, folder: s
                 chunk: int = 64) -> tuple[DataFrame, DataFrame]:
     """Run each distinct accepted (table, query) once over the whole table.
 
-    Returns (answers, failures): answers hold ``query_key`` and one JSON row per
-    answer row; failures hold ``query_key`` and the error for queries Spark
+    Returns (answers, failures): answers hold ``query_key``, ``position`` (which grows in the
+    order of the query's rows) and one JSON row per answer row; failures hold ``query_key`` and the error for queries Spark
     could not analyse or run.  Queries are fetched ``chunk`` at a time and run in one
     write job; a chunk that fails at run time is retried query by query.
     """
@@ -231,7 +233,7 @@ def run_queries(spark: SparkSession, source: str, accepted: DataFrame, folder: s
     answers = (spark.read.schema(ANSWER_SCHEMA).option("recursiveFileLookup", "true").parquet(answers_dir)
                if _exists(spark, answers_dir) else spark.createDataFrame([], ANSWER_SCHEMA))
     fails = spark.createDataFrame(failures, "query_key string, error string")
-    return answers.select("query_key", "answer"), fails
+    return answers, fails
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -245,19 +247,22 @@ def _message(exc: Exception) -> str:
     return str(exc).split("\nJVM stacktrace:")[0].strip() or type(exc).__name__
 
 
-def _query_key_col() -> Column:
+def query_key_column() -> Column:
     """``query_key`` computed by Spark, equal to ``query_key(table, query)``."""
     return F.md5(F.concat(F.col("table"), F.lit("\u0000"), F.col("query")))
 
 
 def attach_answers(drafts: DataFrame, answers: DataFrame, failures: DataFrame) -> DataFrame:
     """One row per answer row of each draft; 'no_rows' or 'error' rows keep empty results visible."""
-    keyed = drafts.withColumn("query_key", _query_key_col())
-    got = keyed.join(answers, "query_key", "left").join(failures, "query_key", "left")
-    status = (F.when(F.col("error").isNotNull(), F.lit("error"))
-              .when(F.col("answer").isNull(), F.lit("no_rows"))
-              .otherwise(F.lit("ok")))
-    return got.withColumn("status", status).drop("query_key")
+    keyed = drafts.withColumn("query_key", query_key_column())
+    # An inner join, because Spark can split a query with very many rows on either side of it.
+    missing = F.lit(None).cast("string")
+    ok = keyed.join(answers.select("query_key", "answer"), "query_key").withColumn("error", missing).withColumn(
+        "status", F.lit("ok"))
+    rest = (keyed.join(answers.select("query_key").distinct(), "query_key", "left_anti").join(failures, "query_key", "left")
+            .withColumn("answer", missing)
+            .withColumn("status", F.when(F.col("error").isNotNull(), F.lit("error")).otherwise(F.lit("no_rows"))))
+    return ok.unionByName(rest).drop("query_key")
 
 
 def answer_drafts(spark: SparkSession, source: str, checked: DataFrame, folder: str) -> DataFrame:
@@ -292,14 +297,19 @@ def table_context(spark: SparkSession, source: str, table: str, rows: int = SAMP
                       " | ".join(cols), *lines, SAMPLE_NOTE])
 
 
+def table_contexts(spark: SparkSession, source: str) -> DataFrame:
+    """``table`` and ``context`` of each known table: three rows, read once and good for many drafts."""
+    return spark.createDataFrame([(t, table_context(spark, source, t)) for t in KNOWN_TABLES], "table string, context string")
+
+
 def draft_prompt(context: Column, question: Column) -> Column:
     return template(F.lit(DRAFT_INSTRUCTION), context, F.lit("Question:"), question, sep="\n")
 
 
-def draft_queries(spark: SparkSession, source: str, questions: DataFrame, backend) -> DataFrame:
+def draft_queries(spark: SparkSession, source: str, questions: DataFrame, backend,
+                  contexts: DataFrame | None = None) -> DataFrame:
     """One model call per question with a known table and a non-blank question."""
-    contexts = spark.createDataFrame([(t, table_context(spark, source, t)) for t in KNOWN_TABLES],
-                                     "table string, context string")
+    contexts = table_contexts(spark, source) if contexts is None else contexts
     q = questions.select("question_id", table_key(F.col("table_name")).alias("table"), "question")
     staged = q.join(F.broadcast(contexts), "table", "left")
     status = (F.when(~F.col("table").isin(KNOWN_TABLES) | F.col("table").isNull(), F.lit("unknown_table"))
@@ -356,6 +366,11 @@ def ask_table_job(spark: SparkSession, source: str, backend=None) -> DataFrame:
     checked = check_drafts(drafts, questions)
     folder = run_folder(spark, "ask_table")
     answered = answer_drafts(spark, source, checked, folder)
+    return write_table(answered.unionByName(unanswered_questions(questions, checked)), posixpath.join(folder, "result"))
+
+
+def unanswered_questions(questions: DataFrame, checked: DataFrame) -> DataFrame:
+    """A row for each rejected draft, with the reason, and for each question without a draft."""
     rejected = checked.where(~F.col("accepted")).select(
         "draft_id", "question_id", "table", "query", F.lit("rejected").alias("status"),
         F.lit(None).cast("string").alias("answer"), F.col("reason").alias("error"))
@@ -363,7 +378,7 @@ def ask_table_job(spark: SparkSession, source: str, backend=None) -> DataFrame:
         F.lit(None).cast("bigint").alias("draft_id"), "question_id", "table", F.lit(None).cast("string").alias("query"),
         F.lit("no_draft").alias("status"), F.lit(None).cast("string").alias("answer"),
         F.lit(None).cast("string").alias("error"))
-    return write_table(answered.unionByName(rejected).unionByName(undrafted), posixpath.join(folder, "result"))
+    return rejected.unionByName(undrafted)
 
 
 def undrafted_questions(questions: DataFrame, checked: DataFrame) -> DataFrame:
@@ -403,8 +418,7 @@ REASK_NOTE = "Your previous query was rejected ({reason}). Write one new read-on
 
 def model_drafter(spark: SparkSession, source: str, questions: DataFrame, backend) -> Callable[[int, DataFrame], DataFrame]:
     """A ``next_draft`` for ``repair_rounds`` that asks the model, telling it why the last draft failed."""
-    contexts = spark.createDataFrame([(t, table_context(spark, source, t)) for t in KNOWN_TABLES],
-                                     "table string, context string")
+    contexts = table_contexts(spark, source)
     q = questions.select("question_id", table_key(F.col("table_name")).alias("table"), "question")
 
     def next_draft(round_no: int, pending: DataFrame) -> DataFrame:

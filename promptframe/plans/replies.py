@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promptframe.functions.text import strip, utc_day
+from promptframe.functions.prompts import rating, rating_route
+from promptframe.functions.text import code_points, strip, utc_day
 from promptframe.operators.backends import REPLY_SETTINGS
 from promptframe.operators.inference import generate
-from promptframe.plans.reviews import REVIEW_COLUMNS, add_names, reviews_table, with_prompt
+from promptframe.plans.reviews import RATING_SQL, REVIEW_COLUMNS, add_names, reviews_table, with_prompt
 from promptframe.session import path_exists, table_location
 from promptframe.sources.tables import read_table, write_table
 
@@ -127,6 +128,43 @@ FROM pr GROUP BY day
 """
 
 
+# --- review_reply_cost_by_day -----------------------------------------------
+
+def reply_cost_by_day_from(log: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Requests, successes and reply lengths per UTC day and reply route.
+
+    The log is added up per day and review before it meets the reviews, so a review that was
+    asked about very often is one row per day in the join.
+    """
+    ok = F.col("status") == F.lit("ok")
+    length = F.when(ok, code_points(F.col("response")))
+    per_review = log.groupBy(utc_day(F.col("finished_at")).alias("day"), "review_id").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(ok).alias("ok"),
+        F.sum(length).alias("points"), F.count(length).alias("replies"))
+    routes = reviews.select("review_id", F.coalesce(rating_route(rating(F.col("label"))), F.lit("invalid")).alias("route"))
+    routed = per_review.join(routes, "review_id", "left").withColumn("route", F.coalesce("route", F.lit("no_review")))
+    return routed.groupBy("day", "route").agg(
+        F.sum("requests").alias("requests"), F.sum("ok").alias("ok"),
+        F.coalesce(F.sum("points"), F.lit(0)).cast("bigint").alias("reply_code_points"),
+        F.try_divide(F.sum("points"), F.sum("replies")).alias("avg_reply_code_points"))
+
+
+def review_reply_cost_by_day(spark: SparkSession, source: str) -> DataFrame:
+    return reply_cost_by_day_from(reply_log_table(spark, source), reviews_table(spark, source, ["review_id", "label"]))
+
+
+REVIEW_REPLY_COST_BY_DAY_SQL = f"""
+WITH r AS (SELECT review_id, CASE WHEN rating < 3 THEN 'apology' WHEN rating >= 3 THEN 'thanks' ELSE 'invalid' END AS route
+           FROM (SELECT review_id, {RATING_SQL} AS rating FROM reviews)),
+l AS (SELECT CAST(timezone('UTC', finished_at) AS DATE) AS day, coalesce(route, 'no_review') AS route, status,
+             CASE WHEN status = 'ok' THEN length(response) END AS n
+      FROM reply_log LEFT JOIN r USING (review_id))
+SELECT day, route, count(*) AS requests, count(*) FILTER (status = 'ok') AS ok,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS reply_code_points, avg(n) AS avg_reply_code_points
+FROM l GROUP BY day, route
+"""
+
+
 # --- resume -----------------------------------------------------------------
 
 def logged_replies(log: DataFrame) -> DataFrame:

@@ -83,11 +83,11 @@ def review_prompts(spark: SparkSession, source: str, seed: int = 0) -> DataFrame
     return review_prompts_from(add_names(reviews_table(spark, source, REVIEW_COLUMNS), seed))
 
 
-_RATING_SQL = ("CASE WHEN regexp_full_match(regexp_replace(label, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+') "
+RATING_SQL = ("CASE WHEN regexp_full_match(regexp_replace(label, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+') "
                "THEN TRY_CAST(regexp_replace(label, '^\\s+|\\s+$', '', 'g') AS INTEGER) END")
 REVIEW_PROMPTS_SQL = f"""
 WITH n AS (SELECT review_id, label, text, {made_up_name_sql(0, 'review_id')} AS name FROM reviews),
-r AS (SELECT *, {_RATING_SQL} AS rating FROM n),
+r AS (SELECT *, {RATING_SQL} AS rating FROM n),
 s AS (SELECT *, CASE WHEN rating < 3 THEN 'apology' WHEN rating >= 3 THEN 'thanks' END AS route FROM r)
 SELECT review_id, rating, route, name,
        CASE route WHEN 'apology' THEN '{APOLOGY_INSTRUCTION}' WHEN 'thanks' THEN '{THANKS_INSTRUCTION}' END
@@ -164,7 +164,7 @@ def review_prompt_cost(spark: SparkSession, source: str) -> DataFrame:
 REVIEW_PROMPT_COST_SQL = f"""
 WITH r AS (SELECT coalesce(CASE WHEN rating < 3 THEN 'apology' WHEN rating >= 3 THEN 'thanks' END, 'invalid') AS route,
                   length(text) AS n
-           FROM (SELECT {_RATING_SQL} AS rating, text FROM reviews)),
+           FROM (SELECT {RATING_SQL} AS rating, text FROM reviews)),
 routes AS (SELECT * FROM (VALUES ('apology'), ('thanks'), ('invalid')) v(route))
 SELECT routes.route, count(r.route) AS num_reviews,
        CASE WHEN routes.route = 'invalid' THEN 0 ELSE count(r.n) END AS num_calls,

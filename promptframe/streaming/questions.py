@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from promptframe.plans.questions import answer_drafts, check_drafts, draft_queries, drafts_table, recorded_draft
+from promptframe.plans.questions import (
+    answer_drafts, check_drafts, draft_queries, drafts_table, recorded_draft, table_contexts, unanswered_questions,
+)
 from promptframe.session import table_location
 from promptframe.streaming.common import batch_folder, drain, read_batches, stream_table
 
@@ -26,7 +28,7 @@ def answer_stream(spark: SparkSession, source: str, questions: DataFrame,
 
     ``drafter(questions)`` returns drafts (draft_id, question_id, reply,
     drafted_at).  Rejected drafts are written with status 'rejected' and the
-    reason, so every question that got a draft leaves a trace.
+    reason, and questions without a draft with 'no_draft', so none is lost.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -34,10 +36,7 @@ def answer_stream(spark: SparkSession, source: str, questions: DataFrame,
         drafts = drafter(batch)
         checked = check_drafts(drafts, batch)
         answered = answer_drafts(spark, source, checked, batch_folder(sink + "_work", batch_id))
-        rejected = checked.where(~F.col("accepted")).select(
-            "draft_id", "question_id", "table", "query", F.lit("rejected").alias("status"),
-            F.lit(None).cast("string").alias("answer"), F.col("reason").alias("error"))
-        answered.unionByName(rejected).write.mode("overwrite").parquet(target)
+        answered.unionByName(unanswered_questions(batch, checked)).write.mode("overwrite").parquet(target)
 
     drain(questions.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
           .queryName("question_answers"))
@@ -45,10 +44,11 @@ def answer_stream(spark: SparkSession, source: str, questions: DataFrame,
 
 
 def model_drafts(spark: SparkSession, source: str, backend) -> Callable[[DataFrame], DataFrame]:
-    """A drafter that asks the model once per arriving question."""
+    """A drafter that asks the model once per arriving question; the tables are sampled once, before the first."""
+    contexts = table_contexts(spark, source)
 
     def drafter(batch: DataFrame) -> DataFrame:
-        drafted = draft_queries(spark, source, batch, backend).where(F.col("status") == F.lit("drafted"))
+        drafted = draft_queries(spark, source, batch, backend, contexts).where(F.col("status") == F.lit("drafted"))
         return drafted.select(F.col("question_id").alias("draft_id"), "question_id", "reply",
                               F.current_timestamp().alias("drafted_at"))
 

@@ -33,7 +33,7 @@ class CountingBackend:
 def test_render_table_lines(spark):
     # Made-up report rows, including a NULL value.
     df = spark.createDataFrame([(2, "b", None), (1, "a", 1.5), (3, "c", 2.0)], "rank int, name string, v double")
-    text = I.render_table(df, ["rank", "name", "v"], ["rank"]).first().table_text
+    text = I.render_table(df, ["rank", "name", "v"], ["rank"], max_rows=10).first().table_text
     assert text.splitlines() == ["rank | name | v", "1 | a | 1.5", "2 | b | NULL", "3 | c | 2.0"]
     capped = I.render_table(df, ["rank", "name", "v"], ["rank"], max_rows=2).first().table_text
     assert len(capped.splitlines()) == 3
