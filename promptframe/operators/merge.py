@@ -16,14 +16,16 @@ and a key with very many versions never reaches one task as raw rows.
 ``merge_versions`` keeps the result a pure function of the set of rows ever
 merged: the current and conflicts tables are merged back in with each new
 batch, so merging again, or merging batches in any order, gives the same
-tables, and an older version never replaces a newer one.
+tables, and an older version never replaces a newer one.  Each merge writes new folders beside
+those of the last one, so a merge that stops half-way loses nothing.
 """
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promptframe.session import materialize, path_exists
@@ -50,16 +52,36 @@ def latest_versions(rows: DataFrame, key: str, version: str) -> MergeResult:
     return MergeResult(current, conflicts)
 
 
-def merge_versions(batch: DataFrame, key: str, version: str, current_location: str,
-                   conflicts_location: str) -> MergeResult:
-    """Merge ``batch`` into the current and conflicts tables at the given folders (overwrite)."""
+def _merge_folder(location: str, number: int) -> str:
+    return posixpath.join(location, f"merge-{number:06d}")
+
+
+def last_merge(spark: SparkSession, location: str) -> int:
+    """The number of the last complete merge at ``location``, 0 if there is none."""
+    number = 0
+    while path_exists(spark, posixpath.join(_merge_folder(location, number + 1), "complete")):
+        number += 1
+    return number
+
+
+def merged_tables(spark: SparkSession, location: str, number: int) -> MergeResult:
+    """The current and conflicts tables as one merge left them."""
+    folder = _merge_folder(location, number)
+    return MergeResult(*[spark.read.parquet(posixpath.join(folder, name)) for name in ("current", "conflicts")])
+
+
+def merge_versions(batch: DataFrame, key: str, version: str, location: str) -> MergeResult:
+    """Merge ``batch`` into the tables kept at ``location``; readers of the last merge's tables aren't disturbed."""
     spark = batch.sparkSession
-    rows = batch
-    for loc in (current_location, conflicts_location):
-        if path_exists(spark, loc):
-            rows = rows.unionByName(spark.read.parquet(loc).select(*batch.columns))
-    combined = materialize(rows.dropDuplicates())
-    result = latest_versions(combined, key, version)
-    result.current.write.mode("overwrite").parquet(current_location)
-    result.conflicts.write.mode("overwrite").parquet(conflicts_location)
-    return MergeResult(spark.read.parquet(current_location), spark.read.parquet(conflicts_location))
+    rows, last = batch, last_merge(spark, location)
+    if last:
+        before = merged_tables(spark, location, last)
+        for table in (before.current, before.conflicts):
+            rows = rows.unionByName(table.select(*batch.columns))
+    result = latest_versions(materialize(rows), key, version)
+    folder = _merge_folder(location, last + 1)
+    result.current.write.mode("overwrite").parquet(posixpath.join(folder, "current"))
+    result.conflicts.write.mode("overwrite").parquet(posixpath.join(folder, "conflicts"))
+    # Written last: until this folder exists, the merge before this one counts.
+    spark.range(1).write.mode("overwrite").parquet(posixpath.join(folder, "complete"))
+    return merged_tables(spark, location, last + 1)

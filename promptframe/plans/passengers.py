@@ -243,18 +243,12 @@ def passenger_load_report(spark: SparkSession, source: str) -> DataFrame:
 
 # --- versioned merge --------------------------------------------------------
 
-def passenger_upsert(spark: SparkSession, source: str, job: str = "passenger_upsert") -> DataFrame:
-    """Merge all passenger versions into the current table (one row per passenger).
-
-    ``job`` names the workspace namespace of the current and conflicts tables.
-    """
+def passenger_upsert(spark: SparkSession, source: str) -> DataFrame:
+    """Merge all passenger versions into the current table (one row per passenger)."""
     from promptframe.operators.merge import merge_versions
 
-    scope = f"{job}|{source}"
-    result = merge_versions(passengers_table(spark, source), "passenger_id", "loaded_at",
-                            table_location(spark, "passengers_current", scope=scope),
-                            table_location(spark, "passengers_conflicts", scope=scope))
-    return result.current
+    return merge_versions(passengers_table(spark, source), "passenger_id", "loaded_at",
+                          table_location(spark, "passengers_merged", scope=source)).current
 
 
 PASSENGER_UPSERT_SQL = """
@@ -268,7 +262,9 @@ SELECT top.* FROM top JOIN single USING (passenger_id)
 
 def passenger_latest_quality(spark: SparkSession, source: str) -> DataFrame:
     """Rule verdicts for the current version of each passenger."""
-    return passenger_quality_rules_from(passenger_upsert(spark, source, job="passenger_latest_quality"))
+    from promptframe.operators.merge import latest_versions
+
+    return passenger_quality_rules_from(latest_versions(passengers_table(spark, source), "passenger_id", "loaded_at").current)
 
 
 PASSENGER_LATEST_QUALITY_SQL = PASSENGER_QUALITY_RULES_SQL.replace(

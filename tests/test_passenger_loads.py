@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from promptframe.operators.merge import latest_versions, merge_versions
+from promptframe.operators.merge import last_merge, latest_versions, merge_versions
 from promptframe.plans import passengers as P
 from promptframe.sources.records import PASSENGER_FIELDS, PASSENGER_TYPES
 from tests.oracle import assert_same
@@ -124,12 +124,18 @@ def test_merge_is_idempotent_and_order_free(spark, sf001, scratch):
     once = latest_versions(rows.dropDuplicates(), "passenger_id", "loaded_at").current
     want = _canon(once.collect())
     a, b = rows.randomSplit([0.5, 0.5], seed=7)
-    cur, con = scratch + "/cur", scratch + "/con"
-    merge_versions(b, "passenger_id", "loaded_at", cur, con)
-    merge_versions(a, "passenger_id", "loaded_at", cur, con)
-    assert _canon(spark.read.parquet(cur).collect()) == want
-    merge_versions(rows, "passenger_id", "loaded_at", cur, con)
-    assert _canon(spark.read.parquet(cur).collect()) == want
+    merge_versions(b, "passenger_id", "loaded_at", scratch)
+    assert _canon(merge_versions(a, "passenger_id", "loaded_at", scratch).current.collect()) == want
+    assert _canon(merge_versions(rows, "passenger_id", "loaded_at", scratch).current.collect()) == want
+
+
+def test_merge_that_stopped_half_way_loses_nothing(spark, scratch):
+    # Made-up versions; the second merge gets as far as its first table.
+    first, second = (spark.createDataFrame(r, "id int, v string, t int") for r in ([(1, "a", 1)], [(2, "b", 1)]))
+    merge_versions(first, "id", "t", scratch)
+    second.limit(0).write.parquet(scratch + "/merge-000002/current")
+    assert last_merge(spark, scratch) == 1
+    assert sorted(merge_versions(second, "id", "t", scratch).current.collect()) == [(1, "a", 1), (2, "b", 1)]
 
 
 def test_merge_sets_aside_tied_versions(spark):
