@@ -110,7 +110,7 @@ def _with_plan(rows: DataFrame, plan: DataFrame, count: int) -> DataFrame:
 
 
 def _last_pass(sized: DataFrame, planned: DataFrame, seed: int, count: int) -> DataFrame:
-    """The largest order key that the rest of each source's budget still pays for.
+    """The first order key that the rest of each source's budget no longer pays for.
 
     Running sums over all documents of a source would meet in one task.  So the keys are summed
     in 65,536 ranges first, and only the range in which the budget ends is looked at closely.
@@ -128,8 +128,9 @@ def _last_pass(sized: DataFrame, planned: DataFrame, seed: int, count: int) -> D
     by_key = inside.groupBy("source", "range", "key").agg(
         F.sum("n_tokens").alias("tokens"), F.first("rest").alias("rest"), F.first("before").alias("before"))
     paid = F.col("before") + F.sum("tokens").over(Window.partitionBy("source").orderBy("key")) <= F.col("rest")
-    return by_key.withColumn("paid", paid).groupBy(F.col("source").alias("end_source")).agg(
-        F.coalesce(F.max(F.when(F.col("paid"), F.col("key"))), F.shiftleft(F.min("range"), 48) - 1).alias("end"))
+    # The range holds more tokens than are left to pay for, so it always has such a key.
+    return by_key.withColumn("paid", paid).where("not paid").groupBy(F.col("source").alias("end_source")).agg(
+        F.min("key").alias("end"))
 
 
 def mix(docs: DataFrame, target: Target = Target()) -> DataFrame:
@@ -145,7 +146,7 @@ def mix(docs: DataFrame, target: Target = Target()) -> DataFrame:
     plan, count, blocks = plan_sources(sized, target)
     rows = docs.select(pack(docs).alias("doc"), F.col("doc_id").alias("own_id"), "source",
                        token_count(text_of()).alias("n_tokens"))
-    last = order_key(F.col("own_id"), F.col("whole"), target.seed) <= F.col("end")
+    last = order_key(F.col("own_id"), F.col("whole"), target.seed) < F.col("end")
     turns = F.col("whole") + F.coalesce(last, F.lit(False)).cast("long")
     used = _with_plan(rows, plan, count).withColumn("turns", turns).where("turns > 0").withColumn(
         "turn", F.explode(F.sequence(F.lit(0).cast("long"), F.col("turns") - 1)))

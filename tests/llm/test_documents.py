@@ -150,6 +150,15 @@ def test_mix_reaches_its_target(docs, spark):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_a_source_used_once_may_have_the_lowest_keys(spark):
+    lowest = 14874  # its key for the second pass is in the first of the 65,536 ranges
+    many = spark.range(lowest - 50, lowest + 50).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.lit("s").alias("source"))
+    key = mixing.order_key(F.col("doc_id"), F.lit(1).cast("long"), 0)
+    assert many.where(F.shiftright(key, 48) == -32768).count() == 1
+    used = mixing.mixing_plan(many).collect()
+    assert sorted(r.doc_id for r in used) == list(range(lowest - 50, lowest + 50))
+
+
 def test_licences(docs, rows, spark):
     found = {r.doc_id: r for r in licenses.license_report(docs).collect()}
     for i, text, *_ in rows:
