@@ -179,9 +179,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, most_c
 def keep_one_each(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id, with its own columns.
 
-    If rows repeat that id, the first text in order stays.
+    Rows may share an id or have none: a document is known by its id and the digest of its text, so
+    every group keeps one.  Ids come before missing ones, and the smallest digest decides among equals.
     """
-    stay = near_duplicates(docs, shingle, max_bits).select("component_id").distinct()
-    rows = docs.select(pack(docs).alias("doc"), F.col("doc_id").alias("own_id"))
-    found = rows.join(stay, F.col("own_id").eqNullSafe(F.col("component_id")), "left_semi")
-    return found.groupBy("own_id").agg(F.min_by("doc", F.coalesce("doc.text", F.lit(""))).alias("doc")).select("doc.*")
+    digest = F.sha2(text_of(), 256)
+    known = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), digest.alias("digest"))
+    stay = near_duplicates(docs.select(known.alias("doc_id"), "text"), shingle, max_bits).select(
+        F.col("component_id.id").alias("stay_id"), F.col("component_id.digest").alias("stay_digest")).distinct()
+    rows = docs.select(pack(docs).alias("doc"), F.col("doc_id").alias("own_id"), digest.alias("digest"))
+    found = rows.join(stay, F.col("own_id").eqNullSafe(F.col("stay_id")) & (F.col("digest") == F.col("stay_digest")),
+                      "left_semi")
+    return found.groupBy("own_id", "digest").agg(F.first("doc").alias("doc")).select("doc.*")

@@ -104,6 +104,15 @@ def test_one_of_each_group_stays(docs):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == sorted(groups)
 
 
+def test_groups_with_shared_or_missing_ids_keep_one_each(spark):
+    pick = random.Random(7)
+    texts = [" ".join(pick.choices(WORDS, k=60)) for _ in range(8)]
+    own = [None] * 4 + [5] * 2 + [6, 7]
+    many = spark.createDataFrame([(i, t) for i, t in zip(own, texts)] * 2 + [(9, texts[0])], "doc_id long, text string")
+    left = simhash.keep_one_each(many).collect()
+    assert Counter((r.doc_id, r.text) for r in left) == Counter([(9, texts[0]), *zip(own[1:], texts[1:])])
+
+
 def test_quality_counts(docs, rows, labels):
     def counts(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
