@@ -129,40 +129,47 @@ def binomial_tail(k: Column, n: Column, share: float) -> Column:
 
 def measured(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     """One row per document: the packed row, its stratum, counts and signals."""
-    counts = docs.select(pack(docs).alias("doc"), F.col(stratum).alias("stratum"),
-                         measures(text_of()).alias("m"))
+    return with_signals(docs.select(pack(docs).alias("doc"), F.col(stratum).alias("stratum"),
+                                    measures(text_of()).alias("m")))
+
+
+def with_signals(counts: DataFrame) -> DataFrame:
+    """Add the signals that follow from the counts ``m``."""
     return counts.withColumn("signals", F.struct(*[c.alias(n) for n, c in signals(F.col("m")).items()]))
 
 
-def good_holdout(labels: DataFrame, most: int) -> DataFrame:
-    """Ids of documents labelled good: all of them, or ``most`` picked by a hash of the id.
+def good_holdout(labels: DataFrame) -> DataFrame:
+    """Ids of all documents labelled good.
 
     An id that is labelled more than once counts as good only if every label says so.
     """
     good = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return (good.where("quality = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return good.where("quality = 1").select("doc_id")
 
 
 def choose_cutoffs(docs: DataFrame, labels: DataFrame, stratum: str = "lang", false_rejections: float = 0.02,
-                   error: float = 0.05, most_labels: int = 100_000) -> DataFrame:
+                   error: float = 0.05) -> DataFrame:
     """The strictest safe cutoff of each signal in each stratum (NULL where none is safe).
 
     ``false_rejections`` is the share of good documents that all rules together may
     reject in a stratum; each signal gets an equal part of it.  ``error`` is the chance
     that any accepted cutoff breaks its limit; it is divided among all tests made.
-    ``most_labels`` bounds the labelled documents used, and with them the size of the
-    result, which has a row for each of their strata.
+    Every labelled good document counts, and the result has a row for each of their strata.
     """
     limit = false_rejections / len(CUTOFFS)
-    holdout = F.broadcast(good_holdout(labels, most_labels))
-    marked = measured(docs.join(holdout, "doc_id", "left_semi").select("text", stratum), stratum)
+    # Texts are measured before the join, so that only their counts are dealt out by id.  A semi-join
+    # would be moved below the measuring; each id is there once, so a plain one gives the same rows.
+    counted = docs.select("doc_id", F.col(stratum).alias("stratum"), measures(text_of()).alias("m"))
+    marked = with_signals(counted.join(good_holdout(labels), "doc_id"))
     counts = marked.groupBy("stratum").agg(F.count("*").alias("n"), *[
         F.count_if(F.col("signals")[name] > cut).alias(f"{name}_{i}")
         for name, cuts in CUTOFFS.items() for i, cut in enumerate(cuts)])
     tests = F.explode(F.array(*[
         F.struct(F.lit(name).alias("signal"), F.lit(cut).alias("cutoff"), F.col(f"{name}_{i}").alias("rejected"))
         for name, cuts in CUTOFFS.items() for i, cut in enumerate(cuts)]))
-    tried = counts.select("stratum", "n", F.count("*").over(_everything()).alias("strata"), tests.alias("t"))
+    # Strata are counted before each becomes a row for every test.
+    counts = counts.withColumn("strata", F.count("*").over(_everything()))
+    tried = counts.select("stratum", "n", "strata", tests.alias("t"))
     per_stratum = sum(len(cuts) for cuts in CUTOFFS.values())
     safe = binomial_tail(F.col("t.rejected"), F.col("n"), limit) <= F.lit(error) / (F.col("strata") * per_stratum)
     return tried.groupBy("stratum").agg(*[
@@ -183,8 +190,8 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", **options)
     text counts as empty and fails.  Every input row gives one output row, repeated rows
     too.  Without labels only the two fixed rules apply.
     """
-    cuts = choose_cutoffs(docs, labels, stratum, **options)
-    # One row per stratum of the bounded holdout, so the table is small whatever the corpus.
+    # A cutoff takes over a thousand good documents to prove, so few strata are left to send to the tasks.
+    cuts = choose_cutoffs(docs, labels, stratum, **options).where(F.coalesce(*CUTOFFS).isNotNull())
     with_cuts = measured(docs, stratum).join(
         F.broadcast(cuts.select(F.col("stratum").alias("cut_stratum"), F.struct(*CUTOFFS).alias("cuts"))),
         F.col("stratum").eqNullSafe(F.col("cut_stratum")), "left")

@@ -145,6 +145,14 @@ def test_cutoffs_spare_good_documents(spark):
     assert few.symbol_rate is None
 
 
+def test_cutoffs_use_every_label(spark):
+    # Only all of the 2,000 good documents in the smaller language prove its cutoffs.
+    docs = spark.range(150_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"),
+                                       F.when(F.col("id") % 75 == 0, "es").otherwise("en").alias("lang"))
+    cuts = quality_rules.choose_cutoffs(docs, docs.select("doc_id", F.lit(1).alias("quality"))).collect()
+    assert {r.stratum: r.symbol_rate for r in cuts} == {"en": 0.1, "es": 0.1}
+
+
 def test_mix_reaches_its_target(docs, spark):
     text = F.repeat(F.lit("word "), 9)
     source = F.when(F.col("id") < 9000, "big").when(F.col("id") < 9900, "mid").otherwise("small")
