@@ -31,8 +31,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 LEAST_ASSIGNED = 12
 
-ARMOURED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----", re.ASCII)
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}")
+#: What parts the lines of a key inside a string: written line breaks, and quotes closed and opened again.
+JOINT = r"""\\+[nrt]|\\(?=\s)|["'`][\s+.,\\]*["'`]"""
+JOINTS = re.compile(JOINT, re.ASCII)
+ARMOURED = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[^-]|-(?!----))+)-----END [A-Z ]*PRIVATE KEY-----")
+HEADERS = re.compile(r"\s*(?:[A-Za-z0-9-]+:[^\n]*\n\s*)*", re.ASCII)
+CIPHER = re.compile(r"^DEK-Info:\s*[A-Z0-9-]+,((?:[0-9A-Fa-f]{16}){1,2})\s*$", re.ASCII | re.MULTILINE)
+#: The first line of a key in base64, and a line after it.
+BASE64 = re.compile(r"[Mb](?:(?<![A-Za-z0-9+/].)|(?<=\\[nrt].))[A-Za-z0-9+/]{39,}={0,2}")
+NEXT_LINE = re.compile(rf"(?:{JOINT}|\s)+([A-Za-z0-9+/]+)={{0,2}}", re.ASCII)
 LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{64,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])e[wy][A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
@@ -96,6 +103,49 @@ def from_base64(text: str) -> bytes:
         return b""
 
 
+def is_armoured_key(body: str) -> bool:
+    """Whether the text between a key's markers holds one, as it is or encrypted by the cipher that its headers name."""
+    lines = JOINTS.sub("\n", body)
+    headers = HEADERS.match(lines)[0]
+    data = from_base64("".join(lines[len(headers):].split()))
+    cipher = CIPHER.search(headers)
+    # The start value is as long as the cipher's blocks, which encrypted data fills.
+    return is_private_key(data) or bool(cipher and data and len(data) % (len(cipher[1]) // 2) == 0)
+
+
+def key_size(data: bytes) -> int:
+    """How many bytes a key has by its own lengths, or how many it takes to know more."""
+    if data.startswith(OPENSSH):
+        at = len(OPENSSH)
+        for part in range(5):  # cipher, key derivation, its options, public key and private key
+            at += 4 * (part == 3)  # the number of keys
+            if at + 4 > len(data):
+                return at + 4
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+        return at
+    if data[0] != SEQUENCE:
+        return 0
+    size = data[1] & 0x7F
+    return 2 + size + int.from_bytes(data[2:2 + size], "big") if data[1] & 0x80 else 2 + size
+
+
+def key_end(text: str, first: re.Match) -> int | None:
+    """Where a key in base64 ends that starts with the line ``first``, or None if there is none."""
+    lines, end = [first[0].rstrip("=")], first.end()
+    count, wanted, more = len(lines[0]), 0, True
+    while more:
+        joined = "".join(lines)
+        wanted = -(-4 * key_size(from_base64(joined[:-1] if count % 4 == 1 else joined)) // 3)
+        if count == wanted and is_private_key(from_base64(joined)):
+            return end
+        more = count < wanted
+        while count < wanted and more:
+            if more := NEXT_LINE.match(text, end):
+                lines.append(more[1])
+                count, end = count + len(more[1]), more.end()
+    return first.end() if is_private_key(from_base64(lines[0])) else None
+
+
 def signs(token: str) -> bool:
     """Whether a token's first part is a header that names an algorithm."""
     try:
@@ -110,10 +160,11 @@ def find_secrets(text: str) -> list[Span]:
     spans = [Span(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
     spans += [Span(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    keys = [m for m in ARMOURED.finditer(text) if is_private_key(from_base64("".join(m[1].split())))]
-    keys += [m for m in BASE64.finditer(text) if m[0][0] in "Mb" and is_private_key(from_base64(m[0].rstrip("=")))]
-    keys += [m for m in LONG_HEX.finditer(text) if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
-    spans += {Span(m.start(), 3, m.end()) for m in keys}
+    armoured = [m.span() for m in ARMOURED.finditer(text) if is_armoured_key(m[1])]
+    keys = armoured + [(m.start(), end) for m in BASE64.finditer(text)
+                       if not any(a < m.start() < b for a, b in armoured) and (end := key_end(text, m))]
+    keys += [m.span() for m in LONG_HEX.finditer(text) if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
+    spans += {Span(start, 3, end) for start, end in keys}
     spans += [Span(m.start(), 4, m.end()) for m in TOKEN.finditer(text) if signs(m[0])]
     return sorted(spans)
 

@@ -209,6 +209,39 @@ def test_secrets():
     assert secrets.find_secrets("paſſword=abcdefghijklmnop") == []
 
 
+def test_private_keys_in_strings_with_headers_and_wrapped():
+    import base64
+    import json
+
+    def field(data):
+        return len(data).to_bytes(4, "big") + data
+
+    # Made-up keys, shaped like real ones but holding no secret.
+    numbers = b"".join(b"\x02\x20" + bytes([i]) * 32 for i in range(1, 9))
+    der = b"\x30\x82" + (len(numbers) + 3).to_bytes(2, "big") + b"\x02\x01\0" + numbers
+    openssh = b"openssh-key-v1\0" + b"".join(map(field, (b"aes256-ctr", b"bcrypt", b"s" * 24))) + b"\0\0\0\1" + field(
+        b"p" * 51) + field(b"k" * 160)
+
+    def wrapped(data, width=64):
+        text = base64.b64encode(data).decode()
+        return "\n".join(text[i:i + width] for i in range(0, len(text), width))
+
+    def armoured(body):
+        return f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END RSA PRIVATE KEY-----"
+
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC," + "0A" * 16 + "\n\n"
+    plain = armoured(wrapped(der))
+    keys = [plain, json.dumps(plain)[1:-1], json.dumps(json.dumps(plain))[3:-3], plain.replace("\n", '\\n" +\n    "'),
+            armoured("Comment: made up\n\n" + wrapped(der)), armoured(headers + wrapped(b"\x8f" * 160)),
+            wrapped(der), wrapped(der, 76).replace("\n", "\r\n  "), json.dumps(wrapped(der))[1:-1], wrapped(openssh, 70)]
+    for key in keys:
+        for before, after in (("see ", "\nthe end"), ('{"key": "', '\\n", "id": 1}')):
+            found = [s for s in secrets.find_secrets(before + key + after) if secrets.KINDS[s.order] == "key"]
+            assert [(s.start, s.end) for s in found] == [(len(before), len(before) + len(key))], key
+    for other in (armoured(wrapped(b"k" * 160)), armoured(headers + wrapped(b"\x8f" * 161)), wrapped(der[:-1]), wrapped(b"0" + der)):
+        assert not [s for s in secrets.find_secrets(other) if secrets.KINDS[s.order] == "key"]
+
+
 def test_language_model(docs, rows):
     def tokens(text):
         return [*(text or "").encode().lower().split(), b"\n"]
