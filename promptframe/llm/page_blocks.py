@@ -13,6 +13,8 @@ option p pre search section select summary table tbody td textarea tfoot th thea
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as part of the page.
 HIDDEN_TAGS = frozenset("head noscript script style svg template title".split())
+#: Elements that can stand in a page's head; any other, or text, ends a head without an end tag.
+HEAD_TAGS = frozenset("base link meta noscript script style template title".split())
 #: A start tag ends these open elements of the same kind.
 ENDS_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
@@ -51,7 +53,13 @@ class _Reader(HTMLParser):
     def _leave(self, at: int) -> None:
         del self.open[at:]
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self._end_head()
         if tag in BLOCK_TAGS:
             self.flush()
             for at in range(len(self.open) - 1, -1, -1):
@@ -78,6 +86,8 @@ class _Reader(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if any(tag in HIDDEN_TAGS for tag, _, _ in self.open):
             return
         self.pieces.append(data)

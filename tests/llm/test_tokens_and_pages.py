@@ -69,6 +69,12 @@ def test_page_text(spark):
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("start", ["<body>", "<p>", "", "<img src=a>", "</head><body>"])
+def test_a_head_may_lack_its_end(start):
+    page = f"<html><head><meta charset=utf-8><title>No</title><style>p {{}}</style>\n{start}Shown text.<p>And more."
+    assert [b.text for b in page_blocks.read_blocks(page)] == ["Shown text.", "And more."]
+
+
 def test_accuracy_on_unseen_layouts():
     texts = list(page_layouts.FILLER)
     model = main_text.fit([page_blocks.read_blocks(p) for p in page_layouts.labelled_pages(texts, 400, 1)])
