@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -45,3 +46,18 @@ def map_batches(df: DataFrame, start: Callable[[], Callable[[pa.RecordBatch], It
 def pack(df: DataFrame) -> Column:
     """All columns of ``df`` as one value, so that helper columns can't clash with them."""
     return F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in df.columns])
+
+
+def map_rows(df: DataFrame, run: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str, most: int = 1000) -> DataFrame:
+    """Feed the rows of each task, in their order, to a generator and collect the rows it yields.
+
+    Rows pass one by one, so a group of rows that follow each other may be larger than memory.
+    """
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+
+    def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = run(row for batch in source for row in zip(*(c.to_pylist() for c in batch.columns)))
+        while rows := list(islice(found, most)):
+            yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
+
+    return df.mapInArrow(batches, schema)

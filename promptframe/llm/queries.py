@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from promptframe.llm import (
     bpe,
+    collocations,
     exact_dedup,
     language_model,
     licenses,
     main_text,
     mixing,
     quality_rules,
+    repeats,
     secrets,
     simhash,
     token_counts,
@@ -68,3 +70,13 @@ def page_main_text(spark: SparkSession, source: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Text measurements of each document and whether it is good enough to train on."""
     return quality_rules.quality_report(read_table(spark, source, "documents"), read_table(spark, source, "labels"))
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes or more that stand earlier in the corpus."""
+    return repeats.remove_repeats(read_table(spark, source, "documents"), 100).drop("kept")
+
+
+def phrase_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """The phrases of each language that stand together far more often than by chance."""
+    return collocations.collocations(read_table(spark, source, "documents"))
