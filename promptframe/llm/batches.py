@@ -56,7 +56,8 @@ def map_rows(df: DataFrame, run: Callable[[Iterator[tuple]], Iterator[tuple]], s
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = run(row for batch in source for row in zip(*(c.to_pylist() for c in batch.columns)))
+        parts = (batch.slice(at, most) for batch in source for at in range(0, batch.num_rows, most))
+        found = run(row for part in parts for row in zip(*(c.to_pylist() for c in part.columns)))
         while rows := list(islice(found, most)):
             yield pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(zip(*rows), arrow)], schema=arrow)
 

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from promptframe.llm.batches import map_batches, text_of
+from promptframe.llm.bitmaps import BitMap
 from promptframe.session import materialize
 
 #: Characters that end a piece of text, written as line breaks, and the tab as a space.
@@ -33,7 +34,6 @@ LONGEST = 3
 #: Words in a block: few enough for three word numbers to fit 63 bits together.
 BLOCK_WORDS = 1_400_000
 PART_BYTES = 1 << 20
-BITMAP_BITS = 32_768
 
 
 def words_of(text: bytes) -> Iterator[list[bytes]]:
@@ -104,39 +104,19 @@ def phrase_hashes(hashes: np.ndarray, phrases: np.ndarray, lang: int) -> np.ndar
     return out
 
 
-class Filter:
-    """Which phrases of two and of three words may be frequent, as bits at their hashes."""
-
-    def __init__(self, bits: int):
-        self.bits = bits
-        self.maps: list[np.ndarray] = []
-
-    def may_hold(self, hashes: np.ndarray, which: int) -> np.ndarray:
-        at = hashes >> np.uint64(2) & np.uint64(self.bits - 1)
-        return (self.maps[which][at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-    def worth_counting(self, word_hashes: np.ndarray, phrases: np.ndarray, lang: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of each phrase, and whether all that is known so far lets it be frequent."""
-        hashes = phrase_hashes(word_hashes, phrases, lang)
-        wanted = np.ones(len(hashes), dtype=bool)
-        size = len(phrases)
-        if size > 2:
-            for i in range(size - 1):
-                wanted &= self.may_hold(phrase_hashes(word_hashes, phrases[i:i + 2], lang), 0)
-        if size - 2 < len(self.maps):
-            wanted &= self.may_hold(hashes, size - 2)
-        return hashes, wanted
-
-    def add(self, hashes: DataFrame) -> None:
-        """Set the bits of a column ``key`` of hashes; what is fetched has the size of the map, whatever the input."""
-        at = F.shiftrightunsigned("key", 2).bitwiseAND(F.lit(self.bits - 1)) + 1
-        rows = hashes.select(F.bitmap_bucket_number(at).alias("bucket"), F.bitmap_bit_position(at).alias("bit")).groupBy(
-            "bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
-        new = np.zeros(self.bits // 8, dtype=np.uint8)
-        for row in rows.toLocalIterator():
-            start = (row["bucket"] - 1) * BITMAP_BITS // 8
-            new[start:start + BITMAP_BITS // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
-        self.maps.append(new)
+def may_be_frequent(maps: list[BitMap], word_hashes: np.ndarray, phrases: np.ndarray, lang: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each phrase, and whether all that is known so far lets it be frequent.
+
+    ``maps`` has the frequent phrases of two words, of three, and so on, as far as they are known.
+    """
+    size = len(phrases)
+    hashes = phrase_hashes(word_hashes, phrases, lang)
+    wanted = np.ones(len(hashes), dtype=bool)
+    for i in range(size - 1 if size > 2 else 0):
+        wanted &= maps[0].may_hold(phrase_hashes(word_hashes, phrases[i:i + 2], lang))
+    if size - 2 < len(maps):
+        wanted &= maps[size - 2].may_hold(hashes)
+    return hashes, wanted
 
 
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, Block, np.ndarray, int]]:
@@ -149,7 +129,7 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, Block, np.ndarray
             yield lang, block, hashes, xxhash.xxh3_64_intdigest(lang)
 
 
-def mine_shards(docs: DataFrame, size: int, known: Filter, least: int, shards: int) -> DataFrame:
+def mine_shards(docs: DataFrame, size: int, known: list[BitMap], least: int, shards: int) -> DataFrame:
     """Hashes ``key`` of all phrases of ``size`` words that are frequent in a shard."""
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
@@ -159,7 +139,7 @@ def mine_shards(docs: DataFrame, size: int, known: Filter, least: int, shards: i
         def step(batch: pa.RecordBatch) -> Iterator[dict]:
             for lang, block, word_hashes, lang_hash in _by_language(batch):
                 phrases, times = block.phrases(size)
-                hashes, wanted = shared.value.worth_counting(word_hashes, phrases, lang_hash)
+                hashes, wanted = may_be_frequent(shared.value, word_hashes, phrases, lang_hash)
                 # The lowest two bits name the shard, so one number is the whole key.
                 keys = hashes[wanted] & ~np.uint64(3) | np.uint64(shard)
                 yield {"key": keys.view(np.int64), "times": times[wanted]}
@@ -170,7 +150,7 @@ def mine_shards(docs: DataFrame, size: int, known: Filter, least: int, shards: i
     return local.where(F.col("times") >= -(-least // shards)).select("key")
 
 
-def count_exactly(docs: DataFrame, known: Filter) -> DataFrame:
+def count_exactly(docs: DataFrame, known: list[BitMap]) -> DataFrame:
     """Occurrences ``f`` of each word and each phrase that may be frequent; size 0 has all words of a language."""
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
@@ -182,7 +162,7 @@ def count_exactly(docs: DataFrame, known: Filter) -> DataFrame:
                     if size == 1:
                         yield {"lang": [lang], "size": [0], "phrase": [""], "f": [int(times.sum())]}
                     else:
-                        wanted = shared.value.worth_counting(word_hashes, phrases, lang_hash)[1]
+                        wanted = may_be_frequent(shared.value, word_hashes, phrases, lang_hash)[1]
                         phrases, times = phrases[:, wanted], times[wanted]
                     words = [[block.words[i] for i in column.tolist()] for column in phrases]
                     yield {"lang": [lang] * len(times), "size": np.full(len(times), size, dtype=np.int32),
@@ -216,12 +196,12 @@ def collocations(docs: DataFrame, least: int = 10, covered_percent: int = 50, mo
     every task.  For good speed it should exceed the number of frequent phrases several times; the
     result doesn't depend on it.
     """
-    if not 1 <= shards <= 4 or filter_bits % BITMAP_BITS or filter_bits & (filter_bits - 1):
-        raise ValueError("shards must be 1 to 4, and filter_bits a power of two of at least 32768")
+    if not 1 <= shards <= 4:
+        raise ValueError("shards must be 1 to 4")
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_of().alias("text"))
-    known = Filter(filter_bits)
+    known: list[BitMap] = []
     for size in range(2, LONGEST + 1):
-        known.add(mine_shards(texts, size, known, least, shards))
+        known.append(BitMap(mine_shards(texts, size, known, least, shards), filter_bits))
     counts = materialize(count_exactly(texts, known).where((F.col("f") >= least) | (F.col("size") == 0)))
 
     frequent = counts.where("size > 1").select("lang", "size", "phrase", F.col("f").alias("a"), F.split("phrase", " ").alias("w"))

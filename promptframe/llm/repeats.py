@@ -32,12 +32,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promptframe.llm.batches import map_batches, map_rows, text_of
+from promptframe.llm.bitmaps import BitMap
 from promptframe.session import materialize
 
 #: Texts are hashed in blocks whose positions fit these bits; longer texts are cut, windows are not.
-PLACE_BITS = 20
-PIECE_BYTES = 1 << 18
+PLACE_BITS = 18
+PIECE_BYTES = 1 << 16
 MULTIPLIER = 0x9E3779B97F4A7C15
+#: Texts that are copied at once when some of a batch are chosen.
+COPIED_ROWS = 500
 DIFFERENT = -1
 
 
@@ -114,8 +117,12 @@ class Runs:
                    hashes[anchor[first]].view(np.int64), np.array(texts_of, dtype=np.uint64).view(np.int64))
 
 
-def run_rows(docs: DataFrame, length: int) -> DataFrame:
-    """``doc``, ``gram``, ``run`` (hash of its text) and ``place`` (start and windows in one number) of all runs."""
+def run_rows(docs: DataFrame, length: int, grams: BitMap | None = None) -> DataFrame:
+    """``doc``, ``gram``, ``run`` (hash of its text) and ``place`` (start and windows in one number) of all runs.
+
+    With ``grams``, runs are left out whose gram is not in that set.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(grams)
 
     def start():
         runs = Runs(length)
@@ -126,6 +133,8 @@ def run_rows(docs: DataFrame, length: int) -> DataFrame:
                 order = np.lexsort((first, run, gram, number))  # of equal runs in a text, the first is enough
                 new = np.r_[True, np.any([np.diff(x[order]) != 0 for x in (number, gram, run)], axis=0)]
                 keep = order[new]
+                if shared.value:
+                    keep = keep[shared.value.may_hold(gram[keep].view(np.uint64))]
                 yield {"doc": ids.take(pa.array(number[keep])), "gram": gram[keep], "run": run[keep],
                        "place": first[keep] * length + more[keep]}
 
@@ -187,10 +196,29 @@ def later_occurrences(contexts: list[tuple], length: int) -> Iterator[tuple]:
         yield from ((doc, at, at + size) for doc, at in spots[1:])
 
 
-def slices(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+def only_in(docs: DataFrame, wanted: BitMap, inside: bool = True) -> DataFrame:
+    """``doc`` and ``text`` (as bytes) of the documents that may be in a set, or of all others."""
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+
+    def start():
+        def step(batch: pa.RecordBatch) -> Iterator[dict]:
+            for at in range(0, batch.num_rows, COPIED_ROWS):
+                part = batch.slice(at, COPIED_ROWS)
+                held = shared.value.may_hold(part.column("hash").to_numpy().view(np.uint64))
+                chosen = part.filter(pa.array(held == inside))
+                yield {"doc": chosen.column("doc"), "text": chosen.column("text")}
+
+        return step
+
+    kind = docs.schema["doc"].dataType.simpleString()
+    return map_batches(docs.select("doc", F.col("text").cast("binary").alias("text"), F.xxhash64("doc").alias("hash")),
+                       start, f"doc {kind}, text binary")
+
+
+def slices(docs: DataFrame, wanted: DataFrame, length: int, map_bits: int) -> DataFrame:
     """The text of wanted runs: ``gram``, ``doc``, ``start`` and ``bytes``."""
     kind = docs.schema["doc"].dataType.simpleString()
-    by_doc = wanted.groupBy("doc").agg(F.collect_list(F.struct("gram", "place")).alias("runs"))
+    by_doc = materialize(wanted.groupBy("doc").agg(F.collect_list(F.struct("gram", "place")).alias("runs")))
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc, text, runs in rows:
@@ -198,7 +226,7 @@ def slices(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 start, more = divmod(run["place"], length)
                 yield run["gram"], doc, start, text[start:start + more + length]
 
-    joined = docs.select("doc", F.col("text").cast("binary").alias("text")).join(by_doc, "doc")
+    joined = only_in(docs, BitMap(by_doc.select(F.xxhash64("doc")), map_bits)).join(by_doc, "doc")
     return map_rows(joined.select("doc", "text", "runs"), cut, f"gram long, doc {kind}, start long, bytes binary")
 
 
@@ -234,16 +262,16 @@ def compare_windows(contexts: DataFrame, length: int) -> DataFrame:
     return windows.join(first, "window").where(spot > F.col("first")).select("doc", "start", (F.col("start") + length).alias("end"))
 
 
-def later_runs(docs: DataFrame, length: int, block_rows: int) -> DataFrame:
+def later_runs(docs: DataFrame, length: int, block_rows: int, map_bits: int) -> DataFrame:
     """``doc``, ``start`` and ``end`` of passages that also start earlier, but for runs that a text repeats whole."""
-    rows = run_rows(docs, length)
-    grams = rows.groupBy("gram").agg(F.min("run").alias("low"), F.max("run").alias("high"), F.min("doc").alias("first"),
-                                     F.count("*").alias("n")).where("n > 1")
-    known = materialize(rows.join(grams.select("gram", "first", (F.col("low") == F.col("high")).alias("alike")), "gram").where(
+    grams = materialize(run_rows(docs, length).groupBy("gram").agg(F.min("run").alias("low"), F.max("run").alias("high"), F.min("doc").alias("first"),
+        F.count("*").alias("n")).where("n > 1").select("gram", "first", F.expr("low = high").alias("alike")))
+    rows = run_rows(docs, length, BitMap(grams.select("gram"), map_bits))
+    known = materialize(rows.join(grams, "gram").where(
         "not alike or doc > first").drop("first"))
     several = known.where("not alike").drop("alike")
     marked = several.join(several.groupBy("gram", "run").agg(F.min("doc").alias("first")), ["gram", "run"])
-    contexts = materialize(slices(docs, marked.where("doc = first").select("doc", "gram", "place"), length))
+    contexts = materialize(slices(docs, marked.where("doc = first").select("doc", "gram", "place"), length, map_bits))
     whole = known.where("alike").select("doc", "place").union(marked.where("doc > first").select("doc", "place"))
     found = whole.select("doc", F.expr(f"place div {length}").alias("start"),
                          F.expr(f"place div {length} + place % {length} + {length}").alias("end"))
@@ -264,7 +292,7 @@ def _keep(spans: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
     return left + [(at, size)] * (at < size)
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, block_rows: int = 4_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, block_rows: int = 4_000, map_bits: int = 1 << 27) -> DataFrame:
     """What is left of each text without passages of ``length`` or more bytes that start earlier too.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one; occurrences may
@@ -274,13 +302,17 @@ def remove_repeats(docs: DataFrame, length: int = 100, block_rows: int = 4_000)
 
     Rows with the same id and text count as one document, and with the same id and different texts
     come in the order of the texts' digests.  Missing ids come first.  An empty table gives an empty result.
+
+    ``map_bits``, a power of two, is the size of bit maps that spare tasks from sending what can't repeat.
+    It should exceed the number of repeated grams, about one for 40 bytes, several times; the result doesn't depend on it.
     """
     texts = docs.select(F.col("doc_id").alias("doc"), text_of().alias("text"))
     if not texts.groupBy("doc").count().where("count > 1 or doc is null").isEmpty():
         texts = texts.select(F.struct("doc", F.sha2("text", 256).alias("digest")).alias("doc"), "text")
     kind = texts.schema["doc"].dataType.simpleString()
-    spans = later_runs(texts.distinct() if kind.startswith("struct") else texts, length, block_rows).groupBy("doc").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans"))
+    found = later_runs(texts.distinct() if kind.startswith("struct") else texts, length, block_rows, map_bits)
+    spans = materialize(found.groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+    marked = BitMap(spans.select(F.xxhash64("doc")), map_bits)
 
     def remove(rows: Iterator[tuple]) -> Iterator[tuple]:
         runs = Runs(length)
@@ -297,7 +329,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, block_rows: int = 4_000)
             gaps = len(left) + 1 - (bool(left) and left[0][0] == 0) - (bool(left) and left[-1][1] == len(text))
             yield doc, len(text), len(text) - len(kept), gaps if text else 0, hashlib.sha256(kept).hexdigest(), kept
 
-    out = map_rows(texts.select("doc", F.col("text").cast("binary").alias("text")).join(spans, "doc", "left").select(
-        "doc", "text", "spans"), remove,
-        f"doc {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary", most=200)
+    # Only texts with something to remove travel to it; all others are done where they are read.
+    whole = only_in(texts, marked, inside=False).select("doc", "text", F.lit(None))
+    out = map_rows(only_in(texts, marked).join(spans, "doc", "left").select("doc", "text", "spans").union(whole), remove,
+                   f"doc {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary", most=200)
     return out.select((F.col("doc.doc") if kind.startswith("struct") else F.col("doc")).alias("doc_id"), *out.columns[1:])

@@ -42,7 +42,7 @@ def _expected(rows, length):
 def test_remove_repeats(spark, block_rows):
     texts = _texts()
     docs = spark.createDataFrame([(i, t, None, 1, 2) for i, t in enumerate(texts)], SCHEMA).repartition(3)
-    got = repeats.remove_repeats(docs, 30, block_rows).collect()
+    got = repeats.remove_repeats(docs, 30, block_rows, 1 << 15).collect()
     assert Counter(map(tuple, got)) == _expected([(i, t or "") for i, t in enumerate(texts)], 30)
 
 
