@@ -35,6 +35,11 @@ def rating(label: Column) -> Column:
     return F.when(text.rlike(_RATING_TEXT), text.try_cast("int"))
 
 
+def without_zero_decimals(label: Column) -> Column:
+    """A label without outer white space and, after a whole number, without a point and zeros."""
+    return F.regexp_replace(strip(label), r"^([+-]?[0-9]+)\.0+$", "$1")
+
+
 def rating_route(r: Column, threshold: int = RATING_THRESHOLD) -> Column:
     """'apology' below the threshold, 'thanks' otherwise, NULL for no rating."""
     return F.when(r < F.lit(threshold), F.lit("apology")).when(r >= F.lit(threshold), F.lit("thanks"))

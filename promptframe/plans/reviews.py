@@ -21,6 +21,7 @@ from promptframe.functions.names import made_up_name, made_up_name_sql
 from promptframe.functions.prompts import (
     APOLOGY_INSTRUCTION, NAME_LEAD_IN, PROMPT_CAP, THANKS_INSTRUCTION, cap, capped_review_prompt, clean_prompt, rating,
     rating_route, review_prompt,
+    without_zero_decimals,
 )
 from promptframe.functions.text import code_points
 from promptframe.operators.backends import (
@@ -269,20 +270,21 @@ def reply_from_csv(spark: SparkSession, location: str, backend, out_location: st
                    on_error: str = "record") -> DataFrame:
     """Self-hosted replies over a headered CSV of named reviews, types inferred from the file.
 
-    Every input column is kept.  A label inferred as a number is routed by its
-    decimal text, so 3 and '3' take the same route.
+    Every input column is kept as it was read.  The rating is the whole number that a label
+    denotes, whatever type was inferred: 3, '3' and '3.0' take the same route.
     """
     from promptframe.sources.csv import read_csv_inferred
 
     raw = read_csv_inferred(spark, location)
-    label = F.col("label")
-    if raw.schema["label"].dataType.typeName() in ("integer", "long", "short", "byte", "decimal", "double", "float"):
-        # A number's decimal text: integral values as plain integers (3.0 reads as 3).
-        label = F.when(label == F.floor(label), F.floor(label).cast("string")).otherwise(label.cast("string"))
-    named = raw.withColumn("label", label.cast("string"))
+    value = F.col("label").cast("string")
+    if isinstance(raw.schema["label"].dataType, T.NumericType):
+        # A large number's text would have an exponent.
+        value = F.when(F.col("label") == F.floor("label"), F.floor("label").cast("string")).otherwise(value)
+    named = raw.withColumns({"_read": F.col("label").cast("string"), "label": without_zero_decimals(value)})
     if "review_id" in named.columns:
         named = named.withColumn("review_id", F.col("review_id").cast("bigint"))
-    return write_table(selfhosted_replies(named, backend, on_error), out_location)
+    replied = selfhosted_replies(named, backend, on_error).withColumn("label", F.col("_read")).drop("_read")
+    return write_table(replied, out_location)
 
 
 # --- export -----------------------------------------------------------------

@@ -2,6 +2,8 @@
 
 import os
 
+import re
+
 import pytest
 
 from promptframe.operators.backends import DigestBackend, ModelError, prompt_digest
@@ -100,16 +102,32 @@ def test_reply_from_headered_csv_keeps_columns(spark, sf001, scratch):
     out = R.reply_from_csv(spark, scratch + "/csv", DigestBackend(), scratch + "/out")
     assert out.columns == R.REPLY_COLUMNS
     capped = {r.review_id: r.capped_prompt for r in R.capped_prompts_from(R.review_prompts_from(named)).collect()}
-    plain = {r.review_id for r in named.collect() if r.label is not None and r.label.isdigit() and r.label.isascii()}
+    decimal = {r.review_id for r in named.collect() if re.fullmatch(r"\s*[+-]?[0-9]+\.0+\s*", r.label or "")}
     got = out.collect()
     assert len(got) == len(capped)
     for r in got:
-        if r.review_id in plain:
+        if r.review_id not in decimal:  # these have no prompt in the other jobs
             p = capped[r.review_id]
             assert r.response == (prompt_digest(p) if p is not None else None)
         assert (r.response is None) == (r.error is not None)
 
 
+@pytest.mark.parametrize("others", [[], ["3.0", "1.5e7"], ["x", "\uff14", "2.5", " 2 ", "1.0", "-7.00", "3.", "99999999999.0"]])
+def test_equal_ratings_from_csv_route_alike(spark, scratch, others):
+    # Made-up labels; with each further set, Spark infers another type for the column.
+    labels = ["3", "1", *others]
+    rows = [(i, label, "Fine stay.", "Ann") for i, label in enumerate(labels)]
+    write_csv(spark.createDataFrame(rows, "review_id long, label string, text string, name string"), scratch + "/csv", header=True)
+    got = {r.review_id: r for r in R.reply_from_csv(spark, scratch + "/csv", DigestBackend(), scratch + "/out").collect()}
+    thanks, apology = got[0].response, got[1].response
+    want = {"3.0": thanks, "1.5e7": thanks, " 2 ": apology, "1.0": apology, "-7.00": apology}
+    assert thanks and apology and thanks != apology
+    for i, label in enumerate(others, 2):
+        assert (got[i].response, got[i].error) == ((want[label], None) if label in want else (None, "invalid_label"))
+    if "x" in others:
+        assert [got[i].label for i in range(len(labels))] == labels
+
+
 def test_reply_job_raises_when_asked_to(spark, sf0001):
     # With on_error='raise' a request that still fails after its retries fails the job.
     with pytest.raises(Exception):
