@@ -26,7 +26,7 @@ from promptframe.functions.prompts import render_lines, sql_of_reply, template
 from promptframe.functions.text import is_blank, squeeze_spaces, strip
 from promptframe.operators.backends import CODEGEN_SETTINGS, backend_from_conf
 from promptframe.operators.inference import generate
-from promptframe.operators.sqlcheck import SqlChecker
+from promptframe.operators.sqlcheck import SqlChecker, may_be_sql
 from promptframe.session import materialize, run_folder, table_location
 from promptframe.sources.tables import first_n, read_table, write_table
 
@@ -120,7 +120,8 @@ def check_drafts(drafts: DataFrame, questions: DataFrame) -> DataFrame:
     joined = drafts.join(q, "question_id", "left").select(
         "draft_id", "question_id", "table", "drafted_at", sql_of_reply(F.col("reply")).alias("query"))
     early = (F.when(F.col("table").isNull() | ~F.col("table").isin(KNOWN_TABLES), F.lit("unknown_question"))
-             .when(is_blank(F.col("query")), F.lit("empty")))
+             .when(is_blank(F.col("query")), F.lit("empty"))
+             .when(~may_be_sql(spark, F.col("query")), F.lit("syntax_error")))
     # Stored before it is checked: a model asked again might write other text than was checked.
     staged = materialize(joined.withColumn("_early", early))
     pairs = staged.where(F.col("_early").isNull()).select("query", "table").distinct()
@@ -156,6 +157,8 @@ ANSWER_SCHEMA = T.StructType([
     T.StructField("answer", T.StringType()),
 ])
 
+FAILURE_SCHEMA = T.StructType([T.StructField("query_key", T.StringType()), T.StructField("error", T.StringType())])
+
 
 def query_key(table: str, query: str) -> str:
     return hashlib.md5(f"{table}\u0000{query}".encode("utf-8")).hexdigest()
@@ -204,7 +207,7 @@ def run_queries(spark: SparkSession, source: str, accepted: DataFrame, folder: s
     register_views(spark, source)
     distinct = accepted.select("table", "query").distinct()
     answers_dir = posixpath.join(folder, "answers")
-    failures: list[tuple[str, str]] = []
+    failures_dir = posixpath.join(folder, "failures")
 
     def write(frames: list[DataFrame], name: str) -> None:
         df = frames[0]
@@ -214,15 +217,15 @@ def run_queries(spark: SparkSession, source: str, accepted: DataFrame, folder: s
 
     for number, rows in enumerate(row_pieces(distinct, chunk)):
         frames: list[tuple[str, str, DataFrame]] = []
+        failures: list[tuple[str, str]] = []
         for table, query in sorted((r["table"], r["query"]) for r in rows):
             try:
                 frames.append((table, query, _answer_frame(spark, table, query)))
             except Exception as exc:
                 failures.append((query_key(table, query), _message(exc)))
-        if not frames:
-            continue
         try:
-            write([f for _, _, f in frames], f"chunk-{number:08d}")
+            if frames:
+                write([f for _, _, f in frames], f"chunk-{number:08d}")
         except Exception:
             for table, query, frame in frames:
                 key = query_key(table, query)
@@ -230,10 +233,16 @@ def run_queries(spark: SparkSession, source: str, accepted: DataFrame, folder: s
                     write([frame], f"single-{key}")
                 except Exception as exc:
                     failures.append((key, _message(exc)))
-    answers = (spark.read.schema(ANSWER_SCHEMA).option("recursiveFileLookup", "true").parquet(answers_dir)
-               if _exists(spark, answers_dir) else spark.createDataFrame([], ANSWER_SCHEMA))
-    fails = spark.createDataFrame(failures, "query_key string, error string")
-    return answers, fails
+        if failures:
+            spark.createDataFrame(failures, FAILURE_SCHEMA).write.parquet(posixpath.join(failures_dir, f"chunk-{number:08d}"))
+    return _written(spark, answers_dir, ANSWER_SCHEMA), _written(spark, failures_dir, FAILURE_SCHEMA)
+
+
+def _written(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """All that was written below ``folder``, if anything."""
+    if not _exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
