@@ -157,6 +157,7 @@ ANSWER_SCHEMA = T.StructType([
     T.StructField("answer", T.StringType()),
 ])
 
+FINGERPRINT = T.StructField("fingerprint", T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())]))
 FAILURE_SCHEMA = T.StructType([T.StructField("query_key", T.StringType()), T.StructField("error", T.StringType())])
 
 
@@ -180,12 +181,13 @@ def distinct_names(names: list[str]) -> list[str]:
     return out
 
 
-def _answer_frame(spark: SparkSession, table: str, query: str) -> DataFrame:
+def _answer_frame(spark: SparkSession, table: str, query: str, fingerprint: Callable[[DataFrame], Column] | None) -> DataFrame:
     result = spark.sql(query)
     result = result.toDF(*distinct_names(result.columns))
     row = F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in result.columns])
-    return result.select(F.lit(query_key(table, query)).alias("query_key"),
-                         F.monotonically_increasing_id().alias("position"), F.to_json(row, JSON_OPTIONS).alias("answer"))
+    more = [fingerprint(result).alias("fingerprint")] if fingerprint else []
+    return result.select(F.lit(query_key(table, query)).alias("query_key"), F.monotonically_increasing_id().alias("position"),
+                         F.to_json(row, JSON_OPTIONS).alias("answer"), *more)
 
 
 def row_pieces(df: DataFrame, size: int) -> Iterator[list]:
@@ -196,13 +198,14 @@ def row_pieces(df: DataFrame, size: int) -> Iterator[list]:
 
 
 def run_queries(spark: SparkSession, source: str, accepted: DataFrame, folder: str,
-                chunk: int = 64) -> tuple[DataFrame, DataFrame]:
+                chunk: int = 64, fingerprint: Callable[[DataFrame], Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """Run each distinct accepted (table, query) once over the whole table.
 
     Returns (answers, failures): answers hold ``query_key``, ``position`` (which grows in the
     order of the query's rows) and one JSON row per answer row; failures hold ``query_key`` and the error for queries Spark
     could not analyse or run.  Queries are fetched ``chunk`` at a time and run in one
-    write job; a chunk that fails at run time is retried query by query.
+    write job; a chunk that fails at run time is retried query by query.  ``fingerprint`` makes a column
+    of that name from each result, stored with its rows.
     """
     register_views(spark, source)
     distinct = accepted.select("table", "query").distinct()
@@ -220,7 +223,7 @@ def run_queries(spark: SparkSession, source: str, accepted: DataFrame, folder: s
         failures: list[tuple[str, str]] = []
         for table, query in sorted((r["table"], r["query"]) for r in rows):
             try:
-                frames.append((table, query, _answer_frame(spark, table, query)))
+                frames.append((table, query, _answer_frame(spark, table, query, fingerprint)))
             except Exception as exc:
                 failures.append((query_key(table, query), _message(exc)))
         try:
@@ -235,7 +238,8 @@ def run_queries(spark: SparkSession, source: str, accepted: DataFrame, folder: s
                     failures.append((key, _message(exc)))
         if failures:
             spark.createDataFrame(failures, FAILURE_SCHEMA).write.parquet(posixpath.join(failures_dir, f"chunk-{number:08d}"))
-    return _written(spark, answers_dir, ANSWER_SCHEMA), _written(spark, failures_dir, FAILURE_SCHEMA)
+    schema = T.StructType([*ANSWER_SCHEMA, FINGERPRINT]) if fingerprint else ANSWER_SCHEMA
+    return _written(spark, answers_dir, schema), _written(spark, failures_dir, FAILURE_SCHEMA)
 
 
 def _written(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

@@ -1,5 +1,6 @@
 import pytest
 
+from promptframe.plans import changes as C
 from promptframe.plans import trips as T
 from tests.oracle import assert_same
 
@@ -14,6 +15,7 @@ CASES = [
     (T.trip_monthly_summary, T.TRIP_MONTHLY_SUMMARY_SQL),
     (T.trip_data_quality, T.TRIP_DATA_QUALITY_SQL),
     (T.station_name_conflicts, T.STATION_NAME_CONFLICTS_SQL),
+    (C.trip_change_drivers, C.TRIP_CHANGE_DRIVERS_SQL),
 ]
 
 
