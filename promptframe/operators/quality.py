@@ -52,6 +52,11 @@ def value_text(rule: Rule, c: Column) -> Column:
     return strip(c.cast("string"))
 
 
+def is_missing(rule: Rule, c: Column) -> Column:
+    """Whether a value is NULL or a missing-value word."""
+    return c.isNull() | F.coalesce(value_text(rule, c).isin(MISSING_WORDS), F.lit(False))
+
+
 def _between(lo: int, hi: int) -> Callable[[Column, Column], Column]:
     return lambda text, value: ~value.between(lo, hi)
 
