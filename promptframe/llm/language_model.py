@@ -1,21 +1,24 @@
 """Score documents with a log-bilinear language model.
 
-The model predicts a word from the two before it.  Each context word has a vector, scaled
-by its distance; their sum is compared with the vectors of all words that may follow.
-It is trained with noise-contrastive estimation: telling the words of the corpus from
-words drawn by frequency, which needs no sum over the vocabulary.  Every task trains on all its
+The model knows every word of the corpus by its class: each of the most frequent words is a class
+of its own, and all others are grouped by their last two bytes, which tell languages and
+kinds of words apart.  It predicts the class of a word from the classes of the two before it, and then the
+word within its class by the word's count.  Each context class has a vector, scaled
+by its distance; their sum is compared with the vectors of all classes that may follow.
+It is trained with noise-contrastive estimation: telling the classes in the corpus from
+classes drawn by frequency, which needs no sum over all of them.  Every task trains on all its
 texts from the same start, and the results are averaged with their token counts as
 weights.  For scoring, one matrix product over all contexts gives the sums that
 turn scores into probabilities.
 
-The model knows the most frequent words; the others share one entry, and the corpus counts
-divide its probability among them.  Counts of very many words never meet in one place: those of
+Counts of very many words never meet in one place: those of
 frequent words, a fixed number, travel to the tasks, and the rest are joined.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -39,7 +42,7 @@ MOST_COUNTED = 500_000
 class Settings:
     """Sizes of the model and of what is sent to the tasks."""
 
-    vocabulary: int = 512
+    classes: int = 512
     width: int = 16
     noise: int = 16
     batch: int = 4096
@@ -188,29 +191,47 @@ def most_frequent(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
     return sorted(found, key=lambda pair: (-pair[1], pair[0]))
 
 
+def ending_of(word: bytes) -> int:
+    """A number for the last two bytes of a word."""
+    return zlib.crc32(word[-2:])
+
+
 class Lexicon:
-    """The frequent words with their counts, most frequent first, and the numbers the model has for them."""
+    """The frequent words with their counts, most frequent first, and the class of every word."""
 
-    def __init__(self, words: list[bytes], counts: np.ndarray, vocabulary: int):
+    def __init__(self, words: list[bytes], counts: np.ndarray, classes: int):
         self.number = {word: i for i, word in enumerate(words)}
         self.log_count = np.log10(np.append(counts, 0) + 0.5)
-        # The last place is for words that aren't in this list; the model's entry 0 is for all it doesn't know.
-        self.of_model = np.zeros(len(words) + 1, dtype=np.int64)
-        known = min(len(words), vocabulary - 1)
-        self.of_model[:known] = np.arange(1, known + 1)
-
-    def read(self, texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """All words of some texts, their numbers (-1: not in the list), and where each text starts."""
+        self.own = min(len(words), classes // 2)
+        self.endings = classes - self.own
+        self.listed = np.array([i if i < self.own else self.own + ending_of(w) % self.endings for i, w in enumerate(words)] + [0])
+
+    def class_sizes(self, counts: DataFrame) -> np.ndarray:
+        """For each class the counts of its words, each with half an occurrence more, and as much for words never seen."""
+        ending = (F.crc32(F.substring("word", -2, 2)) % self.endings).alias("ending")
+        sizes = np.append(10.0 ** self.log_count[:self.own], np.full(self.endings, 0.5))
+        for row in counts.groupBy(ending).agg(F.sum(F.col("count") + 0.5).alias("size")).collect():  # a row for each class at most
+            sizes[self.own + row["ending"]] += row["size"]
+        for word, i in self.number.items():
+            if i < self.own:
+                sizes[self.own + ending_of(word) % self.endings] -= sizes[i]
+        return sizes
+
+    def read(self, texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """All words of some texts, their numbers (-1: not in the list) and classes, and where each text starts."""
         rows = [words_of(t) for t in texts]
         starts = np.cumsum([0, *map(len, rows)])[:-1]
         words = list(chain.from_iterable(rows))
         get = self.number.get
-        return words, np.fromiter((get(w, -1) for w in words), dtype=np.int64, count=len(words)), starts
-
-    def contexts(self, numbers: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The model's numbers of the two words before each word, and of the word; texts start after an end."""
-        word = self.of_model[numbers]
-        end = self.of_model[self.number.get(END, -1)]
+        numbers = np.fromiter((get(w, -1) for w in words), dtype=np.int64, count=len(words))
+        classes = self.listed[numbers]
+        for at in np.flatnonzero(numbers < 0).tolist():
+            classes[at] = self.own + ending_of(words[at]) % self.endings
+        return words, numbers, classes, starts
+
+    def contexts(self, word: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The classes of the two words before each word, and of the word; texts start after an end."""
+        end = self.listed[self.number[END]] if END in self.number else self.own + ending_of(END) % self.endings
         near, far = np.roll(word, 1), np.roll(word, 2)
         near[starts] = far[starts] = end
         second = starts + 1
@@ -232,8 +253,8 @@ def train(training: DataFrame, lexicon: Lexicon, shares: np.ndarray, settings: S
             trainer = Trainer(begin.filled(begin.flat()), shares, settings)
             for batch in batches:
                 for part in _batches_of(batch):
-                    _, numbers, starts = lexicon.read(part.column("text").cast(pa.binary()).to_pylist())
-                    trainer.learn(*lexicon.contexts(numbers, starts))
+                    *_, classes, starts = lexicon.read(part.column("text").cast(pa.binary()).to_pylist())
+                    trainer.learn(*lexicon.contexts(classes, starts))
             if trainer.tokens:
                 values = trainer.model.flat().astype(np.float64)
                 yield pa.RecordBatch.from_pydict({"place": np.arange(len(values), dtype=np.int32), "value": values,
@@ -263,22 +284,20 @@ def score_documents(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     frequent = most_frequent(counts, settings.sent_words)
     sizes = np.array([count for _, count in frequent], dtype=np.float64)
-    lexicon = Lexicon([word for word, _ in frequent], sizes, settings.vocabulary)
-    known = sizes[:settings.vocabulary - 1]
-    rest = total - known.sum() + 0.5 * (distinct - len(known) + 1)
-    shares = np.concatenate([[rest], known + 0.5]) / (rest + known.sum() + 0.5 * len(known))
-    model = train(training, lexicon, shares, settings)
-    log_rest = math.log10(rest)
+    lexicon = Lexicon([word for word, _ in frequent], np.array([n for _, n in frequent], dtype=np.float64), settings.classes)
+    sizes = lexicon.class_sizes(counts)
+    model = train(training, lexicon, sizes / sizes.sum(), settings)
+    log_sizes = np.log10(sizes)
 
     def start():
         def step(batch: pa.RecordBatch) -> Iterator[dict]:
             for part in _batches_of(batch):
-                words, numbers, starts = lexicon.read(part.column("text").cast(pa.binary()).to_pylist())
-                far, near, word = lexicon.contexts(numbers, starts)
+                words, numbers, classes, starts = lexicon.read(part.column("text").cast(pa.binary()).to_pylist())
+                far, near, word = lexicon.contexts(classes, starts)
                 listed, log_count = numbers >= 0, lexicon.log_count[numbers]
                 log_count[~listed] = 0.0  # joined later
                 score = model.log_probability(far, near, word) / math.log(10)
-                score = score + np.where(word == 0, log_count - log_rest, 0.0)
+                score = score + log_count - log_sizes[word]
                 lengths = np.diff(np.append(starts, len(words)))
                 unlisted = np.flatnonzero(~listed)
                 where = np.searchsorted(starts, unlisted, side="right") - 1

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -242,26 +243,44 @@ def test_private_keys_in_strings_with_headers_and_wrapped():
         assert not [s for s in secrets.find_secrets(other) if secrets.KINDS[s.order] == "key"]
 
 
-def test_language_model(docs, rows):
+@pytest.mark.parametrize("sent", [200_000, 8])  # with 8, most words are joined
+def test_language_model(docs, rows, sent, monkeypatch):
     def tokens(text):
         return [*(text or "").encode().lower().split(), b"\n"]
 
-    import zlib
-
     held = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i, *_ in rows}
     counts = Counter(w for i, t, *_ in rows if not held[i] for w in tokens(t))
     total, distinct = sum(counts.values()), len(counts)
-    for sent in (200_000, 8):  # with 8, most words are joined
-        settings = language_model.Settings(vocabulary=6, sent_words=sent)
-        found = language_model.score_documents(docs, settings).collect()
-        assert len(found) == len(rows)
-        texts = {i: t for i, t, *_ in rows}
-        for r in found:
-            own = tokens(texts[r.doc_id])
-            base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in own)
-            assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (
-                held[r.doc_id], len(own), sum(counts[w] > 0 for w in own), total)
-            assert math.isclose(r.base_score, base, rel_tol=1e-9, abs_tol=1e-9) and r.score < 0
+    models, train = [], language_model.train
+
+    def remembered(training, lexicon, *more):
+        models.append((lexicon, train(training, lexicon, *more)))
+        return models[0][1]
+
+    monkeypatch.setattr(language_model, "train", remembered)
+    found = language_model.score_documents(docs, language_model.Settings(classes=12, sent_words=sent)).collect()
+    lexicon, model = models[0]
+    own = list(lexicon.number)[:lexicon.own]
+    class_of = lambda w: own.index(w) if w in own else len(own) + zlib.crc32(w[-2:]) % (12 - len(own))
+    # Within a class, words share by their counts; half a count is left for a word never seen, except where a word stands alone.
+    sizes = [counts[w] + 0.5 for w in own] + [0.5 + sum(n + 0.5 for w, n in counts.items() if class_of(w) == k) for k in range(len(own), 12)]
+
+    def log_probability(far, near, word):
+        context = model.context[class_of(far)] * model.far + model.context[class_of(near)] * model.near
+        scores = model.target @ context + model.bias
+        k = class_of(word)
+        return (scores[k] - math.log(np.exp(scores).sum())) / math.log(10) + math.log10((counts[word] + 0.5) / sizes[k])
+
+    assert len(found) == len(rows) and len(own) > 1
+    texts = {i: t for i, t, *_ in rows}
+    for r in found:
+        mine = tokens(texts[r.doc_id])
+        base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (distinct + 1))) for w in mine)
+        score = sum(log_probability(*x) for x in zip([b"\n", b"\n", *mine], [b"\n", *mine], mine))
+        assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (
+            held[r.doc_id], len(mine), sum(counts[w] > 0 for w in mine), total)
+        assert math.isclose(r.base_score, base, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r.score, score, rel_tol=1e-4, abs_tol=1e-4)
 
 
 def test_model_learns_and_is_normalised():
