@@ -34,7 +34,7 @@ class ChainModel:
         (stay_out, enter), (leave, stay_in) = self.follow.tolist()
         out, into, came = 0.0, 0.0, []
         for i, block in enumerate(blocks):
-            gain = sum(self.weights.get(f, 0.0) for f in block.features)
+            gain = block.around + sum(self.weights.get(f, 0.0) for f in block.features)
             if i:
                 from_out, from_in = (out + stay_out, into + leave), (out + enter, into + stay_in)
                 came.append((from_out[1] > from_out[0], from_in[1] > from_in[0]))
@@ -88,17 +88,27 @@ def fit(pages: list[list[Block]], steps: int = 300, rate: float = 0.1, penalty:
     return ChainModel(dict(zip(names, weights.tolist())), follow)
 
 
-def train_on_layouts(pages: DataFrame, sampled: int = 200, layouts: int = 600, seed: int = 0) -> ChainModel:
+def train_on_layouts(pages: DataFrame, sampled: int = 200, layouts: int = 600, longest: int = 600, most: int = 5000,
+                     seed: int = 0) -> ChainModel:
     """Train on labelled layouts filled with text of this corpus.
 
-    ``sampled`` pages, picked by a hash of their id, lend their text; ``layouts`` pages are made of it.
+    ``sampled`` pages, picked by a hash of their id, lend their blocks of up to ``longest`` characters, ``most`` of
+    them at most; ``layouts`` pages are made of these.
     """
-    # Ids are picked first, so that only the html of picked pages is handed over.
+
+    def start():
+        def step(batch: pa.RecordBatch) -> Iterator[dict]:
+            for html in batch.column("html").to_pylist():
+                yield {"text": [b.text for b in read_blocks(html, {}) if len(b.text) <= longest]}
+
+        return step
+
+    # Ids are picked first, so that only the html of picked pages is read.
     picked = pages.select("page_id").where("page_id is not null").distinct().orderBy(
         F.xxhash64("page_id"), "page_id").limit(sampled).collect()
-    rows = pages.where(F.col("page_id").isin([row["page_id"] for row in picked])).select(text_of("html").alias("html")).collect()
-    texts = sorted({block.text[:600] for row in rows for block in read_blocks(row["html"])})
-    return fit([read_blocks(page) for page in labelled_pages(texts, layouts, seed)])
+    chosen = pages.where(F.col("page_id").isin([row["page_id"] for row in picked])).select(text_of("html").alias("html"))
+    rows = map_batches(chosen, start, "text string").distinct().orderBy(F.xxhash64("text"), "text").limit(most).collect()
+    return fit([read_blocks(page) for page in labelled_pages(sorted(row["text"] for row in rows), layouts, seed)])
 
 
 def extract(pages: DataFrame, model: ChainModel) -> DataFrame:
@@ -112,7 +122,7 @@ def extract(pages: DataFrame, model: ChainModel) -> DataFrame:
         def step(batch: pa.RecordBatch) -> Iterator[dict]:
             texts = []
             for html in batch.column("html").to_pylist():
-                blocks = read_blocks(html)
+                blocks = read_blocks(html, model.weights)
                 texts.append("\n\n".join(b.text for b, main in zip(blocks, model.choose(blocks)) if main))
             yield {"page_id": batch.column("page_id"), "url": batch.column("url"), "text": texts, "n_chars": list(map(len, texts))}
 

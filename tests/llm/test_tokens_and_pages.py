@@ -1,6 +1,8 @@
 """Tokenizer, token counts and page text: round trips, a second implementation, and held-out accuracy."""
 
 import random
+import time
+from itertools import product
 
 import pytest
 from tokenizers import Tokenizer
@@ -75,6 +77,39 @@ def test_a_head_may_lack_its_end(start):
     assert [b.text for b in page_blocks.read_blocks(page)] == ["Shown text.", "And more."]
 
 
+@pytest.mark.parametrize("part", ["<b>x<div>y</div>", "<div>z", "<div class=a><li>z</li>", "</i><b><p>z", "<td>z", "<a><b class=c{}><ul>z"])
+def test_long_pages_take_time_in_proportion(part):
+    # Made-up pages of a megabyte whose elements are never closed.
+    page = "".join(part.format(i) for i in range((1 << 20) // len(part)))
+    began = time.process_time()
+    blocks = page_blocks.read_blocks(page, {"in div": 1.0})
+    assert len(blocks) > 20_000 and time.process_time() - began < 30
+
+
+def test_sums_over_elements_equal_their_features():
+    pages = page_layouts.labelled_pages(list(page_layouts.FILLER), 50, 3)
+    model = main_text.fit([page_blocks.read_blocks(p) for p in pages])
+    for page in pages:
+        listed, summed = page_blocks.read_blocks(page), page_blocks.read_blocks(page, model.weights)
+        for a, b in zip(listed, summed, strict=True):
+            gains = [x.around + sum(model.weights.get(f, 0.0) for f in x.features) for x in (a, b)]
+            assert a.text == b.text and gains[0] == pytest.approx(gains[1])
+
+
+def test_the_best_labels_are_found():
+    pages = page_layouts.labelled_pages(list(page_layouts.FILLER), 60, 4)
+    model = main_text.fit([page_blocks.read_blocks(p) for p in pages[:30]])
+    for page in pages[30:]:
+        blocks = page_blocks.read_blocks(page)[:9]
+        gains = [sum(model.weights.get(f, 0.0) for f in b.features) for b in blocks]
+
+        def score(labels):
+            return sum(g for g, x in zip(gains, labels) if x) + sum(model.follow[a, b] for a, b in zip(labels, labels[1:]))
+
+        best = max(product((0, 1), repeat=len(blocks)), key=score)
+        assert score(list(map(int, model.choose(blocks)))) == pytest.approx(score(best))
+
+
 def test_accuracy_on_unseen_layouts():
     texts = list(page_layouts.FILLER)
     model = main_text.fit([page_blocks.read_blocks(p) for p in page_layouts.labelled_pages(texts, 400, 1)])
