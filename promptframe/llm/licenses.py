@@ -1,11 +1,11 @@
 """Find licence names and notices in documents by voting on diagonals.
 
 Every pair of neighbouring words in a text is looked up in a table of the word pairs of
-known phrases and notices.  A match puts the text's position and the template's
-position on a diagonal, their difference.  A passage that follows a template collects its
-votes on one diagonal, or on neighbouring ones where words were added or left out, so
-those are merged.  What remains is checked for enough of the template within a span of
-about its length.
+known phrases and notices, first by its hash and then by its words.  A match puts the text's
+position and the template's position on a diagonal, their difference.  A passage that follows a
+template collects its votes on one diagonal, or on neighbouring ones where words were added or
+left out, so the diagonal with most votes takes those of its neighbours.  As a diagonal fixes where
+each word of the template has to stand, matches elsewhere in the text don't disturb it.
 
 Everything is a DataFrame expression: there is no Python in the tasks.
 """
@@ -38,7 +38,7 @@ NOTICES = {
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Pairs of a notice need a word this long: pairs of short words are everywhere and tell little.
 TELLING_LETTERS = 6
-#: Neighbouring diagonals at most this far apart belong to one passage.
+#: Diagonals at most this far from the one with most votes belong to its passage.
 DIAGONAL_GAP = 3
 LEAST_SHARE = 0.7
 
@@ -55,10 +55,10 @@ def template_pairs(spark) -> DataFrame:
         words, exact = text.split(), text in PHRASES
         pairs = [(i, a, b) for i, (a, b) in enumerate(zip(words, words[1:]))
                  if exact or max(len(a), len(b)) >= TELLING_LETTERS]
-        rows += [(number, label, exact, len(words), len(pairs), i, a, b) for i, a, b in pairs]
-    table = spark.createDataFrame(rows, "template int, label string, exact boolean, n_template_words int, "
-                                        "n_pairs int, template_at int, first string, second string")
-    return table.withColumn("pair", F.xxhash64(F.struct("first", "second"))).drop("first", "second")
+        rows += [(number, label, exact, len(pairs), i, a, b) for i, a, b in pairs]
+    table = spark.createDataFrame(rows, "template int, label string, exact boolean, n_pairs int, "
+                                        " template_at int, first string, second string")
+    return table.withColumn("pair", F.xxhash64("first", "second"))
 
 
 def passages(docs: DataFrame) -> DataFrame:
@@ -68,23 +68,27 @@ def passages(docs: DataFrame) -> DataFrame:
     its text, so rows that share an id but not a text stay apart.
     """
     words = docs.select("doc_id", F.xxhash64("text").alias("text_key"), words_of(text_of()).alias("words"))
-    pairs = F.transform(F.arrays_zip("words", F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0)))),
-                        lambda pair: F.xxhash64(pair))
-    places = words.select("doc_id", "text_key", F.posexplode(pairs).alias("at", "pair"))
-    key = ["doc_id", "text_key", "template", "label", "exact", "n_template_words", "n_pairs"]
+    pairs = F.arrays_zip(F.col("words").alias("first"), F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0))).alias("second"))
+    places = words.select("doc_id", "text_key", F.posexplode(pairs).alias("at", "found")).select(
+        "doc_id", "text_key", "at", F.xxhash64("found.first", "found.second").alias("pair"), "found")
+    key = ["doc_id", "text_key", "template", "label", "exact", "n_pairs"]
+    templates = template_pairs(docs.sparkSession)
+    same_words = (places["pair"] == templates["pair"]) & (places["found"]["first"] == templates["first"]) & (
+        places["found"]["second"] == templates["second"])
     # No diagonal has more votes than its template has pairs, so the sets stay small.
-    votes = places.join(F.broadcast(template_pairs(docs.sparkSession)), "pair").groupBy(
+    votes = places.join(F.broadcast(templates), same_words).groupBy(
         *key, (F.col("at") - F.col("template_at")).alias("diagonal")).agg(
         F.collect_set("template_at").alias("pairs"), F.min("at").alias("low"), F.max("at").alias("high"))
-    in_order = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -1 << 30).over(in_order) > DIAGONAL_GAP)
-    merged = votes.withColumn("passage", F.sum(apart.cast("int")).over(in_order)).groupBy(*key, "passage").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("pairs")))).alias("found"),
-        F.min("low").alias("start"), (F.max("high") + 2).alias("end"))
-    share = F.col("found") / F.col("n_pairs")
-    whole = F.when(F.col("exact"), share == 1.0).otherwise(
-        (share >= LEAST_SHARE) & (F.col("end") - F.col("start") <= 2 * F.col("n_template_words")))
-    return merged.where(whole).select("doc_id", "text_key", "label", "exact", "start", "end", share.alias("share"))
+    near = Window.partitionBy("doc_id", "text_key", "template").orderBy("diagonal").rangeBetween(-DIAGONAL_GAP, DIAGONAL_GAP)
+    strength = F.struct(F.size("pairs").alias("votes"), (-F.col("diagonal")).alias("first"))
+    merged = votes.select(*key, "low", "high", "pairs", strength.alias("own"), F.max(strength).over(near).alias("best"),
+                          F.collect_list("pairs").over(near).alias("around"), F.min("low").over(near).alias("from"),
+                          F.max("high").over(near).alias("to")).where("exact OR own = best")
+    found = F.when(F.col("exact"), F.size("pairs")).otherwise(F.size(F.array_distinct(F.flatten("around"))))
+    share = found / F.col("n_pairs")
+    return merged.where(share >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE)).select(
+        "doc_id", "text_key", "label", "exact", F.when(F.col("exact"), F.col("low")).otherwise(F.col("from")).alias("start"),
+        (F.when(F.col("exact"), F.col("high")).otherwise(F.col("to")) + 2).alias("end"), share.alias("share"))
 
 
 def license_report(docs: DataFrame) -> DataFrame:

@@ -186,9 +186,41 @@ def test_licences(docs, rows, spark):
         starts = [at for at, _ in hits]
         assert tuple(found[i])[1:6] == (len(words), len(hits), min(starts, default=None), max(starts, default=None),
                                         ",".join(sorted({b for _, b in hits})))
-    notice = next(iter(licenses.NOTICES)).replace("free of charge ", "").replace("person", "other person")
-    row = licenses.license_report(spark.createDataFrame([(1, "Intro. " + notice)], "doc_id long, text string")).first()
-    assert (row.n_base, row.labels) == (0, "mit") and row.score > 0.7
+
+
+def _notices(text):
+    """Labels and the best share of licence notices, by trying every diagonal."""
+    words, labels, best = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower()), set(), 0.0
+    for notice, label in licenses.NOTICES.items():
+        own = notice.split()
+        pairs = {i: own[i:i + 2] for i in range(len(own) - 1) if max(map(len, own[i:i + 2])) >= 6}
+        votes = {d: {i for i, pair in pairs.items() if i + d >= 0 and words[i + d:i + d + 2] == pair} for d in range(-len(own), len(words))}
+        for d, mine in votes.items():
+            near = {e: votes.get(e, set()) for e in range(d - 3, d + 4)}
+            if mine and max(near, key=lambda e: (len(near[e]), -e)) == d:
+                share = len(set().union(*near.values())) / len(pairs)
+                if share >= 0.7:
+                    labels.add(label)
+                    best = max(best, share)
+    return ",".join(sorted(labels)), best
+
+
+def test_licence_notices(spark):
+    pick, texts = random.Random(6), []
+    for notice in [*licenses.NOTICES] * 6:
+        words = notice.split()
+        for _ in range(pick.randint(0, 8)):  # words that are added, lost, or repeated from the notice
+            at = pick.randrange(len(words))
+            words[at:at + pick.randint(0, 1)] = pick.choice([[], ["river"], words[:2]])
+        texts.append(" ".join(["permission is"] * pick.choice([0, 1, 9, 80]) + ["Intro."] + words + words[:pick.randint(0, 9)]))
+    mit = next(iter(licenses.NOTICES))
+    texts += [mit, "permission is " + mit, "permission is " * 50 + mit]
+    found = licenses.license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in found:
+        labels, score = _notices(texts[r.doc_id])
+        if not r.n_base:
+            assert (r.labels, r.score) == (labels, pytest.approx(score))
+    assert {r.labels for r in found if r.doc_id >= len(texts) - 3} == {"mit"} and len({r.labels for r in found}) > 3
 
 
 def test_secrets():
