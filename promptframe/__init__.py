@@ -6,7 +6,7 @@ The library is a set of plain functions over ``pyspark.sql.DataFrame`` and
 * ``sources``   reading and writing tables, quoted CSV staging, dataset loaders;
 * ``functions`` column expressions: prompts, text cleaning, made-up names;
 * ``operators`` reusable DataFrame operators: top-k, the batched model call,
-  rule-based quality checks, versioned merges, SQL draft checks, sketches;
+  rule-based quality checks, versioned merges, SQL draft checks;
 * ``plans``     the named reports and jobs built from those operators;
 * ``streaming`` Structured Streaming versions of the jobs.
 
@@ -21,7 +21,7 @@ __version__ = "0.1.0"
 def _ship_by_value() -> None:
     """Send this package's functions and classes to Python workers by value.
 
-    Model calls and sketches run Python code on executors; pickling the
+    Model calls run Python code on executors; pickling the
     package by value means workers need not have it installed or on their
     path.
     """

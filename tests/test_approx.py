@@ -30,22 +30,6 @@ def test_top_stations_among_very_many_alike(spark):
         (i, 3) for i in range(10)]
 
 
-def test_frequent_items_with_skewed_keys(spark):
-    from promptframe.operators.sketches import frequent_items
-
-    # Made-up keys: one key holds a third of the rows, 5,000 others share the rest.
-    df = spark.range(300_000).repartition(6).select(
-        F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id") % 5000).alias("key"))
-    exact = {r.key: r["count"] for r in df.groupBy("key").count().collect()}
-    got = {r.key: r.approx_count for r in frequent_items(df, "key", 5).collect()}
-    assert len(got) == 5 and -1 in got
-    for key, n in got.items():
-        assert abs(n - exact[key]) <= 3.5 / 32_768 * 300_000
-    # With few counters the sketch keeps only keys above its error.
-    small = {r.key: r.approx_count for r in frequent_items(df, "key", 5, max_items=512).collect()}
-    assert abs(small[-1] - exact[-1]) <= 3.5 / 512 * 300_000
-
-
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_approx_distinct_bikes(spark, request, folder):
     path = request.getfixturevalue(folder)
