@@ -24,15 +24,19 @@ def hour_of(time: Column) -> Column:
     return F.make_timestamp_ntz(F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), F.lit(0), F.lit(0))
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """Equal for rows that are equal in every column."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in rows.columns]), FULL_TIMES), 256)
+
+
 def counted_rows(trips: DataFrame, lateness_hours: int = 48) -> DataFrame:
     """What the count needs of each trip: a digest of the whole row, its hour, station and whether it came late.
 
     A row is late when it arrived more than ``lateness_hours`` after the end of its hour.
     """
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in trips.columns]), FULL_TIMES), 256)
     hour = hour_of(F.col("starttime"))
     late = F.col("ingested_at") > hour + F.expr(f"INTERVAL {1 + int(lateness_hours)} HOURS")
-    return trips.select(digest.alias("row_digest"), hour.alias("window_start"), "start_station_id", late.alias("late"))
+    return trips.select(row_digest(trips).alias("row_digest"), hour.alias("window_start"), "start_station_id", late.alias("late"))
 
 
 def hourly_counts(rows: DataFrame) -> DataFrame:
