@@ -12,6 +12,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -40,6 +41,8 @@ CIPHER = re.compile(r"^DEK-Info:\s*[A-Z0-9-]+,((?:[0-9A-Fa-f]{16}){1,2})\s*$", r
 #: The first line of a key in base64, and a line after it.
 BASE64 = re.compile(r"[Mb](?:(?<![A-Za-z0-9+/].)|(?<=\\[nrt].))[A-Za-z0-9+/]{39,}={0,2}")
 NEXT_LINE = re.compile(rf"(?:{JOINT}|\s)+([A-Za-z0-9+/]+)={{0,2}}", re.ASCII)
+#: All lines that can follow each other in a key.
+RUN = re.compile(rf"[A-Za-z0-9+/]++={{0,2}}(?:(?:{JOINT}|\s)++[A-Za-z0-9+/]++={{0,2}})*+", re.ASCII)
 LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{64,}")
 TOKEN = re.compile(r"(?<![A-Za-z0-9_-])e[wy][A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 
@@ -114,7 +117,7 @@ def is_armoured_key(body: str) -> bool:
 
 
 def key_size(data: bytes) -> int:
-    """How many bytes a key has by its own lengths, or how many it takes to know more."""
+    """How many bytes a key has by its own lengths, or how many it takes to know more; zero if it can't be one."""
     if data.startswith(OPENSSH):
         at = len(OPENSSH)
         for part in range(5):  # cipher, key derivation, its options, public key and private key
@@ -125,12 +128,14 @@ def key_size(data: bytes) -> int:
         return at
     if data[0] != SEQUENCE:
         return 0
-    size = data[1] & 0x7F
-    return 2 + size + int.from_bytes(data[2:2 + size], "big") if data[1] & 0x80 else 2 + size
+    size = data[1] & 0x7F if data[1] & 0x80 else 0
+    if size > 4 or data[2 + size] != INTEGER:
+        return 0
+    return 2 + size + int.from_bytes(data[2:2 + size], "big") if size else 2 + data[1]
 
 
-def key_end(text: str, first: re.Match) -> int | None:
-    """Where a key in base64 ends that starts with the line ``first``, or None if there is none."""
+def key_end(text: str, first: re.Match, limit: int) -> int | None:
+    """Where a key in base64 ends that starts with the line ``first``, or None if there is none before ``limit``."""
     lines, end = [first[0].rstrip("=")], first.end()
     count, wanted, more = len(lines[0]), 0, True
     while more:
@@ -138,7 +143,7 @@ def key_end(text: str, first: re.Match) -> int | None:
         wanted = -(-4 * key_size(from_base64(joined[:-1] if count % 4 == 1 else joined)) // 3)
         if count == wanted and is_private_key(from_base64(joined)):
             return end
-        more = count < wanted
+        more = count < wanted <= limit - first.start()
         while count < wanted and more:
             if more := NEXT_LINE.match(text, end):
                 lines.append(more[1])
@@ -155,14 +160,27 @@ def signs(token: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def encoded_keys(text: str, armoured: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Keys in base64 outside the sorted spans in ``armoured``; each run of lines is measured once."""
+    run_end = 0
+    for first in BASE64.finditer(text):
+        start = first.start()
+        before = bisect_left(armoured, (start, 0))
+        if before and start < armoured[before - 1][1]:
+            continue
+        if start >= run_end:
+            run_end = RUN.match(text, start).end()
+        if end := key_end(text, first, run_end):
+            yield start, end
+
+
 def find_secrets(text: str) -> list[Span]:
     """All finds in a text, in order of start and kind."""
     spans = [Span(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
     spans += [Span(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [Span(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     armoured = [m.span() for m in ARMOURED.finditer(text) if is_armoured_key(m[1])]
-    keys = armoured + [(m.start(), end) for m in BASE64.finditer(text)
-                       if not any(a < m.start() < b for a, b in armoured) and (end := key_end(text, m))]
+    keys = armoured + list(encoded_keys(text, armoured))
     keys += [m.span() for m in LONG_HEX.finditer(text) if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
     spans += {Span(start, 3, end) for start, end in keys}
     spans += [Span(m.start(), 4, m.end()) for m in TOKEN.finditer(text) if signs(m[0])]
