@@ -40,15 +40,13 @@ def relocations(rows: DataFrame) -> DataFrame:
     Neighbours are found within each day of a bike, then between the last trip of a day and the
     first of the bike's next one, so no task orders all trips of a bike that many rows name.
     """
-    trip = F.struct(*ORDER)
-    daily = rows.select("bikeid", F.to_date("starttime").alias("day"), trip.alias("trip"), "row_digest")
-    # Dealt by bike and day, repeated rows meet in the task that orders them.
-    day = Window.partitionBy("bikeid", "day").orderBy("trip")
-    within = daily.repartition("bikeid", "day").distinct().select(
-        "bikeid", F.lag("trip").over(day).alias("before"), "trip")
-    days = daily.groupBy("bikeid", "day").agg(F.min("trip").alias("trip"), F.max("trip").alias("last"))
-    between = days.select("bikeid", F.lag("last").over(Window.partitionBy("bikeid").orderBy("day")).alias("before"), "trip")
-    return within.union(between).where("before.end_station_id <> trip.start_station_id").select(
+    trips = rows.select("bikeid", F.to_date("starttime").alias("day"), F.struct(*ORDER).alias("trip"), "row_digest").distinct()
+    day, bike = Window.partitionBy("bikeid", "day").orderBy("trip"), Window.partitionBy("bikeid").orderBy("trip")
+    within = trips.select("bikeid", F.lag("trip").over(day).alias("before"), "trip", F.lead("trip").over(day).alias("after"))
+    ends = within.where("before is null or after is null").select(
+        "bikeid", F.lag("trip").over(bike).alias("previous"), "trip", F.col("before").isNull().alias("first"))
+    between = ends.where("first").select("bikeid", F.col("previous").alias("before"), "trip")
+    return within.drop("after").union(between).where("before.end_station_id <> trip.start_station_id").select(
         "bikeid", F.col("before.end_station_id").alias("from_station_id"), F.col("before.stoptime").alias("arrived_at"),
         F.col("trip.start_station_id").alias("to_station_id"), F.col("trip.starttime").alias("left_at"))
 
@@ -56,7 +54,7 @@ def relocations(rows: DataFrame) -> DataFrame:
 def relocation_stream(trips: DataFrame, folder: str, lateness_days: int = 60) -> DataFrame:
     """Run the stream to the end of its input and return the relocations, each once.
 
-    Each micro-batch stores its distinct rows in a folder of its own, which a replay after a
+    Each micro-batch stores its rows in a folder of its own, which a replay after a
     restart overwrites.  A trip that arrives later can still come between two others, so
     neighbours are looked up when the input is drained; files may arrive in any order.
     ``folder`` then holds the tables ``relocations`` and ``late_trips``.
@@ -65,12 +63,12 @@ def relocation_stream(trips: DataFrame, folder: str, lateness_days: int = 60) ->
     rows = stored_rows(trips, lateness_days)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.dropDuplicates(["row_digest"]).write.mode("overwrite").parquet(batch_folder(sink, batch_id))
+        batch.write.mode("overwrite").parquet(batch_folder(sink, batch_id))
 
     drain(rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", folder + "/checkpoint")
           .queryName("bike_relocations"))
     stored = read_batches(spark, sink, T.StructType(rows.schema.fields))
-    write_table(stored.where("late").dropDuplicates(["row_digest"]).select("late_row.*"), folder + "/late_trips")
+    write_table(stored.where("late").select("late_row.*").distinct(), folder + "/late_trips")
     return write_table(relocations(stored.where("not late")), folder + "/relocations")
 
 
