@@ -6,9 +6,9 @@ step, so prompt building stays in generated JVM code.  The model call runs in
 ``mapInArrow``:
 
 * one backend client per task, built from a picklable factory;
-* each Arrow batch is cut into slices of ``batch_size`` prompts; within a slice
-  at most ``concurrency`` requests are in flight (a bounded thread pool), and
-  replies are put back by position, so out-of-order completion never moves a
+* each Arrow batch is cut into slices of ``batch_size`` rows for each of ``concurrency``
+  threads; a thread takes the slice's next prompt as soon as its last one is answered, so a
+  slow request holds up no other, and replies are put back by position, so out-of-order completion never moves a
   reply to another row;
 * every request is retried ``retries`` times with backoff before the row
   counts as failed; then ``on_error='raise'`` fails the task (and Spark's own
@@ -113,7 +113,7 @@ class ReplyCache:
 
 def complete_all(client, prompts: list, config: GenerationConfig, policy: CallPolicy,
                  pool: ThreadPoolExecutor | None, cache: ReplyCache | None = None) -> list[Outcome]:
-    """Replies for ``prompts`` in input order, in slices of ``batch_size``.
+    """Replies for ``prompts`` in input order, with all threads of ``pool`` busy until the last prompt is taken.
 
     Identical prompts are sent once; a prompt answered earlier in the task
     (still in ``cache``) is not sent again.
@@ -127,18 +127,13 @@ def complete_all(client, prompts: list, config: GenerationConfig, policy: CallPo
             results[i] = Outcome(hit.reply, None, 0)
         else:
             seen.setdefault(p, []).append(i)
-    unique = list(seen)
-    for start in range(0, len(unique), policy.batch_size):
-        chunk = unique[start:start + policy.batch_size]
-        if pool is None or len(chunk) == 1:
-            outs = [call_with_retry(client, p, config, policy) for p in chunk]
-        else:
-            outs = list(pool.map(lambda p: call_with_retry(client, p, config, policy), chunk))
-        for p, out in zip(chunk, outs):
-            if cache is not None:
-                cache.put(p, out)
-            for i in seen[p]:
-                results[i] = out
+    calls = (pool.map if pool is not None and len(seen) > 1 else map)(
+        lambda p: call_with_retry(client, p, config, policy), list(seen))
+    for p, out in zip(seen, calls):
+        if cache is not None:
+            cache.put(p, out)
+        for i in seen[p]:
+            results[i] = out
     return results
 
 
@@ -149,6 +144,15 @@ def arrow_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Re
             yield rb.slice(offset, size)
 
 
+def call_tasks(table: DataFrame) -> int | None:
+    """Tasks to spread a small stored table over, so that all cores wait for replies; None if it fills them already.
+
+    ``table`` must be read without a shuffle, as counting its partitions would run one.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return cores if table.rdd.getNumPartitions() < cores else None
+
+
 def generate(
     df: DataFrame,
     prompt: Column | str,
@@ -176,7 +180,7 @@ def generate(
     blank reply as a failed request.  ``num_partitions`` spreads the rows over
     that many tasks, which bounds the load on the endpoint at running tasks
     times ``concurrency``; ``None`` keeps the input's partitioning.  Calls are
-    bound by latency, so a small table in one file needs a number here.  The last ``cache_size``
+    bound by latency, so a small table in one file needs a number here (see ``call_tasks``).  The last ``cache_size``
     successful replies of a task are reused for identical prompts; a reused
     reply reports 0 attempts.
     """
@@ -224,6 +228,6 @@ def generate(
                 yield pa.RecordBatch.from_arrays(arrays, names=names)
         finally:
             if pool is not None:
-                pool.shutdown(wait=True)
+                pool.shutdown(wait=True, cancel_futures=True)
 
     return staged.mapInArrow(run, out_schema)

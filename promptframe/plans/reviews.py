@@ -27,7 +27,7 @@ from promptframe.functions.text import code_points
 from promptframe.operators.backends import (
     REPLY_SETTINGS, SELFHOSTED_SETTINGS, GenerationConfig, HttpBackend, backend_from_conf,
 )
-from promptframe.operators.inference import generate
+from promptframe.operators.inference import call_tasks, generate
 from promptframe.session import stage_folder, table_location
 from promptframe.sources.csv import export_csv
 from promptframe.sources.tables import read_table, write_stage, write_table
@@ -221,12 +221,17 @@ def _backend(spark: SparkSession, backend, host: str | None = None, port: int |
 
 
 def review_reply_job(spark: SparkSession, source: str | None, table: str = "reviews", seed: int = 0,
-                     on_error: str = "record", backend=None, output: str | None = None) -> DataFrame:
-    """Names into ``t_completed``, then replies into ``t_processed``; both overwritten."""
+                     on_error: str = "record", backend=None, output: str | None = None,
+                     num_partitions: int | None = None) -> DataFrame:
+    """Names into ``t_completed``, then replies into ``t_processed``; both overwritten.
+
+    Calls are made in ``num_partitions`` tasks; without a number, a small table is spread over all cores.
+    """
     backend = _backend(spark, backend)
     folder = stage_folder(spark, "review_reply_job", source, output)
     completed = name_stage(spark, source, table, folder, seed)
-    replied = reply_to_named(completed, backend, REPLY_SETTINGS, capped=False, on_error=on_error)
+    replied = reply_to_named(completed, backend, REPLY_SETTINGS, capped=False, on_error=on_error,
+                             num_partitions=num_partitions or call_tasks(completed))
     return write_stage(replied.select(*REPLY_COLUMNS), folder, table, "processed")
 
 
@@ -242,7 +247,7 @@ def selfhosted_replies(completed: DataFrame, backend, on_error: str = "record",
 def review_reply_selfhosted_job(spark: SparkSession, source: str | None, table: str = "reviews",
                                 host: str | None = None, port: int | str | None = None, seed: int = 0,
                                 on_error: str = "record", backend=None, keep_name: bool = False,
-                                output: str | None = None) -> DataFrame:
+                                output: str | None = None, num_partitions: int | None = None) -> DataFrame:
     """Replies from a self-hosted endpoint: cleaned prompts capped at 1,000 code points.
 
     Requests time out after 30 seconds and are retried before the row counts
@@ -252,17 +257,20 @@ def review_reply_selfhosted_job(spark: SparkSession, source: str | None, table:
     backend = _backend(spark, backend, host, port)
     folder = stage_folder(spark, "review_reply_selfhosted_job", source, output)
     completed = name_stage(spark, source, table, folder, seed)
-    return write_stage(selfhosted_replies(completed, backend, on_error, keep_name=keep_name), folder, table, "processed")
+    replied = selfhosted_replies(completed, backend, on_error, keep_name=keep_name,
+                                 num_partitions=num_partitions or call_tasks(completed))
+    return write_stage(replied, folder, table, "processed")
 
 
 def review_reply_batched(spark: SparkSession, source: str | None, batch_size: int = 32, concurrency: int = 8,
                          host: str | None = None, port: int | str | None = None, seed: int = 0,
                          on_error: str = "record", backend=None, table: str = "reviews",
-                         output: str | None = None) -> DataFrame:
+                         output: str | None = None, num_partitions: int | None = None) -> DataFrame:
     """As the self-hosted job, sending batches with bounded concurrency per task."""
     backend = _backend(spark, backend, host, port)
     named = add_names(reviews_table(spark, source, REVIEW_COLUMNS, table), seed)
-    replied = selfhosted_replies(named, backend, on_error, batch_size=batch_size, concurrency=concurrency)
+    replied = selfhosted_replies(named, backend, on_error, batch_size=batch_size, concurrency=concurrency,
+                                 num_partitions=num_partitions or call_tasks(named))
     return write_stage(replied, stage_folder(spark, "review_reply_batched", source, output), table, "processed")
 
 

@@ -5,6 +5,7 @@ import os
 import random
 import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from promptframe.operators.backends import (
     BACKEND_CONF, BACKEND_VARIABLE, DigestBackend, GenerationConfig, HttpBackend, ModelError, ModelTimeout,
     backend_from_conf, prompt_digest, tgi_request,
 )
-from promptframe.operators.inference import generate
+from promptframe.operators.inference import CallPolicy, call_tasks, complete_all, generate
+from promptframe.plans.reviews import review_reply_job
 
 
 class _Flaky:
@@ -215,3 +217,35 @@ def test_no_backend_without_a_setting(spark, monkeypatch):
         assert backend_from_conf(spark) == HttpBackend("http://model-host:8080")
     finally:
         spark.conf.set(BACKEND_CONF, setting)
+
+
+class _SlowFirst:
+    """Answers the first prompt only once the last one was asked."""
+
+    def __init__(self):
+        self.last_asked = threading.Event()
+
+    def complete(self, prompt, config):
+        if prompt == "p99":
+            self.last_asked.set()
+        if prompt == "p0" and not self.last_asked.wait(20):
+            raise ModelTimeout()
+        return prompt
+
+
+def test_a_slow_request_holds_up_no_other():
+    prompts = [f"p{n}" for n in range(100)]
+    with ThreadPoolExecutor(2) as pool:
+        outcomes = complete_all(_SlowFirst(), prompts, GenerationConfig(), CallPolicy(batch_size=8, retries=0), pool)
+    assert [o.reply for o in outcomes] == prompts
+
+
+def test_small_tables_are_spread_over_all_cores(spark, sf0001, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(1000).repartition(1).write.parquet(scratch + "/one")
+    assert call_tasks(spark.read.parquet(scratch + "/one")) == cores
+    assert call_tasks(spark.range(0, 1000, 1, cores)) is None
+    replies = review_reply_job(spark, sf0001, backend=DigestBackend(), output=scratch + "/out")
+    assert len(replies.inputFiles()) == cores
+    few = review_reply_job(spark, sf0001, backend=DigestBackend(), output=scratch + "/few", num_partitions=2)
+    assert len(few.inputFiles()) == 2 and few.exceptAll(replies).count() == 0 == replies.exceptAll(few).count()
