@@ -10,9 +10,8 @@ their gram, so they form runs, and a run takes one short row to compare:
 - runs with the same gram and different texts may share a part.  Their distinct texts are
   the leaves of suffix arrays, each over a block of grams.
 
-In a block, neighbours in the sorted suffixes have common prefixes.  A scan with a stack turns
-their lengths into the intervals of the prefix tree, and an interval whose members differ in the byte
-before them is a maximal repeat with all its occurrences.  All occurrences but the first go.
+In a block, equal windows begin neighbouring suffixes in sorted order.  All of them but the first in the
+corpus go, so each run gives one passage at most, however many texts share it.
 
 A gram with too many different texts for one block is compared window by window instead, by
 aggregates that Spark combines before the shuffle.
@@ -144,25 +143,32 @@ def run_rows(docs: DataFrame, length: int, grams: BitMap | None = None) -> DataF
     return map_batches(docs, start, f"doc {kind}, gram long, run long, place long")
 
 
+def sorted_suffixes(contexts: list[bytes], length: int) -> tuple[list[bytes], list[tuple[int, int]]]:
+    """All suffixes of at least ``length`` bytes in order, and where each begins (number of the context, offset)."""
+    starts = [(c, at) for c, text in enumerate(contexts) for at in range(len(text) - length + 1)]
+    suffixes = [contexts[c][at:] for c, at in starts]
+    order = sorted(range(len(starts)), key=suffixes.__getitem__)
+    return [suffixes[i] for i in order], [starts[i] for i in order]
+
+
 def maximal_repeats(contexts: list[bytes], length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
     """Maximal strings of at least ``length`` bytes that occur twice or more in ``contexts``.
 
     Yields the length of each and all its occurrences (number of the context, offset).  The start of a
-    context counts as different from every byte.
+    context counts as different from every byte.  Their occurrences can grow with the square of the contexts, so
+    this is for looking into a few texts.
     """
-    starts = [(c, at) for c, text in enumerate(contexts) for at in range(len(text) - length + 1)]
-    suffixes = [contexts[c][at:] for c, at in starts]
-    order = sorted(range(len(starts)), key=suffixes.__getitem__)
+    suffixes, starts = sorted_suffixes(contexts, length)
     stack: list[list[int]] = []  # intervals that are still open: common prefix, first member, byte before all members
-    for i in range(1, len(order) + 1):
-        common = common_prefix(suffixes[order[i - 1]], suffixes[order[i]], length) if i < len(order) else 0
-        c, at = starts[order[i - 1]]
+    for i in range(1, len(starts) + 1):
+        common = common_prefix(suffixes[i - 1], suffixes[i], length) if i < len(starts) else 0
+        c, at = starts[i - 1]
         begin, before = i - 1, contexts[c][at - 1] if at else DIFFERENT
         while stack and stack[-1][0] > common:
             size, begin, left = stack.pop()
             before = before if left == before else DIFFERENT
             if before == DIFFERENT:
-                yield size, [starts[k] for k in order[begin:i]]
+                yield size, starts[begin:i]
         if stack and stack[-1][0] == common:
             stack[-1][2] = before if stack[-1][2] == before else DIFFERENT
         elif common:
@@ -187,13 +193,24 @@ def _order(spot: tuple) -> tuple:
 
 
 def later_occurrences(contexts: list[tuple], length: int) -> Iterator[tuple]:
-    """``doc``, start and end of all occurrences but the first of every maximal repeat.
+    """``doc``, start and end of what each context repeats of an earlier place, from its first such window to its last.
 
-    A context is its document, where it starts there, and its bytes.
+    A context is its document, where it starts there, and its bytes.  It has at most ``length`` windows, as a run does, so
+    that its repeated windows touch each other and make one passage.
     """
-    for size, members in maximal_repeats([c[2] for c in contexts], length):
-        spots = sorted(((contexts[c][0], contexts[c][1] + at) for c, at in members), key=_order)
-        yield from ((doc, at, at + size) for doc, at in spots[1:])
+    suffixes, starts = sorted_suffixes([c[2] for c in contexts], length)
+    found: dict[int, tuple[int, int]] = {}
+    for _, same in groupby(range(len(starts)), key=lambda i: suffixes[i][:length]):
+        members = [starts[i] for i in same]
+        if len(members) > 1:
+            first = min(members, key=lambda m: _order((contexts[m[0]][0], contexts[m[0]][1] + m[1])))
+            for c, at in members:
+                if (c, at) != first:
+                    low, high = found.get(c, (at, at))
+                    found[c] = min(low, at), max(high, at)
+    for c, (low, high) in found.items():
+        doc, start, _ = contexts[c]
+        yield doc, start + low, start + high + length
 
 
 def only_in(docs: DataFrame, wanted: BitMap, inside: bool = True) -> DataFrame:
@@ -216,22 +233,27 @@ def only_in(docs: DataFrame, wanted: BitMap, inside: bool = True) -> DataFrame:
 
 
 def slices(docs: DataFrame, wanted: DataFrame, length: int, map_bits: int) -> DataFrame:
-    """The text of wanted runs: ``gram``, ``doc``, ``start`` and ``bytes``."""
+    """The text of wanted runs: ``gram``, ``crowded``, ``doc``, ``start`` and ``bytes``."""
     kind = docs.schema["doc"].dataType.simpleString()
-    by_doc = materialize(wanted.groupBy("doc").agg(F.collect_list(F.struct("gram", "place")).alias("runs")))
+    by_doc = wanted.groupBy("doc").agg(F.collect_list(F.struct("gram", "crowded", "place")).alias("runs"))
 
     def cut(rows: Iterator[tuple]) -> Iterator[tuple]:
         for doc, text, runs in rows:
             for run in runs:
                 start, more = divmod(run["place"], length)
-                yield run["gram"], doc, start, text[start:start + more + length]
+                yield run["gram"], run["crowded"], doc, start, text[start:start + more + length]
 
-    joined = only_in(docs, BitMap(by_doc.select(F.xxhash64("doc")), map_bits)).join(by_doc, "doc")
-    return map_rows(joined.select("doc", "text", "runs"), cut, f"gram long, doc {kind}, start long, bytes binary")
+    joined = only_in(docs, BitMap(wanted.select(F.xxhash64("doc")), map_bits)).join(by_doc, "doc")
+    return map_rows(joined.select("doc", "text", "runs"), cut,
+                    f"gram long, crowded boolean, doc {kind}, start long, bytes binary")
 
 
 def compare_in_blocks(contexts: DataFrame, length: int, block_rows: int) -> DataFrame:
-    """Later occurrences in runs with the same gram, by suffix arrays over blocks of whole grams."""
+    """Later occurrences in runs with the same gram, by suffix arrays over blocks of whole grams.
+
+    ``contexts`` must not come from a join on the gram: Spark would take the rows as dealt by gram already, and
+    may still change that join to one that leaves them where they are.
+    """
     kind = contexts.schema["doc"].dataType.simpleString()
 
     def compare(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -271,15 +293,18 @@ def later_runs(docs: DataFrame, length: int, block_rows: int, map_bits: int) ->
         "not alike or doc > first").drop("first"))
     several = known.where("not alike").drop("alike")
     marked = several.join(several.groupBy("gram", "run").agg(F.min("doc").alias("first")), ["gram", "run"])
-    contexts = materialize(slices(docs, marked.where("doc = first").select("doc", "gram", "place"), length, map_bits))
+    chosen = materialize(marked.where("doc = first").select("doc", "gram", "place"))
+    crowded = materialize(chosen.groupBy("gram").count().where(F.col("count") > block_rows).select("gram", F.lit(True).alias("crowded")))
     whole = known.where("alike").select("doc", "place").union(marked.where("doc > first").select("doc", "place"))
     found = whole.select("doc", F.expr(f"place div {length}").alias("start"),
                          F.expr(f"place div {length} + place % {length} + {length}").alias("end"))
-    crowded = materialize(contexts.groupBy("gram").count().where(F.col("count") > block_rows).select("gram"))
-    if not crowded.isEmpty():
-        found = found.union(compare_windows(contexts.join(crowded, "gram", "left_semi"), length))
-        contexts = contexts.join(crowded, "gram", "left_anti")
-    return found.union(compare_in_blocks(contexts, length, block_rows))
+    if crowded.isEmpty():
+        contexts = slices(docs, chosen.withColumn("crowded", F.lit(False)), length, map_bits)
+    else:
+        chosen = chosen.join(crowded, "gram", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+        contexts = materialize(slices(docs, chosen, length, map_bits))
+        found = found.union(compare_windows(contexts.where("crowded").drop("crowded"), length))
+    return found.union(compare_in_blocks(contexts.where("not crowded").drop("crowded"), length, block_rows))
 
 
 def _keep(spans: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:

@@ -54,6 +54,28 @@ def test_remove_repeats_with_shared_and_missing_ids(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_remove_repeats_in_many_partitions(spark):
+    """Runs with the same gram meet in one task, also when others are compared window by window."""
+    pick = random.Random(5)
+    shared = ["".join(pick.choices("abcdefgh", k=45)) for _ in range(60)]
+    texts = [pick.choice("xyz") * pick.randint(1, 9) + text + "".join(pick.choices("klmn", k=9)) for text in shared for _ in range(3)]
+    texts += ["".join(pick.choices("opqr", k=9)) + shared[0] + "".join(pick.choices("opqr", k=9)) for _ in range(9)]
+    pick.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = repeats.remove_repeats(docs, 30, 6, 1 << 15).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert Counter(map(tuple, got)) == _expected(list(enumerate(texts)), 30)
+
+
+def test_later_occurrences_are_one_for_each_context():
+    contexts = [(doc, 0, ("k" * (doc % 7) + "abcdefghijkl" + "mnopqrst"[:doc % 8]).encode()) for doc in range(200)]
+    found = list(repeats.later_occurrences(contexts, 12))
+    assert len(found) == len({doc for doc, *_ in found}) == 199
+
+
 def test_maximal_repeats():
     pick = random.Random(9)
     contexts = ["".join(pick.choices("ab", k=pick.randint(1, 40))).encode() for _ in range(12)]
