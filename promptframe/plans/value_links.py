@@ -21,6 +21,11 @@ def words_of(text: Column) -> Column:
     return F.transform(F.array_remove(F.split(text, r"[^\p{L}\p{Nd}]+"), ""), F.lower)
 
 
+def phrase(words: Column) -> Column:
+    """Words as one text; they hold no spaces, so equal texts have equal words."""
+    return F.array_join(words, " ")
+
+
 def column_values(table: str, rows: DataFrame) -> DataFrame:
     """Each distinct value of the text columns that has a word, with its words and number of rows."""
     texts = [f.name for f in rows.schema.fields if isinstance(f.dataType, T.StringType)]
@@ -37,16 +42,23 @@ def link_values(questions: DataFrame, values: DataFrame) -> DataFrame:
     words first, then more frequent ones.
     """
     asked = materialize(questions.where(F.col("question").isNotNull()).select(
-        "question_id", table_key(F.col("table_name")).alias("table"), words_of(F.col("question")).alias("words")))
-    places = asked.select("table", "words").distinct().select("table", "words", F.posexplode("words").alias("at", "_")).select(
-        "table", "words", "at", F.explode(F.sequence(F.lit(1), F.least(F.lit(LOOKED_UP_WORDS), F.size("words") - F.col("at")))).alias("n"))
-    keyed = places.withColumn("key", F.slice("words", F.col("at") + 1, F.col("n")))
-    index = values.withColumn("key", F.slice("value_words", 1, LOOKED_UP_WORDS))
-    whole = F.slice("words", F.col("at") + 1, F.size("value_words")) == F.col("value_words")
-    found = keyed.join(index, ["table", "key"]).where(whole).select(
-        "table", "words", "column", "value", "num_rows", F.size("value_words").alias("length")).distinct()
+        "question_id", table_key(F.col("table_name")).alias("table"), phrase(words_of(F.col("question"))).alias("text")))
+    places = asked.select("table", "text").distinct().where("text <> ''").select(
+        "table", "text", F.split("text", " ").alias("words")).select("table", "text", "words", F.posexplode("words").alias("at", "_"))
+    rest = F.slice("words", F.col("at") + 1, F.size("words"))
+    keyed = places.select("table", "text", rest.alias("rest")).select(
+        "table", "text", "rest", F.explode(F.sequence(F.lit(1), F.least(F.lit(LOOKED_UP_WORDS), F.size("rest")))).alias("n")).select(
+        "table", "text", phrase(F.slice("rest", F.lit(1), F.col("n"))).alias("key"),
+        F.when(F.col("n") == LOOKED_UP_WORDS, phrase(F.col("rest"))).alias("rest"))
+    index = values.select("table", "column", "value", "num_rows", F.size("value_words").alias("length"),
+                          phrase(F.slice("value_words", 1, LOOKED_UP_WORDS)).alias("key"))
+    # Values are often far larger than their compressed files suggest, so neither side may be sent whole to all tasks.
+    whole = (F.col("length") <= LOOKED_UP_WORDS) | F.startswith(
+        F.concat("rest", F.lit(" ")), F.concat(phrase(words_of(F.col("value"))), F.lit(" ")))
+    found = keyed.join(index.hint("merge"), ["table", "key"]).where(whole).select(
+        "table", "text", "column", "value", "num_rows", "length").distinct()
     order = Window.partitionBy("question_id").orderBy(F.desc("length"), F.desc("num_rows"), "column", "value")
-    return asked.join(found, ["table", "words"]).select(
+    return asked.join(found.hint("merge"), ["table", "text"]).select(
         "question_id", "column", "value", "num_rows", F.row_number().over(order).alias("rank"))
 
 

@@ -51,3 +51,8 @@ def test_long_values_and_word_borders(spark):
     values = V.column_values("reviews", spark.createDataFrame([(v,) for _, v in cells], "text string"))
     got = {tuple(r) for r in V.link_values(asked, values).collect()}
     assert got == _links(questions, {"reviews": cells}) and len(got) == 6
+
+
+def test_values_are_not_sent_whole_to_all_tasks(spark, sf0001):
+    plan = V.question_value_links(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
