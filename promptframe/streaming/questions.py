@@ -18,7 +18,7 @@ ANSWER_SCHEMA = T.StructType([
     T.StructField("draft_id", T.LongType()), T.StructField("question_id", T.LongType()),
     T.StructField("table", T.StringType()), T.StructField("query", T.StringType()),
     T.StructField("status", T.StringType()), T.StructField("answer", T.StringType()),
-    T.StructField("error", T.StringType()),
+    T.StructField("error", T.StringType()), T.StructField("answer_draft_id", T.LongType()),
 ])
 
 
