@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from promptframe.functions.text import is_blank, squeeze_spaces
 from promptframe.operators.fingerprints import result_fingerprint, row_fingerprint
 from promptframe.plans.questions import (
-    check_drafts, drafts_table, query_key_column, questions_table, run_queries, table_key,
+    check_drafts, drafts_table, query_key_column, questions_table, run_queries, store_answers, table_key,
 )
 from promptframe.session import materialize, run_folder
-from promptframe.sources.tables import write_table
 
 QUESTION = ["table", "question_key"]
 
@@ -22,7 +21,8 @@ def vote_on_answers(spark: SparkSession, source: str, questions: DataFrame, draf
     """One row for each distinct question, with the votes for its winning answer.
 
     Every accepted text runs once, and its rows are stored with their fingerprints, so the votes and the
-    table ``winning_answers`` in ``folder`` rest on the same run.  A question is its table and its text
+    table ``winning_answers`` in ``folder`` rest on the same run.  Questions with the same winner share its rows there;
+    ``winning_answers_index`` has the ``query_key`` of each question.  A question is its table and its text
     without case and spacing.  Of answers with equally many votes, the one with the smallest draft wins.
     """
     asked = questions.where(~is_blank(F.col("question"))).select(
@@ -48,8 +48,8 @@ def vote_on_answers(spark: SparkSession, source: str, questions: DataFrame, draf
     voted = materialize(by_answer.groupBy(*QUESTION).agg(
         F.sum("drafts").alias("drafts"), F.coalesce(F.sum(F.when(finished, F.col("drafts"))), F.lit(0)).alias("finished"),
         best.alias("best")))
-    write_table(voted.select(*QUESTION, F.col("best.query_key").alias("query_key")).join(answers, "query_key").select(
-        *QUESTION, "position", "answer"), posixpath.join(folder, "winning_answers"))
+    winners = voted.where("best IS NOT NULL").select(*QUESTION, F.col("best.query_key").alias("query_key"))
+    store_answers(answers, winners, posixpath.join(folder, "winning_answers"))
     return voted.select(*QUESTION, "drafts", "finished", F.coalesce(-F.col("best.order"), F.lit(0)).alias("votes"),
                         "best.draft_id", "best.answer_rows")
 

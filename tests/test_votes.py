@@ -64,6 +64,18 @@ def test_winning_answer_is_stored(spark, sf0001, scratch):
     assert [r.answer for r in spark.read.parquet(f"{scratch}/winning_answers").collect()] == [f'{{"n":{trips}}}']
 
 
+def test_questions_share_the_rows_of_their_winner(spark, sf0001, scratch):
+    # Made-up questions that are told apart by a word and have the same draft.
+    ids = range(1, 6)
+    questions = spark.createDataFrame([(i, "trips", f"Which {i}?") for i in ids], "question_id long, table_name string, question string")
+    drafts = spark.createDataFrame([(i, i, "SELECT id FROM range(7)") for i in ids], "draft_id long, question_id long, reply string").withColumn(
+        "drafted_at", F.current_timestamp())
+    votes.vote_on_answers(spark, sf0001, questions, drafts, scratch)
+    rows = spark.read.parquet(f"{scratch}/winning_answers")
+    of_question = spark.read.parquet(f"{scratch}/winning_answers_index")
+    assert rows.count() == 7 and of_question.join(rows, "query_key").groupBy("question_key").count().where("count = 7").count() == 5
+
+
 @pytest.mark.parametrize("a,b,same", [
     ("1, 2.50", "1.0D, 2.5D", True), ("0.1D + 0.2D", "0.3", True), ("1", "'1'", False), ("NULL", "''", False), ("NULL", "CAST(NULL AS INT)", True),
     ("9007199254740993", "9007199254740992", False), ("1, 2", "2, 1", False), ("'ab', 'c'", "'a', 'bc'", False), ("1/3D", "0.333", False)])
