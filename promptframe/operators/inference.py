@@ -26,6 +26,7 @@ reply column should first write it out (``write_table``) or ``materialize`` it.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import time
 from collections import OrderedDict
@@ -90,23 +91,32 @@ def call_with_retry(client, prompt: str, config: GenerationConfig, policy: CallP
 
 
 class ReplyCache:
-    """The most recent successful replies of a task, keyed by prompt (bounded LRU)."""
+    """The most recent successful replies of a task, keyed by their prompts' digests (bounded LRU).
+
+    Prompts may hold whole table samples, so they are not kept.
+    """
 
     def __init__(self, size: int):
         self.size = size
-        self.items: OrderedDict[str, Outcome] = OrderedDict()
+        self.items: OrderedDict[bytes, Outcome] = OrderedDict()
+
+    @staticmethod
+    def key(prompt: str) -> bytes:
+        return hashlib.sha256(prompt.encode("utf-8", "surrogatepass")).digest()
 
     def get(self, prompt: str) -> Outcome | None:
-        out = self.items.get(prompt)
+        key = self.key(prompt)
+        out = self.items.get(key)
         if out is not None:
-            self.items.move_to_end(prompt)
+            self.items.move_to_end(key)
         return out
 
     def put(self, prompt: str, out: Outcome) -> None:
         if self.size <= 0 or out.reply is None:
             return
-        self.items[prompt] = out
-        self.items.move_to_end(prompt)
+        key = self.key(prompt)
+        self.items[key] = out
+        self.items.move_to_end(key)
         while len(self.items) > self.size:
             self.items.popitem(last=False)
 
@@ -188,8 +198,11 @@ def generate(
         raise ValueError(f"on_error must be one of {ON_ERROR}")
     if batch_size < 1 or concurrency < 1 or retries < 0:
         raise ValueError("batch_size and concurrency must be positive, retries non-negative")
+    # A text column that is there already is not sent a second time.
+    ready = isinstance(prompt, str) and prompt in df.columns and isinstance(df.schema[prompt].dataType, T.StringType)
+    prompt_name = prompt if ready else PROMPT_COL
     prompt_col = F.col(prompt) if isinstance(prompt, str) else prompt
-    staged = df.withColumn(PROMPT_COL, prompt_col.cast("string"))
+    staged = df if ready else df.withColumn(PROMPT_COL, prompt_col.cast("string"))
     if num_partitions:
         staged = staged.repartition(num_partitions)
     fields = [f for f in df.schema.fields]
@@ -210,7 +223,7 @@ def generate(
         pool = ThreadPoolExecutor(max_workers=policy.concurrency) if policy.concurrency > 1 else None
         try:
             for rb in arrow_slices(batches, max(policy.batch_size * policy.concurrency, policy.batch_size)):
-                prompts = rb.column(rb.schema.get_field_index(PROMPT_COL)).to_pylist()
+                prompts = rb.column(rb.schema.get_field_index(prompt_name)).to_pylist()
                 outcomes = complete_all(client, prompts, config, policy, pool, cache)
                 arrays = [rb.column(rb.schema.get_field_index(name)) for name in keep]
                 names = list(keep)

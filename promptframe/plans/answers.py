@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from promptframe.functions.prompts import template
 from promptframe.operators.backends import REPLY_SETTINGS, backend_from_conf
 from promptframe.operators.inference import generate
-from promptframe.plans.questions import check_drafts, draft_queries, query_key_column, questions_table, run_queries
+from promptframe.plans.questions import (
+    check_drafts, draft_queries, query_key_column, questions_table, run_queries, store_answers,
+)
 from promptframe.session import materialize, run_folder
 from promptframe.sources.tables import write_table
 
@@ -31,7 +33,8 @@ def explain_answers(spark: SparkSession, source: str, questions: DataFrame, back
     """One row for each question, with ``status``, the drafted ``query``, ``answer_rows`` and ``explanation``.
 
     Drafts are stored before they are checked, and only an accepted text runs.  The complete
-    results are in the table ``answers_by_question`` of ``folder``.
+    results are in the table ``answers_by_question`` of ``folder``, those of equal queries once;
+    ``answers_by_question_index`` has the ``query_key`` of each question.
     """
     drafted = materialize(draft_queries(spark, source, questions, backend))
     drafts = drafted.where("status = 'drafted'").select(
@@ -39,8 +42,7 @@ def explain_answers(spark: SparkSession, source: str, questions: DataFrame, back
     accepted = materialize(check_drafts(drafts, questions).where("accepted").select(
         "question_id", query_key_column().alias("query_key"), "table", "query"))
     answers, failures = run_queries(spark, source, accepted, folder)
-    write_table(accepted.select("question_id", "query_key").join(answers, "query_key").select("question_id", "position", "answer"),
-                posixpath.join(folder, "answers_by_question"))
+    store_answers(answers, accepted.select("question_id", "query_key"), posixpath.join(folder, "answers_by_question"))
     ran = (accepted.select("question_id", "query_key").join(questions.select("question_id", "question"), "question_id")
            .join(failures, "query_key", "left").join(result_samples(answers), "query_key", "left")
            .withColumn("answer_rows", F.when(F.col("error").isNull(), F.coalesce("answer_rows", F.lit(0)))))
