@@ -100,3 +100,11 @@ def test_question_stream_with_a_model(spark, sf0001, scratch):
     known = [r for r in read_table(spark, sf0001, "questions").collect()
              if (r.table_name or "").strip().lower() in ("trips", "reviews", "passengers") and (r.question or "").strip()]
     assert {r.question_id for r in out if r.status == "ok"} == {r.question_id for r in known}
+
+
+def test_streamed_questions_share_their_answer_rows(spark, sf0001, scratch):
+    from promptframe.streaming.questions import question_answer_stream
+    from tests.test_questions import shared_draft_tables
+
+    rows = question_answer_stream(spark, shared_draft_tables(spark, scratch, sf0001)).collect()
+    assert {r.question_id for r in rows} == set(range(1, 7)) and sorted(r.answer for r in rows if r.answer) == [f'{{"id":{i}}}' for i in range(9)]
