@@ -48,6 +48,24 @@ def test_passenger_dependencies(spark, request, folder, scratch):
         assert written == Counter({k: breaking for k, (_, breaking) in want.items() if breaking})
 
 
+def test_dependencies_are_the_same_however_many_values_are_common(spark, sf0001, scratch):
+    passengers = spark.read.parquet(f"{sf0001}/passengers.parquet")
+    results = []
+    for most in (10, 20_000):
+        found = D.passenger_dependencies_from(passengers, f"{scratch}/{most}", 30, rows_per_bucket=most).collect()
+        results.append((Counter(found), Counter(spark.read.parquet(f"{scratch}/{most}/breaking_rows").drop("loaded_at").toPandas()
+                                                .astype(str).itertuples(index=False, name=None))))
+    assert results[0] == results[1] and all(results[0])
+
+
+def test_rows_are_sent_once_for_each_field(spark):
+    # Names and numbers are made up for the test.
+    columns = ", ".join(f"concat('{f}', id) AS {f}" for f in D.FIELDS)
+    rows = D.mark_common(spark.sql(f"SELECT id, {columns} FROM range(50)"), 10)
+    sent = D.in_buckets(rows, 3, lambda table: table.select(["id"]), "id bigint")
+    assert sent.count() == 50 * len(D.FIELDS)
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0001"])
 def test_passenger_field_drift(spark, request, folder):
     source = request.getfixturevalue(folder)
