@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from promptframe.operators.quality import MISSING_WORDS
+from promptframe.operators.quality import MISSING_WORDS, PASSENGER_RULES
 from promptframe.plans import dependencies as D
 from promptframe.plans import drift
 
@@ -48,18 +48,20 @@ def test_passenger_dependencies(spark, request, folder, scratch):
         assert written == Counter({k: breaking for k, (_, breaking) in want.items() if breaking})
 
 
-def test_dependencies_are_the_same_however_many_values_are_common(spark, sf0001, scratch):
-    passengers = spark.read.parquet(f"{sf0001}/passengers.parquet")
+def test_dependencies_are_the_same_however_many_values_are_common(spark, scratch):
+    # Numbers made up for the test: rows come in pairs that agree in most fields, and each field has 2 to 244 values.
+    types = {"text": "string", "integer": "bigint", "float": "double"}
+    columns = [f"cast(pmod(hash(id div 2, '{r.field}', id % {11 + i} = 0), {3 ** (i % 6) + 1}) AS {types[r.kind]}) AS {r.field}"
+               for i, r in enumerate(PASSENGER_RULES)]
+    passengers = spark.range(600).selectExpr("id AS passenger_id", *columns)
     results = []
     for most in (10, 20_000):
-        found = D.passenger_dependencies_from(passengers, f"{scratch}/{most}", 30, rows_per_bucket=most).collect()
-        results.append((Counter(found), Counter(spark.read.parquet(f"{scratch}/{most}/breaking_rows").drop("loaded_at").toPandas()
-                                                .astype(str).itertuples(index=False, name=None))))
+        found = D.passenger_dependencies_from(passengers, f"{scratch}/{most}", 20, rows_per_bucket=most).collect()
+        results.append((Counter(found), Counter(spark.read.parquet(f"{scratch}/{most}/breaking_rows").collect())))
     assert results[0] == results[1] and all(results[0])
 
 
 def test_rows_are_sent_once_for_each_field(spark):
-    # Names and numbers are made up for the test.
     columns = ", ".join(f"concat('{f}', id) AS {f}" for f in D.FIELDS)
     rows = D.mark_common(spark.sql(f"SELECT id, {columns} FROM range(50)"), 10)
     sent = D.in_buckets(rows, 3, lambda table: table.select(["id"]), "id bigint")
