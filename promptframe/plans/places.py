@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from promptframe.operators.components import components
 from promptframe.plans.stations import station_directory
+from promptframe.session import table_location
 
 EARTH_RADIUS = 6_371_000.0
 #: Half of the steps to cubes that can hold a near point; the other half leads back.
@@ -68,4 +69,4 @@ def places_of(stations: DataFrame, max_metres: float = 150) -> DataFrame:
 
 def station_places(spark: SparkSession, source: str, max_metres: float = 150) -> DataFrame:
     """The place of every station in the trip feed, so that a busy corner counts as one in reports."""
-    return places_of(station_directory(spark, source), max_metres)
+    return places_of(station_directory(spark, source, table_location(spark, "station_places", scope=source)), max_metres)
