@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from promptframe.plans.questions import (
     answer_drafts, check_drafts, draft_queries, drafts_table, recorded_draft, table_contexts, unanswered_questions,
+    with_answer_rows,
 )
 from promptframe.session import table_location
 from promptframe.streaming.common import batch_folder, drain, read_batches, stream_table
@@ -35,7 +36,7 @@ def answer_stream(spark: SparkSession, source: str, questions: DataFrame,
         target = batch_folder(sink, batch_id)
         drafts = drafter(batch)
         checked = check_drafts(drafts, batch)
-        answered = answer_drafts(spark, source, checked, batch_folder(sink + "_work", batch_id))
+        answered = with_answer_rows(*answer_drafts(spark, source, checked, batch_folder(sink + "_work", batch_id)))
         answered.unionByName(unanswered_questions(batch, checked)).write.mode("overwrite").parquet(target)
 
     drain(questions.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
