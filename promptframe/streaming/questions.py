@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from promptframe.plans.questions import (
-    answer_drafts, check_drafts, draft_queries, drafts_table, recorded_draft, table_contexts, unanswered_questions,
-    with_answer_rows,
+    answer_drafts, check_drafts, draft_queries, drafts_table, recorded_draft, stored_answers, table_contexts,
+    unanswered_questions, with_answer_rows,
 )
 from promptframe.session import table_location
 from promptframe.streaming.common import batch_folder, drain, read_batches, stream_table
 
-ANSWER_SCHEMA = T.StructType([
+OUTCOME_SCHEMA = T.StructType([
     T.StructField("draft_id", T.LongType()), T.StructField("question_id", T.LongType()),
     T.StructField("table", T.StringType()), T.StructField("query", T.StringType()),
     T.StructField("status", T.StringType()), T.StructField("answer", T.StringType()),
     T.StructField("error", T.StringType()), T.StructField("answer_draft_id", T.LongType()),
+    T.StructField("run", T.StringType()), T.StructField("answer_key", T.StringType()),
 ])
 
 
@@ -30,18 +33,23 @@ def answer_stream(spark: SparkSession, source: str, questions: DataFrame,
     ``drafter(questions)`` returns drafts (draft_id, question_id, reply,
     drafted_at).  Rejected drafts are written with status 'rejected' and the
     reason, and questions without a draft with 'no_draft', so none is lost.
+
+    Answer rows are written once, below ``<sink>_answers``. A batch that is run again writes them to a new folder, and
+    its outcomes in ``sink``, written last, name the folder that counts.
     """
+    answers_folder = sink + "_answers"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         target = batch_folder(sink, batch_id)
         drafts = drafter(batch)
         checked = check_drafts(drafts, batch)
-        answered = with_answer_rows(*answer_drafts(spark, source, checked, batch_folder(sink + "_work", batch_id)))
-        answered.unionByName(unanswered_questions(batch, checked)).write.mode("overwrite").parquet(target)
+        outcomes, _ = answer_drafts(spark, source, checked, posixpath.join(answers_folder, uuid.uuid4().hex))
+        outcomes = outcomes.unionByName(unanswered_questions(batch, checked), allowMissingColumns=True)
+        outcomes.write.mode("overwrite").parquet(target)
 
     drain(questions.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
           .queryName("question_answers"))
-    return read_batches(spark, sink, ANSWER_SCHEMA)
+    return with_answer_rows(read_batches(spark, sink, OUTCOME_SCHEMA), stored_answers(spark, answers_folder))
 
 
 def model_drafts(spark: SparkSession, source: str, backend) -> Callable[[DataFrame], DataFrame]:

@@ -102,6 +102,18 @@ def test_question_stream_with_a_model(spark, sf0001, scratch):
     assert {r.question_id for r in out if r.status == "ok"} == {r.question_id for r in known}
 
 
+def test_streamed_answer_rows_are_stored_once(spark, sf0001, scratch):
+    from promptframe.plans.questions import drafts_table
+    from promptframe.streaming.questions import answer_stream
+    from tests.test_questions import shared_draft_tables, stored_answer_rows
+
+    source = shared_draft_tables(spark, scratch, sf0001)
+    out = answer_stream(spark, source, stream_table(spark, source, "questions"), lambda batch: drafts_table(spark, source),
+                        scratch + "/answered/sink", scratch + "/ck")
+    assert out.where("answer is not null").count() == 9
+    assert stored_answer_rows(spark, scratch + "/answered") == 9
+
+
 def test_streamed_questions_share_their_answer_rows(spark, sf0001, scratch):
     from promptframe.streaming.questions import question_answer_stream
     from tests.test_questions import shared_draft_tables
