@@ -41,6 +41,8 @@ MULTIPLIER = 0x9E3779B97F4A7C15
 #: Texts that are copied at once when some of a batch are chosen.
 COPIED_ROWS = 500
 DIFFERENT = -1
+#: Stands for the gram of a window that begins in one text and ends in another.
+NOWHERE = -1
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -102,13 +104,13 @@ class Runs:
             edges = np.cumsum([0] + [len(piece) for *_, piece in block])
             hashes = gram_hashes(np.frombuffer(data, dtype=np.uint8), self.gram)
             placed = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)
-            anchor = (least_of_each(placed, self.length - self.gram + 1) & low).astype(np.int64)
-            inside = np.ones(len(anchor), dtype=bool)
+            anchor = (least_of_each(placed, self.length - self.gram + 1) & low).view(np.int64)
             for edge in edges[1:-1]:
-                inside[max(0, edge - self.length + 1):edge] = False
-            at = np.flatnonzero(inside)
-            cut = np.flatnonzero((np.diff(anchor[at]) != 0) | (np.diff(at) != 1)) + 1
-            first, last = at[np.r_[0, cut]], at[np.r_[cut, len(at)] - 1]
+                anchor[edge - self.length + 1:edge] = NOWHERE
+            cut = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
+            first, last = np.r_[0, cut], np.r_[cut, len(anchor)] - 1
+            inside = anchor[first] != NOWHERE
+            first, last = first[inside], last[inside]
             texts_of = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(first.tolist(), (last + self.length).tolist())]
             piece = np.searchsorted(edges, first, "right") - 1
             number, offset = np.array([(n, o) for n, o, _ in block]).T
@@ -116,10 +118,23 @@ class Runs:
                    hashes[anchor[first]].view(np.int64), np.array(texts_of, dtype=np.uint64).view(np.int64))
 
 
+def whole_texts(blocks: Iterable[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Blocks of runs, put together where a text goes on in the next block."""
+    held: list[tuple[np.ndarray, ...]] = []
+    for block in blocks:
+        if held and held[-1][0][-1] != block[0][0]:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held = []
+        held.append(block)
+    if held:
+        yield tuple(map(np.concatenate, zip(*held)))
+
+
 def run_rows(docs: DataFrame, length: int, grams: BitMap | None = None) -> DataFrame:
     """``doc``, ``gram``, ``run`` (hash of its text) and ``place`` (start and windows in one number) of all runs.
 
-    With ``grams``, runs are left out whose gram is not in that set.
+    Of equal runs in a text, only the first has such a row.  With ``grams``, runs are left out whose gram is not in that
+    set, and the other equal runs have a row for each passage that they cover.  Its end is in ``until``, missing elsewhere.
     """
     shared = docs.sparkSession.sparkContext.broadcast(grams)
 
@@ -128,19 +143,25 @@ def run_rows(docs: DataFrame, length: int, grams: BitMap | None = None) -> DataF
 
         def step(batch: pa.RecordBatch) -> Iterator[dict]:
             ids, texts = batch.column("doc"), batch.column("text").cast(pa.binary())
-            for number, first, more, gram, run in runs(t.as_py() for t in texts):
-                order = np.lexsort((first, run, gram, number))  # of equal runs in a text, the first is enough
+            for number, first, more, gram, run in whole_texts(runs(t.as_py() for t in texts)):
+                order = np.lexsort((first, run, gram, number))
                 new = np.r_[True, np.any([np.diff(x[order]) != 0 for x in (number, gram, run)], axis=0)]
                 keep = order[new]
                 if shared.value:
                     keep = keep[shared.value.may_hold(gram[keep].view(np.uint64))]
+                    again = np.sort(order[~new])
+                    end = first[again] + more[again] + length
+                    cut = np.flatnonzero((np.diff(number[again]) != 0) | (first[again][1:] > end[:-1])) + 1
+                    again, end = again[np.r_[0, cut][:len(again)]], end[np.r_[cut, len(again)][:len(again)] - 1]
+                    yield {"doc": ids.take(pa.array(number[again])), "gram": gram[again], "run": run[again],
+                           "place": first[again] * length, "until": end}
                 yield {"doc": ids.take(pa.array(number[keep])), "gram": gram[keep], "run": run[keep],
-                       "place": first[keep] * length + more[keep]}
+                       "place": first[keep] * length + more[keep], "until": pa.nulls(len(keep), pa.int64())}
 
         return step
 
     kind = docs.schema["doc"].dataType.simpleString()
-    return map_batches(docs, start, f"doc {kind}, gram long, run long, place long")
+    return map_batches(docs, start, f"doc {kind}, gram long, run long, place long, until long")
 
 
 def sorted_suffixes(contexts: list[bytes], length: int) -> tuple[list[bytes], list[tuple[int, int]]]:
@@ -186,9 +207,9 @@ def common_prefix(a: bytes, b: bytes, length: int) -> int:
     return low
 
 
-def _order(spot: tuple) -> tuple:
+def _order(context: tuple) -> tuple:
     """Documents known by several values come in the order of these, missing ones first."""
-    doc, at = spot
+    doc, at, _ = context
     return (tuple((v is not None, v) for v in doc.values()) if isinstance(doc, dict) else doc, at)
 
 
@@ -196,21 +217,27 @@ def later_occurrences(contexts: list[tuple], length: int) -> Iterator[tuple]:
     """``doc``, start and end of what each context repeats of an earlier place, from its first such window to its last.
 
     A context is its document, where it starts there, and its bytes.  It has at most ``length`` windows, as a run does, so
-    that its repeated windows touch each other and make one passage.
+    that its repeated windows touch each other and make one passage.  No window of a document is in two contexts.
+
+    The suffix array is sorted by the first ``length`` bytes only, which is as far as equal windows reach.
     """
-    suffixes, starts = sorted_suffixes([c[2] for c in contexts], length)
-    found: dict[int, tuple[int, int]] = {}
-    for _, same in groupby(range(len(starts)), key=lambda i: suffixes[i][:length]):
-        members = [starts[i] for i in same]
-        if len(members) > 1:
-            first = min(members, key=lambda m: _order((contexts[m[0]][0], contexts[m[0]][1] + m[1])))
-            for c, at in members:
-                if (c, at) != first:
-                    low, high = found.get(c, (at, at))
-                    found[c] = min(low, at), max(high, at)
-    for c, (low, high) in found.items():
+    if not contexts:
+        return
+    contexts = sorted(contexts, key=_order)
+    sizes = np.array([len(text) for *_, text in contexts])
+    owner = np.repeat(np.arange(len(contexts)), sizes - length + 1)
+    starts = np.arange(len(owner)) + owner * (length - 1)
+    data = np.frombuffer(b"".join(text for *_, text in contexts), dtype=np.uint8)
+    prefixes = np.lib.stride_tricks.sliding_window_view(data, length)[starts].view(f"S{length}").ravel()
+    suffixes = np.argsort(prefixes, kind="stable")  # equal ones stay in the order of the corpus
+    prefixes = prefixes[suffixes]
+    later = np.sort(suffixes[1:][prefixes[1:] == prefixes[:-1]])
+    found, low = np.unique(owner[later], return_index=True)
+    high = np.r_[low[1:], len(later)][:len(low)] - 1
+    begin = (np.cumsum(sizes) - sizes)[found]
+    for c, a, b in zip(found.tolist(), (starts[later[low]] - begin).tolist(), (starts[later[high]] - begin).tolist()):
         doc, start, _ = contexts[c]
-        yield doc, start + low, start + high + length
+        yield doc, start + a, start + b + length
 
 
 def only_in(docs: DataFrame, wanted: BitMap, inside: bool = True) -> DataFrame:
@@ -285,19 +312,19 @@ def compare_windows(contexts: DataFrame, length: int) -> DataFrame:
 
 
 def later_runs(docs: DataFrame, length: int, block_rows: int, map_bits: int) -> DataFrame:
-    """``doc``, ``start`` and ``end`` of passages that also start earlier, but for runs that a text repeats whole."""
+    """``doc``, ``start`` and ``end`` of passages that also start earlier."""
     grams = materialize(run_rows(docs, length).groupBy("gram").agg(F.min("run").alias("low"), F.max("run").alias("high"), F.min("doc").alias("first"),
         F.count("*").alias("n")).where("n > 1").select("gram", "first", F.expr("low = high").alias("alike")))
     rows = run_rows(docs, length, BitMap(grams.select("gram"), map_bits))
-    known = materialize(rows.join(grams, "gram").where(
-        "not alike or doc > first").drop("first"))
-    several = known.where("not alike").drop("alike")
+    known = materialize(rows.join(grams, "gram", "left").where("until is not null or not alike or doc > first").drop("first"))
+    several = known.where("until is null and not alike").drop("alike")
     marked = several.join(several.groupBy("gram", "run").agg(F.min("doc").alias("first")), ["gram", "run"])
     chosen = materialize(marked.where("doc = first").select("doc", "gram", "place"))
     crowded = materialize(chosen.groupBy("gram").count().where(F.col("count") > block_rows).select("gram", F.lit(True).alias("crowded")))
-    whole = known.where("alike").select("doc", "place").union(marked.where("doc > first").select("doc", "place"))
+    whole = known.where("until is not null or alike").select("doc", "place", "until").union(
+        marked.where("doc > first").select("doc", "place", "until"))
     found = whole.select("doc", F.expr(f"place div {length}").alias("start"),
-                         F.expr(f"place div {length} + place % {length} + {length}").alias("end"))
+                         F.expr(f"coalesce(until, place div {length} + place % {length} + {length})").alias("end"))
     if crowded.isEmpty():
         contexts = slices(docs, chosen.withColumn("crowded", F.lit(False)), length, map_bits)
     else:
@@ -340,16 +367,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, block_rows: int = 4_000,
     marked = BitMap(spans.select(F.xxhash64("doc")), map_bits)
 
     def remove(rows: Iterator[tuple]) -> Iterator[tuple]:
-        runs = Runs(length)
         for doc, text, found in rows:
-            removed = [(span["start"], span["end"]) for span in found or ()]
-            seen = set()
-            for _, first, more, gram, run in runs([text]):
-                for start, extra, *key in zip(first.tolist(), more.tolist(), gram.tolist(), run.tolist()):
-                    if (key := tuple(key)) in seen:
-                        removed.append((start, start + extra + length))
-                    seen.add(key)
-            left = _keep(removed, len(text))
+            left = _keep([(span["start"], span["end"]) for span in found or ()], len(text))
             kept = b"".join(text[a:b] for a, b in left)
             gaps = len(left) + 1 - (bool(left) and left[0][0] == 0) - (bool(left) and left[-1][1] == len(text))
             yield doc, len(text), len(text) - len(kept), gaps if text else 0, hashlib.sha256(kept).hexdigest(), kept

@@ -3,11 +3,13 @@
 import hashlib
 import random
 import re
+import sys
 from collections import Counter
 
 import pytest
 
 from promptframe.llm import collocations, repeats
+from promptframe.llm.bitmaps import BitMap
 
 SCHEMA = "doc_id long, text string, lang string, gram int, `a.b` int"
 
@@ -76,6 +78,33 @@ def test_later_occurrences_are_one_for_each_context():
     assert len(found) == len({doc for doc, *_ in found}) == 199
 
 
+def test_later_occurrences_call_python_for_contexts_not_for_windows():
+    pick = random.Random(7)
+    shared = bytes(pick.choices(range(97, 123), k=119))
+    contexts = [(doc, 0, shared[:pick.randint(80, 119)] if doc % 2 else bytes(pick.choices(range(97, 123), k=119))) for doc in range(300)]
+    calls = Counter()
+    sys.setprofile(lambda frame, event, arg: calls.update([event]))
+    try:
+        found = list(repeats.later_occurrences(contexts, 60))
+    finally:
+        sys.setprofile(None)
+    assert len(found) == 149
+    assert calls["call"] + calls["c_call"] < sum(len(text) - 59 for *_, text in contexts) / 3
+
+
+def test_passages_that_a_text_repeats_of_itself_are_found_with_its_runs(spark):
+    """Also where they are far apart, and with zero bytes, which end a string elsewhere."""
+    pick = random.Random(8)
+    parts = ["".join(pick.choices("ab\0", k=k)) for k in (50_000, 250_000)]
+    rows = [(1, parts[0] + parts[1] + parts[0]), (2, "-" * 500), (3, parts[0][:20] + "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    runs = repeats.run_rows(docs.withColumnRenamed("doc_id", "doc"), 40, BitMap(spark.range(0).select("id"), 1 << 15))
+    found = sorted((r.doc, r.place // 40, r.until) for r in runs.where("until is not null").collect())
+    assert [f for f in found if f[0] == 2] == [(2, 1, 500)]
+    assert any(doc == 1 and start < 300_100 and end > 349_900 for doc, start, end in found)
+    assert Counter(map(tuple, repeats.remove_repeats(docs, 40, map_bits=1 << 15).collect())) == _expected(rows, 40)
+
+
 def test_maximal_repeats():
     pick = random.Random(9)
     contexts = ["".join(pick.choices("ab", k=pick.randint(1, 40))).encode() for _ in range(12)]
