station_bikes_needed: shuffle a fingerprint of each trip, not all its columns

Symptom: station_bikes_needed shuffled over five times the size of its trips table, most of it to drop repeated trips.
Evidence: That step sent all 17 columns, 205 of 369 MB over 1.8 million trips (0.07 GB), though only four of them are used later.
Fix: Repeated trips are now found by the two stations, the two times and a 128-bit fingerprint of the whole row.
Effect: at 1 GB of input CPU 486 -> 397 s, shuffle 3.59 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 1673 -> 1660 s, shuffle 20.31 -> 12.33 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.98 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 424 -> 388 s, shuffle 3.57 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -1,4 +1,4 @@
-"""Fingerprints of whole results, equal for the same rows in any order and under any column names."""
+"""Fingerprints of rows, and of whole results: equal for the same rows in any order and under any column names."""
 
 from __future__ import annotations
 
@@ -41,6 +41,15 @@ def row_fingerprint(result: DataFrame) -> Column:
     return F.struct(F.xxhash64(F.lit("a"), *values).alias("a"), F.xxhash64(F.lit("b"), *values).alias("b"))
 
 
+def exact_fingerprint(rows: DataFrame) -> list[Column]:
+    """128 bits for each row in two columns, ``a`` and ``b``, equal for rows that are equal in every column (NULLs equal).
+
+    A hash passes over NULLs, so which values are missing is hashed too.
+    """
+    values = [F.col(f"`{c.replace('`', '``')}`") for c in rows.columns]
+    return [F.xxhash64(F.lit(part), *values, *[v.isNull() for v in values]).alias(part) for part in ("a", "b")]
+
+
 def result_fingerprint(row: Column) -> Column:
     """Aggregate of row fingerprints that doesn't depend on their order but on how often each occurs."""
     total = [F.sum(row[part].cast("decimal(20,0)")) for part in ("a", "b")]

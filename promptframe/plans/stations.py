@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from promptframe.functions.text import strip
+from promptframe.operators.fingerprints import exact_fingerprint
 from promptframe.plans.trips import TRIP_COLUMNS, dedup_rows, trips_table
 from promptframe.session import materialize, table_location
 from promptframe.sources.tables import write_table
@@ -116,8 +117,11 @@ def station_bikes_needed_from(trips: DataFrame) -> DataFrame:
     That is the highest point of departures so far minus arrivals so far.  It is found
     hour by hour first and then over the day's hours, so that one day of a very busy station
     is split over several tasks.
+
+    Of a trip's other columns only a fingerprint is shuffled, which tells trips apart that have both events in common.
     """
-    events = dedup_rows(trips).select(F.inline(F.array(
+    distinct = dedup_rows(trips.select("start_station_id", "starttime", "end_station_id", "stoptime", *exact_fingerprint(trips)))
+    events = distinct.select(F.inline(F.array(
         F.struct(F.col("start_station_id").alias("station_id"), F.col("starttime").alias("at"), F.lit(1).alias("taken")),
         F.struct(F.col("end_station_id").alias("station_id"), F.col("stoptime").alias("at"), F.lit(-1).alias("taken")))))
     # Arrivals come first at the same instant, so only the total after each instant can be a new high.

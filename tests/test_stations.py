@@ -36,6 +36,22 @@ def test_bikes_needed_counts_arrivals_first_and_carries_over_hours(spark):
     assert got[2].bikes_needed == 0
 
 
+def test_bikes_needed_compares_whole_trips(spark):
+    # Made-up trips with the same two events; NULLs and zeros are put where hashes could take different trips for equal.
+    at = dt.datetime(2020, 5, 1, 8)
+    others = [(None, "a", 0.0), ("a", None, 0.0), ("a", None, -0.0), ("a", None, 0.0), ("a", None, None), ("a", None, math.nan), ("a", None, math.nan)]
+    trips = spark.createDataFrame([(1, at, 2, None, *o) for o in others], "start_station_id bigint, starttime timestamp_ntz, "
+                                  "end_station_id bigint, stoptime timestamp_ntz, usertype string, gender string, start_station_latitude double")
+    needed = S.station_bikes_needed_from(trips)
+    assert [(r.station_id, r.departures, r.bikes_needed) for r in needed.collect()] == [(1, 4, 4)]
+
+
+def test_bikes_needed_shuffles_no_other_columns(spark, sf0001):
+    plan = S.station_bikes_needed(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("station_name" in line or "ingested_at" in line for line in shuffles)
+
+
 def test_forecast_beats_repeating_the_last_week(spark, sf001):
     trips = T.trips_table(spark, sf001, T.TRIP_COLUMNS)
     forecast = S.forecast_departures(trips)
