@@ -23,10 +23,11 @@ Wanted = Mapping[tuple[str, ...], Sequence[str]]  # the fields to test for each
 # A task compares about so many rows at once. Values that more rows have are common: those rows are counted, not gathered.
 ROWS_PER_BUCKET = 20_000
 
-GROUPS = "determinant string, key array<string>, field string, rows bigint, agreeing bigint, expected string"
+GROUPS = "determinant string, key array<string>, field string, rows bigint, agreeing bigint, expected string, id bigint, listed boolean"
 BREAKING = "id bigint, determinant string, field string, expected string"
 GROUP_TYPES = pa.schema([("determinant", pa.string()), ("key", pa.list_(pa.string())), ("field", pa.string()),
-                         ("rows", pa.int64()), ("agreeing", pa.int64()), ("expected", pa.string())])
+                         ("rows", pa.int64()), ("agreeing", pa.int64()), ("expected", pa.string()),
+                         ("id", pa.int64()), ("listed", pa.bool_())])
 BREAKING_TYPES = pa.schema([("id", pa.int64()), ("determinant", pa.string()), ("field", pa.string()), ("expected", pa.string())])
 
 
@@ -77,6 +78,7 @@ class _Bucket:
         for f in FIELDS:
             self.codes[f], self.texts[f] = _coded(table[f])
         self.common = {f: table[f"common_{f}"].to_numpy() for f in FIELDS}
+        self.ids = table["id"].to_numpy()
 
     def keys(self, determinant: Sequence[str], common: Sequence[str]) -> tuple[np.ndarray, ...]:
         """The rows with all of ``determinant``, and common values in the fields ``common``; each one's key; a row for each key."""
@@ -100,14 +102,28 @@ class _Bucket:
                         yield determinant, f, rows[there], key[there], *_majority(key[there], self.codes[f][rows[there]])
 
 
-def bucket_counts(wanted: Wanted) -> Callable[[pa.Table], pa.Table]:
-    """Sums over the whole groups of a bucket, without a key, and its share of the groups whose values are all common."""
+    def breaking(self, f: str, rows: np.ndarray, key: np.ndarray, keys: np.ndarray, value: np.ndarray) -> Iterator[tuple[int, str]]:
+        """The ids of rows that have another value of ``f`` than most of their group, and that value."""
+        expected = value[np.searchsorted(keys, key)]
+        breaks = self.codes[f][rows] != expected
+        return zip(self.ids[rows[breaks]].tolist(), self.texts[f].take(pa.array(expected[breaks])).to_pylist())
+
+
+def bucket_counts(wanted: Wanted, list_percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Sums over the whole groups of a bucket, without a key, and its share of the groups whose values are all common.
+
+    Where at most ``list_percent`` of the rows in whole groups break a dependency, they are listed too, each with its ``id``.
+    """
 
     def count(table: pa.Table) -> pa.Table:
         bucket, out = _Bucket(table), []
-        for determinant, f, _, _, _, total, agreeing, _ in bucket.whole_groups(wanted):
+        for determinant, f, rows, key, keys, total, agreeing, value in bucket.whole_groups(wanted):
             shared = total > 1
-            out.append((_name(determinant), None, f, int(total[shared].sum()), int(agreeing[shared].sum()), None))
+            in_groups, agree = int(total[shared].sum()), int(agreeing[shared].sum())
+            listed = 100 * (in_groups - agree) <= list_percent * in_groups
+            out.append((_name(determinant), None, f, in_groups, agree, None, None, listed))
+            if listed and agree < in_groups:
+                out += [(_name(determinant), None, f, None, None, text, i, None) for i, text in bucket.breaking(f, rows, key, keys, value)]
         for determinant, fields in wanted.items():
             if bucket.lead in fields:
                 rows, key, examples = bucket.keys(determinant, determinant)
@@ -115,7 +131,7 @@ def bucket_counts(wanted: Wanted) -> Callable[[pa.Table], pa.Table]:
                     texts = [bucket.texts[d].take(pa.array(bucket.codes[d][examples])).to_pylist() for d in determinant]
                     _, total, agreeing, value = _majority(key, bucket.codes[bucket.lead][rows])
                     expected = bucket.texts[bucket.lead].take(pa.array(value)).to_pylist()
-                    out += [(_name(determinant), list(k), bucket.lead, *r)
+                    out += [(_name(determinant), list(k), bucket.lead, *r, None, None)
                             for k, *r in zip(zip(*texts), total.tolist(), agreeing.tolist(), expected)]
         return _table(out, GROUP_TYPES)
 
@@ -127,12 +143,8 @@ def bucket_breaking(wanted: Wanted) -> Callable[[pa.Table], pa.Table]:
 
     def find(table: pa.Table) -> pa.Table:
         bucket, out = _Bucket(table), []
-        ids = table["id"].to_numpy()
         for determinant, f, rows, key, keys, _, _, value in bucket.whole_groups(wanted):
-            expected = value[np.searchsorted(keys, key)]
-            breaks = bucket.codes[f][rows] != expected
-            texts = bucket.texts[f].take(pa.array(expected[breaks])).to_pylist()
-            out += [(i, _name(determinant), f, text) for i, text in zip(ids[rows[breaks]].tolist(), texts)]
+            out += [(i, _name(determinant), f, text) for i, text in bucket.breaking(f, rows, key, keys, value)]
         return _table(out, BREAKING_TYPES)
 
     return find
@@ -208,12 +220,15 @@ def passenger_dependencies_from(passengers: DataFrame, folder: str, max_error_pe
     rows = mark_common(stored.drop("row"), rows_per_bucket)
 
     every = {d: [f for f in FIELDS if f not in d] for size in (1, 2) for d in combinations(FIELDS, size)}
-    counted = materialize(in_buckets(rows, buckets, bucket_counts(every), GROUPS).unionByName(common_counts(rows, every)))
+    # A dependency that holds breaks about as often in each bucket, so the rows that break it are mostly listed with the counts.
+    counted = materialize(in_buckets(rows, buckets, bucket_counts(every, 2 * max_error_percent), GROUPS).unionByName(
+        common_counts(rows, every), allowMissingColumns=True))
     groups = counted.where("key IS NOT NULL").groupBy("determinant", "key", "field").agg(
         F.sum("rows").alias("rows"), F.min(F.struct((-F.col("agreeing")).alias("order"), "expected")).alias("first")).where(
         "rows > 1").select("determinant", "key", "field", "rows", (-F.col("first.order")).alias("agreeing"), "first.expected")
-    sums = counted.where("key IS NULL").unionByName(groups).groupBy("determinant", "field").agg(
-        F.sum("rows").alias("num_rows"), F.sum(F.col("rows") - F.col("agreeing")).alias("breaking_rows"))
+    sums = counted.where("key IS NULL AND id IS NULL").unionByName(groups, allowMissingColumns=True).groupBy("determinant", "field").agg(
+        F.sum("rows").alias("num_rows"), F.sum(F.col("rows") - F.col("agreeing")).alias("breaking_rows"),
+        F.coalesce(F.min("listed"), F.lit(True)).alias("listed"))
 
     holding = {(tuple(r["determinant"].split(",")), r["field"]): r for r in sums.collect()  # one row for each dependency at most
                if r["num_rows"] and 100 * r["num_rows"] >= min_rows_percent * total
@@ -225,7 +240,13 @@ def passenger_dependencies_from(passengers: DataFrame, folder: str, max_error_pe
         # Their keys are pairs of common values, so they are few enough to send to all tasks.
         disagreeing = F.broadcast(groups.where("rows > agreeing").select("determinant", "key", "field", "expected"))
         breaking = unfold(rows, wanted).join(disagreeing, ["determinant", "key", "field"]).where("value <> expected").select(
-            "id", "determinant", "field", "expected").unionByName(in_buckets(rows, buckets, bucket_breaking(wanted), BREAKING))
+            "id", "determinant", "field", "expected")
+        listed = [f"{_name(d)}>{f}" for (d, f), r in found.items() if r["listed"]]
+        is_listed = F.col("id").isNotNull() & F.concat("determinant", F.lit(">"), "field").isin(listed)
+        breaking = breaking.unionByName(counted.where(is_listed).select("id", "determinant", "field", "expected"))
+        unlisted = {d: left for d in wanted if (left := [f for f in wanted[d] if not found[d, f]["listed"]])}
+        if unlisted:
+            breaking = breaking.unionByName(in_buckets(rows, buckets, bucket_breaking(unlisted), BREAKING))
         write_table(breaking.join(stored.select("id", "row"), "id").select("determinant", "field", "expected", "row.*"),
                     posixpath.join(folder, "breaking_rows"))
     return passengers.sparkSession.createDataFrame(

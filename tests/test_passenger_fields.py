@@ -61,6 +61,24 @@ def test_dependencies_are_the_same_however_many_values_are_common(spark, scratch
     assert results[0] == results[1] and all(results[0])
 
 
+def test_breaking_rows_are_the_same_listed_with_the_counts_or_later(spark, sf0001, scratch, monkeypatch):
+    passengers = spark.read.parquet(f"{sf0001}/passengers.parquet")
+
+    def written(folder):
+        found = D.passenger_dependencies_from(passengers, folder).collect()
+        rows = Counter(map(str, spark.read.parquet(f"{folder}/breaking_rows").collect()))
+        assert rows.total() == sum(r.breaking_rows for r in found) > 0
+        return rows
+
+    with monkeypatch.context() as patched:
+        counts = D.bucket_counts
+        patched.setattr(D, "bucket_counts", lambda wanted, _: counts(wanted, -1))
+        later = written(f"{scratch}/later")
+    # Here each bucket has all rows of a value, so all are listed and rows are gathered only once.
+    monkeypatch.setattr(D, "bucket_breaking", None)
+    assert written(f"{scratch}/listed") == later
+
+
 def test_rows_are_sent_once_for_each_field(spark):
     columns = ", ".join(f"concat('{f}', id) AS {f}" for f in D.FIELDS)
     rows = D.mark_common(spark.sql(f"SELECT id, {columns} FROM range(50)"), 10)
